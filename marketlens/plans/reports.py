@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import keyed_anti_join, top_k
 from marketlens.plans import coverage, demand, geography, payments, reviews
 from marketlens.session import fresh_folder
-from marketlens.sources.csv import write_csv_report
+from marketlens.sources.csv import read_csv_table, write_csv_report
 from marketlens.sources.tables import Source, marketplace
 
 REVIEW_REPORT_ROWS = 30
@@ -121,3 +121,14 @@ def category_review_report(spark: SparkSession, source: Source,
                                       F.col("product_category_name").asc()])
     write_csv_report(head, f"{out}/category_review_scores")
     return rows
+
+
+def export_report_csv(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Export city-by-category demand as one headered CSV file in a new folder.
+
+    Returns the exported file read back with a header, every column as text
+    (an empty field reads as null), as a consumer of the export sees it.
+    """
+    out = _out(spark, out_dir, "export_report_csv")
+    write_csv_report(demand.city_category_demand(spark, source), f"{out}/city_category_demand")
+    return read_csv_table(spark, f"{out}/city_category_demand")

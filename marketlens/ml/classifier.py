@@ -61,13 +61,13 @@ class CategoryClassifier:
 
 def fit_category_classifier(spark: SparkSession, source: Source,
                             min_products: int = DEFAULT_MIN_PRODUCTS,
-                            max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
-                            ) -> CategoryClassifier | None:
+                            max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
+                            min_share: float | None = None) -> CategoryClassifier | None:
     """Fit the feature model on all examples and the classifier on the training split.
 
     Returns None when there are no examples.
     """
-    examples = training_examples(spark, source, min_products)
+    examples = training_examples(spark, source, min_products, min_share)
     if examples.isEmpty():
         return None
     feature_model = fit_feature_model(examples)

@@ -35,9 +35,10 @@ def split_column(product_id: Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def training_examples(spark: SparkSession, source: Source,
-                      min_products: int = DEFAULT_MIN_PRODUCTS) -> DataFrame:
+                      min_products: int = DEFAULT_MIN_PRODUCTS,
+                      min_share: float | None = None) -> DataFrame:
     """The classifier's examples with their ``product_id`` and ``split``."""
-    rows = category_training_set(spark, source, min_products, keep_id=True)
+    rows = category_training_set(spark, source, min_products, keep_id=True, min_share=min_share)
     return rows.withColumn("split", split_column(F.col("product_id")))
 
 

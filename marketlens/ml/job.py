@@ -36,14 +36,16 @@ def _metric_rows(df: DataFrame, split: str, names: list[str]) -> DataFrame:
 
 
 def category_classifier_job(spark: SparkSession, source: Source, out_dir: str | None = None,
-                            min_products: int = DEFAULT_MIN_PRODUCTS) -> DataFrame:
+                            min_products: int = DEFAULT_MIN_PRODUCTS,
+                            min_share: float | None = None) -> DataFrame:
     """Fit, evaluate and save the classifier; return ``(split, metric, value)`` rows.
 
     ``out_dir`` defaults to a new folder under the shared checkpoint folder.
-    Returns no rows when no category has ``min_products`` products.
+    Returns no rows when no category has ``min_products`` products (or
+    ``min_share`` of the catalogue, when given).
     """
     out = (out_dir or fresh_folder(spark, "category_classifier")).rstrip("/")
-    clf = fit_category_classifier(spark, source, min_products)
+    clf = fit_category_classifier(spark, source, min_products, min_share=min_share)
     if clf is None:
         empty = spark.createDataFrame([], METRICS_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{out}/metrics")
@@ -77,3 +79,17 @@ def category_classifier_job(spark: SparkSession, source: Source, out_dir: str |
         scored_train.unpersist()
         scored_test.unpersist()
     return spark.read.parquet(f"{out}/metrics")
+
+
+DEFAULT_MIN_SHARE = 0.05
+
+
+def category_classifier_by_share(spark: SparkSession, source: Source, out_dir: str | None = None,
+                                 min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """The classifier job with classes holding at least ``min_share`` of all products.
+
+    A fixed product count suits one catalogue size; a share picks the same
+    leading categories at any size, so the job trains on small and large
+    catalogues alike.
+    """
+    return category_classifier_job(spark, source, out_dir, min_share=min_share)

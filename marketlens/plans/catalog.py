@@ -24,22 +24,32 @@ def category_product_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def frequent_categories(spark: SparkSession, source: Source,
-                        min_products: int = DEFAULT_MIN_PRODUCTS) -> DataFrame:
-    """Categories with at least ``min_products`` products (inclusive)."""
-    return category_product_counts(spark, source).where(
-        F.col("products_count") >= F.lit(min_products))
+                        min_products: int = DEFAULT_MIN_PRODUCTS,
+                        min_share: float | None = None) -> DataFrame:
+    """Categories with at least ``min_products`` products (inclusive).
+
+    With ``min_share``, the threshold is instead that share of all products,
+    so the same classes qualify whatever the size of the catalogue.
+    """
+    counts = category_product_counts(spark, source)
+    if min_share is None:
+        return counts.where(F.col("products_count") >= F.lit(min_products))
+    total = counts.agg(F.sum("products_count")).scalar()
+    return counts.where(F.col("products_count") >= F.lit(min_share) * total)
 
 
 def category_training_set(spark: SparkSession, source: Source,
                           min_products: int = DEFAULT_MIN_PRODUCTS,
-                          keep_id: bool = False) -> DataFrame:
+                          keep_id: bool = False, min_share: float | None = None) -> DataFrame:
     """Complete products of the frequent categories: category and seven attributes.
 
     A product with a null category or attribute is dropped; duplicate rows
-    stay.  ``keep_id`` adds ``product_id`` as the first column.
+    stay.  ``keep_id`` adds ``product_id`` as the first column.  ``min_share``
+    chooses the classes by share of the catalogue (see :func:`frequent_categories`).
     """
     m = marketplace(spark, source)
-    classes = frequent_categories(spark, m, min_products).select("product_category_name")
+    classes = frequent_categories(spark, m, min_products, min_share).select(
+        "product_category_name")
     cols = (["product_id"] if keep_id else []) + ["product_category_name", *PRODUCT_ATTRIBUTES]
     complete = m.products.dropna(how="any", subset=["product_category_name", *PRODUCT_ATTRIBUTES])
     return complete.join(classes, "product_category_name", "left_semi").select(*cols)

@@ -112,21 +112,25 @@ def streaming_order_dedup_sink(spark: SparkSession, source: Source,
 def streaming_daily_order_counts(spark: SparkSession, source: Source,
                                  out_dir: str | None = None,
                                  files_per_batch: int | None = None,
-                                 lateness_days: int = PURCHASE_LATENESS_DAYS) -> DataFrame:
+                                 lateness_days: int | None = PURCHASE_LATENESS_DAYS) -> DataFrame:
     """Distinct orders per purchase date, kept current while purchases stream in.
 
-    The watermark sits on the purchase day and trails the latest day seen by
-    ``lateness_days`` + 1 (one day for truncating timestamps to days), so rows
-    up to ``lateness_days`` late still count, and de-duplication state for
-    older days is dropped.
+    With ``lateness_days``, the watermark sits on the purchase day and trails
+    the latest day seen by ``lateness_days`` + 1 (one day for truncating
+    timestamps to days): rows up to ``lateness_days`` late still count, and
+    state for older days (seen order ids, day counts) is dropped, so state
+    stays bounded however long the feed runs.  A row later than the bound is
+    too late to be counted.  With ``lateness_days=None`` every row counts
+    however late, and every order id seen is kept in state.
     """
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_daily_order_counts")
     purchases = (read_stream(spark, m.path("purchases"), files_per_batch)
                  .where(F.col("order_id").isNotNull())
                  .withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-                 .withColumn("purchase_day", F.col("purchase_date").cast("timestamp"))
-                 .withWatermark("purchase_day", f"{lateness_days + 1} days"))
+                 .withColumn("purchase_day", F.col("purchase_date").cast("timestamp")))
+    if lateness_days is not None:
+        purchases = purchases.withWatermark("purchase_day", f"{lateness_days + 1} days")
     counts = (purchases.dropDuplicates(["order_id", "purchase_day"])
               .groupBy("purchase_day", "purchase_date")
               .agg(F.count(F.lit(1)).alias("orders")))

@@ -54,9 +54,21 @@ def read_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+# Values are written exactly: Spark's CSV writer trims surrounding spaces
+# unless told not to, and city spellings differ by exactly such spaces.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write ``df`` as one headered CSV file in the new folder ``path``.
 
     Fails if ``path`` exists.  Row order is kept when ``df`` is sorted.
     """
-    df.coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
+    df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -8,8 +8,9 @@ downstream reports have always shown.
 
 Plan notes: each fact table is joined to its small dimension first (lines to
 products, purchases to buyers) and the two results are joined on
-``order_id``; adaptive execution turns a join into a broadcast only when the
-measured side is small and splits hot keys.  Aggregates run as partial
+``order_id``; with a category filter the few remaining lines are joined to
+their orders and then to buyers instead.  Adaptive execution turns a join
+into a broadcast only when the measured side is small and splits hot keys.  Aggregates run as partial
 aggregates before their shuffle, and filters on city or category are pushed
 into the Parquet scans of buyers and products.
 """
@@ -48,10 +49,16 @@ def order_line_facts(spark: SparkSession, source: Source, city: str | None = Non
     products = m.products.select("product_id", "product_category_name")
     if category is not None:
         products = products.where(F.col("product_category_name") == F.lit(category))
-    orders = m.purchases.select("order_id", "customer_id").join(buyers, "customer_id", "inner")
+    purchases = m.purchases.select("order_id", "customer_id")
     lines = (m.order_lines.select("order_id", "order_item_id", "product_id", "seller_id")
              .join(products, "product_id", "inner"))
-    return lines.join(orders, "order_id", "inner").select(*FACT_COLUMNS)
+    if category is not None and city is None:
+        # The category leaves few lines: attach their orders, then their buyers,
+        # instead of joining every order to its buyer first.
+        facts = lines.join(purchases, "order_id", "inner").join(buyers, "customer_id", "inner")
+    else:
+        facts = lines.join(purchases.join(buyers, "customer_id", "inner"), "order_id", "inner")
+    return facts.select(*FACT_COLUMNS)
 
 
 def sold_categories(spark: SparkSession, source: Source) -> DataFrame:

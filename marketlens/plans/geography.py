@@ -48,12 +48,19 @@ def customer_order_counts(spark: SparkSession, source: Source) -> DataFrame:
 def customer_city_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each person-tagged order with the number of such orders from its city.
 
-    Rows with a null city are dropped.
+    Rows with a null city are dropped.  Both counts are aggregated straight
+    from the buyer orders (a person's count over all their orders, a city's
+    over its orders with a known person) and attached to the order rows.
     """
-    tagged = count_per_key_joined_back(customer_order_counts(spark, source),
-                                       "customer_city", "customer_city_count")
-    return tagged.select("customer_city", "customer_city_count", "customer_unique_id",
-                         "orders_count", "customer_id", "order_id")
+    orders = _buyer_orders(spark, source).where(F.col("customer_unique_id").isNotNull())
+    per_person = orders.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders_count"))
+    local = orders.where(F.col("customer_city").isNotNull())
+    per_city = local.groupBy("customer_city").agg(F.count(F.lit(1)).alias("customer_city_count"))
+    return (local.join(per_person, "customer_unique_id", "inner")
+            .join(per_city, "customer_city", "inner")
+            .select("customer_city", "customer_city_count", "customer_unique_id",
+                    "orders_count", "customer_id", "order_id"))
 
 
 def _customer_city_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,7 +1,7 @@
 """Train and evaluate the category classifier, saving the model and its metrics.
 
-Output folder layout (each entry written completely or not at all, and
-replaced on a rerun):
+Output folder layout (each entry written completely or not at all; the
+folder must not exist yet):
 
 * ``model/features`` - the fitted indexers and one-hot encoder (``PipelineModel``);
 * ``model/classifier`` - the logistic regression model;
@@ -48,12 +48,12 @@ def category_classifier_job(spark: SparkSession, source: Source, out_dir: str |
     clf = fit_category_classifier(spark, source, min_products, min_share=min_share)
     if clf is None:
         empty = spark.createDataFrame([], METRICS_SCHEMA)
-        empty.write.mode("overwrite").parquet(f"{out}/metrics")
+        empty.write.parquet(f"{out}/metrics")
         return spark.read.parquet(f"{out}/metrics")
 
-    clf.feature_model.write().overwrite().save(f"{out}/model/features")
-    clf.model.write().overwrite().save(f"{out}/model/classifier")
-    loss_history(spark, clf).write.mode("overwrite").parquet(f"{out}/training_loss_history")
+    clf.feature_model.write().save(f"{out}/model/features")
+    clf.model.write().save(f"{out}/model/classifier")
+    loss_history(spark, clf).write.parquet(f"{out}/training_loss_history")
 
     scored_train = clf.score(clf.train).select("label", "prediction") \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,20 +61,20 @@ def category_classifier_job(spark: SparkSession, source: Source, out_dir: str |
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = confusion(scored_train)
-        counts.write.mode("overwrite").parquet(f"{out}/confusion_counts")
+        counts.write.parquet(f"{out}/confusion_counts")
         counts = spark.read.parquet(f"{out}/confusion_counts")
         labels = clf.label_index(spark)
-        per_label(counts, labels).write.mode("overwrite").parquet(f"{out}/per_label_metrics")
-        decoded_test_labels(spark, clf).write.mode("overwrite").parquet(
+        per_label(counts, labels).write.parquet(f"{out}/per_label_metrics")
+        decoded_test_labels(spark, clf).write.parquet(
             f"{out}/decode_test_labels")
         (clf.encoded.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(f"{out}/row_counts"))
+         .write.parquet(f"{out}/row_counts"))
         train_rows = _metric_rows(weighted(counts, labels), "train",
                                   ["accuracy", "weighted_precision", "weighted_recall",
                                    "weighted_f1"])
         test_rows = _metric_rows(holdout(scored_test), "test",
                                  ["accuracy", "precision", "recall", "f1"])
-        train_rows.unionByName(test_rows).write.mode("overwrite").parquet(f"{out}/metrics")
+        train_rows.unionByName(test_rows).write.parquet(f"{out}/metrics")
     finally:
         scored_train.unpersist()
         scored_test.unpersist()

@@ -7,14 +7,24 @@ declared type.  Every other row is written unchanged, exact repeats included
 that are not declared pass through.  Quarantined rows are written as they
 arrived, with the first rule they failed.
 
-Output layout: ``<out>/tables/<table>`` (typed Parquet) and
-``<out>/quarantine/<table>`` (Parquet with ``failed_rule``).  Each table is
-written with overwrite semantics through Spark's commit protocol, so a rerun
-after a stop replaces partial output and never duplicates rows.
+Output layout: each call writes a new attempt,
+``<out>/attempts/<id>/tables/<table>`` (typed Parquet) and
+``<out>/attempts/<id>/quarantine/<table>`` (Parquet with ``failed_rule``),
+and, once every table is written, a commit record ``<out>/committed/<id>``.
+Readers take the latest committed attempt (:func:`ingested_marketplace`), so
+a rerun after a stop supersedes the partial attempt: its rows are never read,
+and nothing already written is replaced or duplicated.
+
+The seven tables are validated and written concurrently (one Spark job
+stream per table), so small tables do not wait behind large ones.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,6 +103,19 @@ def _typed_rows(checked: DataFrame, table: str, input_columns: list[str]) -> Dat
         *[F.col(f"__typed_{c}").alias(c) for c in declared], *extra)
 
 
+def _ingest_table(spark: SparkSession, raw: DataFrame, table: str, attempt: str) -> tuple:
+    checked = validate(raw, table)
+    _typed_rows(checked, table, raw.columns).write.parquet(f"{attempt}/tables/{table}")
+    (checked.where(F.col("failed_rule").isNotNull()).select(*raw.columns, "failed_rule")
+     .write.parquet(f"{attempt}/quarantine/{table}"))
+    return (table, raw.count(),
+            spark.read.parquet(f"{attempt}/tables/{table}").count(),
+            spark.read.parquet(f"{attempt}/quarantine/{table}").count())
+
+
+COMMIT_SCHEMA = "attempt string, committed_at timestamp"
+
+
 def ingest_marketplace_tables(spark: SparkSession, source: Source,
                               out_dir: str | None = None) -> DataFrame:
     """Validate, type and write every table; one row of counts per table.
@@ -102,22 +125,29 @@ def ingest_marketplace_tables(spark: SparkSession, source: Source,
     """
     m = marketplace(spark, source)
     out = (out_dir or fresh_folder(spark, "ingest")).rstrip("/")
-    counts = []
-    for table in TABLE_NAMES:
-        raw = m.table(table)
-        checked = validate(raw, table)
-        _typed_rows(checked, table, raw.columns).write.mode("overwrite").parquet(
-            f"{out}/tables/{table}")
-        (checked.where(F.col("failed_rule").isNotNull()).select(*raw.columns, "failed_rule")
-         .write.mode("overwrite").parquet(f"{out}/quarantine/{table}"))
-        counts.append((table, raw.count(),
-                       spark.read.parquet(f"{out}/tables/{table}").count(),
-                       spark.read.parquet(f"{out}/quarantine/{table}").count()))
+    attempt_id = uuid.uuid4().hex
+    attempt = f"{out}/attempts/{attempt_id}"
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        counts = list(pool.map(lambda t: _ingest_table(spark, m.table(t), t, attempt),
+                                TABLE_NAMES))
+    commit = spark.createDataFrame(
+        [(attempt_id, datetime.datetime.now(datetime.timezone.utc))], COMMIT_SCHEMA)
+    commit.coalesce(1).write.json(f"{out}/committed/{attempt_id}")
     return spark.createDataFrame(counts, INGEST_COUNTS_SCHEMA)
 
 
-def ingested_marketplace(spark: SparkSession, out_dir: str) -> Marketplace:
-    """The typed tables written by :func:`ingest_marketplace_tables`, as a bundle."""
+def latest_attempt(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the latest committed ingest attempt under ``out_dir``."""
     out = out_dir.rstrip("/")
-    return Marketplace(spark, frames={t: spark.read.parquet(f"{out}/tables/{t}")
+    commits = spark.read.schema(COMMIT_SCHEMA).json(f"{out}/committed/*")
+    latest = commits.orderBy(F.col("committed_at").desc()).limit(1).collect()
+    if not latest:
+        raise ValueError(f"no committed ingest under {out}")
+    return f"{out}/attempts/{latest[0].attempt}"
+
+
+def ingested_marketplace(spark: SparkSession, out_dir: str) -> Marketplace:
+    """The typed tables of the latest committed ingest under ``out_dir``, as a bundle."""
+    attempt = latest_attempt(spark, out_dir)
+    return Marketplace(spark, frames={t: spark.read.parquet(f"{attempt}/tables/{t}")
                                       for t in TABLE_NAMES})

@@ -1,11 +1,13 @@
 """Feeds and sinks for the streaming queries.
 
 Update-mode results (running counts) are landed as a *changelog*: each
-micro-batch writes the rows it updated into ``<out>/changelog/batch_id=<n>``
-with overwrite semantics, so a batch retried after a failure replaces its own
-output and the sink stays exactly-once together with the query's checkpoint.
-The current result is, for each key, the row of the highest batch id
-(:func:`latest_rows`).  A long-running deployment would periodically compact
+micro-batch writes the rows it updated into a new folder
+``<out>/changelog/batch_id=<n>/attempt=<id>``.  A batch retried after a
+failure recomputes exactly the same rows (its input offsets and state are
+fixed by the checkpoint), so a second attempt of a batch only repeats rows
+already there, and nothing written is ever replaced.  The current result is,
+for each key, the row of the highest batch id (:func:`latest_rows`), which
+makes the sink exactly-once together with the query's checkpoint.  A long-running deployment would periodically compact
 the changelog into a snapshot; the read stays the same.
 
 Append-only results use Spark's file sink, which is exactly-once through its
@@ -14,6 +16,7 @@ own commit log.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -43,7 +46,7 @@ def run_changelog(query: DataFrame, out_dir: str, name: str = "changelog") -> St
     target = f"{out_dir.rstrip('/')}/{name}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.parquet(f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     q = (query.writeStream.outputMode("update").foreachBatch(land)
          .option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
@@ -59,7 +62,7 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
         log = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(
+    latest = log.drop("attempt").groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 

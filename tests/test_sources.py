@@ -88,12 +88,13 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     r = counts["order_lines"]
     assert (r.rows_read, r.rows_written, r.rows_quarantined) == (3, 1, 2)
     assert all(c.rows_read == c.rows_written + c.rows_quarantined for c in counts.values())
-    typed = spark.read.parquet(f"{out}/tables/order_lines")
+    typed = ingest.ingested_marketplace(spark, out).order_lines
     assert dict(typed.dtypes)["price"] == "double" and typed.count() == 1
-    rules = sorted(r.failed_rule for r in spark.read.parquet(f"{out}/quarantine/order_lines")
+    attempt = ingest.latest_attempt(spark, out)
+    rules = sorted(r.failed_rule for r in spark.read.parquet(f"{attempt}/quarantine/order_lines")
                    .collect())
     assert rules == ["not double: price", "null order_id"]
-    assert spark.read.parquet(f"{out}/tables/purchases").count() == frames["purchases"].count()
+    assert ingest.ingested_marketplace(spark, out).purchases.count() == frames["purchases"].count()
 
 
 def test_report_run_resumes_after_a_stop(spark, scratch, monkeypatch):

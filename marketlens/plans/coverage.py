@@ -12,11 +12,13 @@ They agree whenever every line's order and buyer exist;
 :func:`coverage_cross_check` flags where they do not.  Cities are compared
 exactly as stored.
 
-Plan notes: order lines are first reduced to distinct (seller, product) or
+Plan notes: order lines are reduced to distinct (seller, product) or
 (order, seller, product) keys, which partial aggregation does before the
-shuffle; one seller holds a large share of all lines, and this collapses its
-repeats before any join on ``seller_id``.  Membership tests against orders
-and buyers are semi joins, so they never multiply rows.
+shuffle.  For one city, the lines are first joined to that city's few
+merchants so only its lines are de-duplicated; for every city, lines are
+de-duplicated first, collapsing the repeats of a seller that holds a large
+share of all lines before any join on ``seller_id``.  Membership tests
+against orders and buyers are semi joins, so they never multiply rows.
 """
 
 from __future__ import annotations
@@ -38,11 +40,25 @@ def _city_merchants(m: Marketplace, city: str | None) -> DataFrame:
     return merchants.where(F.col("seller_city") == F.lit(city))
 
 
+def _local_first(lines: DataFrame, merchants: DataFrame, city: str | None) -> DataFrame:
+    """Distinct ``lines`` joined to their seller's city.
+
+    For one city the filtered merchants are joined first, so only that
+    city's lines are de-duplicated; for every city the lines are
+    de-duplicated first, which collapses a hot seller's repeats before the
+    join on ``seller_id``.
+    """
+    if city is not None:
+        return lines.join(merchants, "seller_id", "inner").distinct()
+    return lines.distinct().join(merchants, "seller_id", "inner")
+
+
 def _seller_products(m: Marketplace, city: str | None) -> DataFrame:
     """Distinct (seller_id, seller_city, product_category_name) from lines, sellers, products."""
-    pairs = m.order_lines.select("seller_id", "product_id").distinct()
-    return (pairs.join(_city_merchants(m, city), "seller_id", "inner")
-            .join(m.products.select("product_id", "product_category_name"), "product_id", "inner")
+    pairs = _local_first(m.order_lines.select("seller_id", "product_id"),
+                         _city_merchants(m, city), city)
+    return (pairs.join(m.products.select("product_id", "product_category_name"),
+                       "product_id", "inner")
             .select("seller_id", "seller_city", "product_category_name"))
 
 
@@ -86,8 +102,8 @@ def _assortment(m: Marketplace, city: str | None) -> DataFrame:
     merchants = _city_merchants(m, city)
     if city is None:
         merchants = merchants.where(F.col("seller_city").isNotNull())
-    lines = (m.order_lines.select("order_id", "seller_id", "product_id").distinct()
-             .join(merchants, "seller_id", "inner")
+    lines = (_local_first(m.order_lines.select("order_id", "seller_id", "product_id"),
+                          merchants, city)
              .join(known_orders, "order_id", "left_semi"))
     return (lines.join(m.products.select("product_id", "product_category_name"),
                        "product_id", "inner")

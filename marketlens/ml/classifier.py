@@ -67,7 +67,8 @@ def fit_category_classifier(spark: SparkSession, source: Source,
 
     Returns None when there are no examples.
     """
-    examples = training_examples(spark, source, min_products, min_share)
+    # Materialised once: the indexers, the encoder and the fit each read it.
+    examples = training_examples(spark, source, min_products, min_share).checkpoint()
     if examples.isEmpty():
         return None
     feature_model = fit_feature_model(examples)

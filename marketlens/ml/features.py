@@ -18,6 +18,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import keyed_split
 from marketlens.operators import rank_globally, rank_within_groups
 from marketlens.plans.catalog import DEFAULT_MIN_PRODUCTS, category_training_set
 from marketlens.sources.tables import PRODUCT_ATTRIBUTES, Source
@@ -29,9 +30,7 @@ TRAIN_PREFIX_BOUND = "e666"
 
 def split_column(product_id: Column, seed: int = SPLIT_SEED) -> Column:
     """``'train'`` or ``'test'`` from the MD5 digest of ``'<seed>:' || product_id``."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), product_id))
-    return F.when(F.substring(digest, 1, 4) < F.lit(TRAIN_PREFIX_BOUND), F.lit("train")) \
-        .otherwise(F.lit("test"))
+    return keyed_split(product_id, seed, TRAIN_PREFIX_BOUND)
 
 
 def training_examples(spark: SparkSession, source: Source,

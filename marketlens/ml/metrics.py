@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import safe_ratio
 from marketlens.ml.classifier import CategoryClassifier, fit_category_classifier
 from marketlens.plans.catalog import DEFAULT_MIN_PRODUCTS
 from marketlens.sources.tables import Source
@@ -36,10 +37,6 @@ def confusion(scored: DataFrame) -> DataFrame:
     return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _ratio(num, den):
-    return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
-
-
 def label_ratios(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per class ``support``, ``precision``, ``recall``, ``f1``, ``fpr`` as fractions.
 
@@ -54,14 +51,14 @@ def label_ratios(counts: DataFrame, labels: DataFrame) -> DataFrame:
     per = (labels.select("label").join(support, "label", "left")
            .join(predicted, "label", "left").join(hits, "label", "left")
            .fillna(0, ["support", "predicted", "tp"]))
-    precision = _ratio(F.col("tp"), F.col("predicted"))
-    recall = _ratio(F.col("tp"), F.col("support"))
+    precision = safe_ratio(F.col("tp"), F.col("predicted"))
+    recall = safe_ratio(F.col("tp"), F.col("support"))
     per = per.withColumn("precision", precision).withColumn("recall", recall)
     return per.select(
         "label", F.col("support").cast("bigint").alias("support"), "precision", "recall",
-        _ratio(2 * F.col("precision") * F.col("recall"),
-               F.col("precision") + F.col("recall")).alias("f1"),
-        _ratio(F.col("predicted") - F.col("tp"), total - F.col("support")).alias("fpr"),
+        safe_ratio(2 * F.col("precision") * F.col("recall"),
+                   F.col("precision") + F.col("recall")).alias("f1"),
+        safe_ratio(F.col("predicted") - F.col("tp"), total - F.col("support")).alias("fpr"),
         F.lit(total).alias("total"))
 
 
@@ -77,11 +74,11 @@ def per_label(counts: DataFrame, labels: DataFrame) -> DataFrame:
 def weighted(counts: DataFrame, labels: DataFrame) -> DataFrame:
     r = label_ratios(counts, labels)
     accuracy = counts.agg(
-        _ratio(F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))),
-               F.sum("rows"))).scalar()
+        safe_ratio(F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows"))),
+                   F.sum("rows"))).scalar()
 
     def support_weighted(col: str):
-        return _ratio(F.sum(F.col("support") * F.col(col)), F.first("total"))
+        return safe_ratio(F.sum(F.col("support") * F.col(col)), F.first("total"))
 
     return r.agg(
         F.coalesce(accuracy, F.lit(0.0)).alias("accuracy"),

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import keyed_split
 from marketlens.operators import rank_globally, rank_within_groups
-from marketlens.plans.catalog import DEFAULT_MIN_PRODUCTS, category_training_set
+from marketlens.plans.catalog import (DEFAULT_MIN_PRODUCTS, TRAINING_PRODUCTS_SQL_TEMPLATE,
+                                      category_training_set)
 from marketlens.sources.tables import PRODUCT_ATTRIBUTES, Source
 
 SPLIT_SEED = 2018
@@ -138,3 +139,47 @@ def encoded_training_set(spark: SparkSession, source: Source,
             [], "product_id string, label double, positions array<int>, feature_width int")
     encoded = encode(fit_feature_model(examples), examples)
     return encoded.select("product_id", "label", "positions", "feature_width")
+
+
+# Reference SQL (DuckDB).  The templates take ``min_products``; the constants
+# use the default threshold.
+_VALUES = "\n  UNION ALL ".join(
+    f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM t" for a in PRODUCT_ATTRIBUTES)
+
+FEATURE_VOCABULARIES_SQL_TEMPLATE = (
+    "WITH t AS (" + TRAINING_PRODUCTS_SQL_TEMPLATE + "),\n"
+    "v AS (" + _VALUES + ")\n"
+    """SELECT attribute, value, CAST(count(*) AS BIGINT) AS frequency,
+       CAST(row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, value ASC) - 1
+            AS INTEGER) AS value_index
+FROM v GROUP BY attribute, value
+""")
+
+CATEGORY_LABEL_INDEX_SQL_TEMPLATE = (
+    "WITH t AS (" + TRAINING_PRODUCTS_SQL_TEMPLATE + ")\n"
+    """SELECT product_category_name, CAST(count(*) AS BIGINT) AS products_in_training,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, product_category_name ASC) - 1
+            AS DOUBLE) AS label
+FROM t GROUP BY product_category_name
+""")
+
+TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE = (
+    "SELECT product_id, CASE WHEN substr(md5('" + str(SPLIT_SEED) + ":' || product_id), 1, 4) < '"
+    + TRAIN_PREFIX_BOUND + "' THEN 'train' ELSE 'test' END AS split\n"
+    "FROM (" + TRAINING_PRODUCTS_SQL_TEMPLATE + ") t\n")
+
+DECODE_TEST_LABELS_SQL_TEMPLATE = (
+    "SELECT DISTINCT l.label, l.product_category_name\n"
+    "FROM (" + CATEGORY_LABEL_INDEX_SQL_TEMPLATE + ") l\n"
+    "JOIN (" + TRAINING_PRODUCTS_SQL_TEMPLATE + ") t USING (product_category_name)\n"
+    "JOIN (" + TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE + ") s USING (product_id)\n"
+    "WHERE s.split = 'test'\n")
+
+FEATURE_VOCABULARIES_SQL = FEATURE_VOCABULARIES_SQL_TEMPLATE.format(
+    min_products=DEFAULT_MIN_PRODUCTS)
+CATEGORY_LABEL_INDEX_SQL = CATEGORY_LABEL_INDEX_SQL_TEMPLATE.format(
+    min_products=DEFAULT_MIN_PRODUCTS)
+TRAIN_TEST_ASSIGNMENT_SQL = TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE.format(
+    min_products=DEFAULT_MIN_PRODUCTS)
+DECODE_TEST_LABELS_SQL = DECODE_TEST_LABELS_SQL_TEMPLATE.format(
+    min_products=DEFAULT_MIN_PRODUCTS)

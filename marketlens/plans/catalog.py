@@ -55,7 +55,8 @@ def category_training_set(spark: SparkSession, source: Source,
     return complete.join(classes, "product_category_name", "left_semi").select(*cols)
 
 
-# Reference SQL (DuckDB) with the default threshold.
+# Reference SQL (DuckDB) with the default threshold; the template takes
+# ``min_products``.
 CATEGORY_PRODUCT_COUNTS_SQL = """
 SELECT product_category_name, CAST(count(product_id) AS BIGINT) AS products_count
 FROM products GROUP BY product_category_name
@@ -65,16 +66,21 @@ FREQUENT_CATEGORIES_SQL = f"""
 SELECT * FROM ({CATEGORY_PRODUCT_COUNTS_SQL}) c WHERE products_count >= {DEFAULT_MIN_PRODUCTS}
 """
 
-CATEGORY_TRAINING_SET_SQL = f"""
-SELECT p.product_category_name, p.product_name_lenght, p.product_description_lenght,
+TRAINING_PRODUCTS_SQL_TEMPLATE = """
+SELECT p.product_id, p.product_category_name, p.product_name_lenght, p.product_description_lenght,
        p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm,
        p.product_width_cm
 FROM products p
 WHERE p.product_category_name IN (
-        SELECT product_category_name FROM ({FREQUENT_CATEGORIES_SQL}) f
-        WHERE product_category_name IS NOT NULL)
+        SELECT product_category_name FROM products GROUP BY product_category_name
+        HAVING count(product_id) >= {min_products} AND product_category_name IS NOT NULL)
   AND p.product_name_lenght IS NOT NULL AND p.product_description_lenght IS NOT NULL
   AND p.product_photos_qty IS NOT NULL AND p.product_weight_g IS NOT NULL
   AND p.product_length_cm IS NOT NULL AND p.product_height_cm IS NOT NULL
   AND p.product_width_cm IS NOT NULL
 """
+
+CATEGORY_TRAINING_SET_SQL = f"""
+SELECT * EXCLUDE (product_id)
+FROM ({TRAINING_PRODUCTS_SQL_TEMPLATE.format(min_products=DEFAULT_MIN_PRODUCTS)}) t
+"""

@@ -132,3 +132,18 @@ def export_report_csv(spark: SparkSession, source: Source, out_dir: str | None =
     out = _out(spark, out_dir, "export_report_csv")
     write_csv_report(demand.city_category_demand(spark, source), f"{out}/city_category_demand")
     return read_csv_table(spark, f"{out}/city_category_demand")
+
+
+# Reference SQL (DuckDB) for the rows the reports return, default parameters.
+CITY_PRESENCE_REPORT_SQL = f"""
+SELECT 'customer_cities' AS report, customer_city AS city, customer_city_count AS city_count
+FROM ({geography.TOP_CUSTOMER_CITIES_SQL}) c
+UNION ALL
+SELECT 'seller_cities' AS report, seller_city AS city, seller_city_count AS city_count
+FROM ({geography.TOP_SELLER_CITIES_SQL}) s
+"""
+
+EXPORT_REPORT_CSV_SQL = f"""
+SELECT customer_city, product_category_name, CAST(line_count AS VARCHAR) AS line_count
+FROM ({demand.CITY_CATEGORY_DEMAND_SQL}) d
+"""

@@ -151,3 +151,14 @@ def ingested_marketplace(spark: SparkSession, out_dir: str) -> Marketplace:
     attempt = latest_attempt(spark, out_dir)
     return Marketplace(spark, frames={t: spark.read.parquet(f"{attempt}/tables/{t}")
                                       for t in TABLE_NAMES})
+
+
+# Reference SQL (DuckDB) for already typed input (Parquet), where only the
+# null-key rule can fail.
+INGEST_MARKETPLACE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(*) FILTER (WHERE {' AND '.join(f'{c} IS NOT NULL' for c in REQUIRED_COLUMNS[t])})"
+    f" AS BIGINT) AS rows_written, "
+    f"CAST(count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in REQUIRED_COLUMNS[t])})"
+    f" AS BIGINT) AS rows_quarantined FROM {t}"
+    for t in TABLE_NAMES)

@@ -137,3 +137,15 @@ def streaming_daily_order_counts(spark: SparkSession, source: Source,
     run_changelog(counts, out)
     return latest_rows(spark, out, ["purchase_date"], ["orders"],
                        "purchase_date date, orders bigint")
+
+
+# Reference SQL (DuckDB) for the final results once the whole feed is processed.
+STREAMING_ORDER_DEDUP_SINK_SQL = """
+SELECT DISTINCT * FROM purchases WHERE order_id IS NOT NULL
+"""
+
+STREAMING_DAILY_ORDER_COUNTS_SQL = """
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM purchases WHERE order_id IS NOT NULL GROUP BY 1
+"""

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from oracle import assert_same_rows
 from marketlens.ml import classifier, features, job, metrics
 from marketlens.plans.catalog import category_training_set
 from marketlens.sources.tables import PRODUCT_ATTRIBUTES
@@ -188,3 +189,14 @@ def test_default_threshold_gives_empty_results(spark, folder):
 def test_share_threshold_trains(spark, folder, scratch):
     rows = job.category_classifier_by_share(spark, folder, f"{scratch}/share").collect()
     assert len(rows) == 8
+
+
+@pytest.mark.parametrize("query,template", [
+    (features.feature_vocabularies, features.FEATURE_VOCABULARIES_SQL_TEMPLATE),
+    (features.category_label_index, features.CATEGORY_LABEL_INDEX_SQL_TEMPLATE),
+    (features.train_test_assignment, features.TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE),
+    (metrics.decode_test_labels, features.DECODE_TEST_LABELS_SQL_TEMPLATE),
+], ids=["feature_vocabularies", "category_label_index", "train_test_assignment",
+        "decode_test_labels"])
+def test_training_data_matches_sql(spark, folder, query, template):
+    assert_same_rows(query(spark, folder, MIN), folder, template.format(min_products=MIN))

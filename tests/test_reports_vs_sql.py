@@ -7,7 +7,11 @@ import os
 
 import pytest
 
-from marketlens.plans import audit, catalog, coverage, demand, geography, payments, reviews
+from marketlens.ml import features
+from marketlens.plans import (audit, catalog, coverage, demand, geography, payments, reports,
+                              reviews)
+from marketlens.sources import ingest
+from marketlens.streaming import queries as streaming
 from oracle import assert_same_rows
 from conftest import data_dir
 
@@ -45,6 +49,18 @@ CASES = [
     (catalog.category_training_set, catalog.CATEGORY_TRAINING_SET_SQL),
     (audit.table_row_counts, audit.TABLE_ROW_COUNTS_SQL),
     (audit.join_key_audit, audit.JOIN_KEY_AUDIT_SQL),
+    (reports.city_presence_report, reports.CITY_PRESENCE_REPORT_SQL),
+    (reports.category_demand_report, demand.CITY_CATEGORY_DEMAND_SQL),
+    (reports.city_seller_coverage_report, coverage.CITY_CATEGORY_GAPS_SQL),
+    (reports.payment_type_report, payments.PAYMENT_TYPE_POPULARITY_SQL),
+    (reports.category_review_report, reviews.CATEGORY_REVIEW_SCORES_SQL),
+    (reports.export_report_csv, reports.EXPORT_REPORT_CSV_SQL),
+    (ingest.ingest_marketplace_tables, ingest.INGEST_MARKETPLACE_TABLES_SQL),
+    (streaming.streaming_order_dedup_sink, streaming.STREAMING_ORDER_DEDUP_SINK_SQL),
+    (streaming.streaming_daily_order_counts, streaming.STREAMING_DAILY_ORDER_COUNTS_SQL),
+    (features.feature_vocabularies, features.FEATURE_VOCABULARIES_SQL),
+    (features.category_label_index, features.CATEGORY_LABEL_INDEX_SQL),
+    (features.train_test_assignment, features.TRAIN_TEST_ASSIGNMENT_SQL),
 ]
 
 

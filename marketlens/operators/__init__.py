@@ -1,6 +1,8 @@
 """Reusable relational building blocks shared by the analyses."""
 
 from marketlens.operators.relational import (
+    HOT_KEY_ROWS,
+    attach_counts,
     count_per_key_joined_back,
     keyed_anti_join,
     rank_within_groups,
@@ -9,6 +11,8 @@ from marketlens.operators.relational import (
 )
 
 __all__ = [
+    "HOT_KEY_ROWS",
+    "attach_counts",
     "count_per_key_joined_back",
     "keyed_anti_join",
     "rank_within_groups",

@@ -4,9 +4,10 @@ They are thin compositions of DataFrame operators, chosen for how they plan
 on a large cluster:
 
 * counts are attached to detail rows by aggregating (partial aggregation
-  before the shuffle) and joining back, instead of a window over the key: a
-  window sends a whole hot key to one task, while the joined-back plan lets
-  adaptive execution split the hot key's detail rows across tasks;
+  before the shuffle) and joining back, instead of a window over the key,
+  which would send a whole hot key to one task.  Keys with more rows than
+  one task should take are attached through a broadcast of those keys
+  alone, so their rows never meet in one task (see :func:`attach_counts`);
 * top-k uses ``orderBy`` + ``limit``, which plans as a per-partition top-k
   (``TakeOrderedAndProject``) rather than a full sort;
 * per-group top-k uses ``row_number`` with a rank filter, which Spark turns
@@ -21,7 +22,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_per_key_joined_back(df: DataFrame, key: str, name: str) -> DataFrame:
+# A key with more rows than this is hot: its rows are tagged map-side instead
+# of being shuffled to one task.  Hot keys number at most rows / HOT_KEY_ROWS,
+# which bounds the broadcast list (100 per billion rows).
+HOT_KEY_ROWS = 10_000_000
+
+
+def attach_counts(detail: DataFrame, counts: DataFrame, key: str, name: str,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner-join ``counts`` (one row per key, count column ``name``) to ``detail``.
+
+    ``counts`` must count rows of a table that ``detail`` is part of, so at
+    most ``rows / hot_rows`` keys exceed ``hot_rows``.  Those hot keys are
+    broadcast and their detail rows are tagged where they are; all other
+    rows go through a shuffled join on ``key``, in which no key is hot.
+    """
+    hot = counts.where(F.col(name) > F.lit(hot_rows))
+    cool = counts.where(F.col(name) <= F.lit(hot_rows))
+    tagged = detail.join(F.broadcast(hot), key, "left")
+    hot_rows_tagged = tagged.where(F.col(name).isNotNull())
+    cool_rows = tagged.where(F.col(name).isNull()).drop(name).join(cool, key, "inner")
+    return hot_rows_tagged.unionByName(cool_rows)
+
+
+def count_per_key_joined_back(df: DataFrame, key: str, name: str,
+                              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Tag every row with the number of rows sharing its non-null ``key``.
 
     Rows whose key is null are dropped.  The count column ``name`` is
@@ -30,7 +55,7 @@ def count_per_key_joined_back(df: DataFrame, key: str, name: str) -> DataFrame:
     keyed = df.where(F.col(key).isNotNull())
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     others = [c for c in keyed.columns if c != key]
-    return keyed.join(counts, key, "inner").select(key, name, *others)
+    return attach_counts(keyed, counts, key, name, hot_rows).select(key, name, *others)
 
 
 def top_k(df: DataFrame, k: int | None, order: Sequence[Column]) -> DataFrame:

@@ -6,11 +6,11 @@ always sized its cities.  City strings are compared exactly as stored: case,
 spaces and accents distinguish cities.
 
 Plan notes: per-person and per-city counts are attached to the order rows by
-a partial aggregate joined back (see
-:func:`marketlens.operators.count_per_key_joined_back`); one city holds a
-large share of buyers, and the joined-back plan lets adaptive execution
-broadcast the small count table and split the hot city's rows, where a
-window would put the whole city in one task.
+a partial aggregate joined back (see :func:`marketlens.operators.attach_counts`).
+One city holds a large share of buyers and a person may hold many accounts:
+keys with more than ``hot_rows`` orders are broadcast (there are at most
+rows / hot_rows of them) and tagged where their rows are, so no task
+receives a whole hot key, as a window over the key would do.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import count_per_key_joined_back, top_k
+from marketlens.operators import HOT_KEY_ROWS, attach_counts, count_per_key_joined_back, top_k
 from marketlens.sources.tables import Source, marketplace
 
 DEFAULT_K = 20
@@ -33,34 +33,40 @@ def _buyer_orders(spark: SparkSession, source: Source) -> DataFrame:
     return buyers.join(m.purchases.select("customer_id", "order_id"), "customer_id", "inner")
 
 
-def customer_order_counts(spark: SparkSession, source: Source) -> DataFrame:
+def customer_order_counts(spark: SparkSession, source: Source,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each buyer order tagged with the total orders of the same person.
 
     Buyers join purchases on ``customer_id``; rows with a null person are
-    dropped; repeated purchase rows count again.
+    dropped; repeated purchase rows count again.  A person with more than
+    ``hot_rows`` orders is tagged without a shuffle on the person.
     """
     orders = _buyer_orders(spark, source)
-    tagged = count_per_key_joined_back(orders, "customer_unique_id", "orders_count")
+    tagged = count_per_key_joined_back(orders, "customer_unique_id", "orders_count", hot_rows)
     return tagged.select("customer_unique_id", "orders_count", "customer_id",
                          "customer_city", "order_id")
 
 
-def customer_city_profile(spark: SparkSession, source: Source) -> DataFrame:
+def customer_city_profile(spark: SparkSession, source: Source,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each person-tagged order with the number of such orders from its city.
 
     Rows with a null city are dropped.  Both counts are aggregated straight
     from the buyer orders (a person's count over all their orders, a city's
-    over its orders with a known person) and attached to the order rows.
+    over its orders with a known person) and attached to the order rows; a
+    person or city with more than ``hot_rows`` orders is attached without a
+    shuffle on that key.
     """
     orders = _buyer_orders(spark, source).where(F.col("customer_unique_id").isNotNull())
     per_person = orders.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders_count"))
     local = orders.where(F.col("customer_city").isNotNull())
     per_city = local.groupBy("customer_city").agg(F.count(F.lit(1)).alias("customer_city_count"))
-    return (local.join(per_person, "customer_unique_id", "inner")
-            .join(per_city, "customer_city", "inner")
-            .select("customer_city", "customer_city_count", "customer_unique_id",
-                    "orders_count", "customer_id", "order_id"))
+    tagged = attach_counts(attach_counts(local, per_person, "customer_unique_id", "orders_count",
+                                         hot_rows),
+                           per_city, "customer_city", "customer_city_count", hot_rows)
+    return tagged.select("customer_city", "customer_city_count", "customer_unique_id",
+                         "orders_count", "customer_id", "order_id")
 
 
 def _customer_city_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,10 +15,13 @@ exactly as stored.
 Plan notes: order lines are reduced to distinct (seller, product) or
 (order, seller, product) keys, which partial aggregation does before the
 shuffle.  For one city, the lines are first joined to that city's few
-merchants so only its lines are de-duplicated; for every city, lines are
-de-duplicated first, collapsing the repeats of a seller that holds a large
-share of all lines before any join on ``seller_id``.  Membership tests
-against orders and buyers are semi joins, so they never multiply rows.
+merchants so only its lines are de-duplicated.  For every city, (seller,
+product) pairs are de-duplicated first, which collapses most of a big
+seller's lines, while (order, seller, product) keys barely shrink, so those
+lines are joined to their seller on a plain scan-to-scan join, where
+adaptive execution splits a seller holding a large share of all lines.
+Membership tests against orders and buyers are semi joins, so they never
+multiply rows.
 """
 
 from __future__ import annotations
@@ -102,8 +105,10 @@ def _assortment(m: Marketplace, city: str | None) -> DataFrame:
     merchants = _city_merchants(m, city)
     if city is None:
         merchants = merchants.where(F.col("seller_city").isNotNull())
-    lines = (_local_first(m.order_lines.select("order_id", "seller_id", "product_id"),
-                          merchants, city)
+    # Joined to the merchants before de-duplication: on this scan-to-scan join
+    # adaptive execution can split a seller holding a large share of lines.
+    lines = (m.order_lines.select("order_id", "seller_id", "product_id")
+             .join(merchants, "seller_id", "inner").distinct()
              .join(known_orders, "order_id", "left_semi"))
     return (lines.join(m.products.select("product_id", "product_category_name"),
                        "product_id", "inner")

@@ -5,9 +5,11 @@ paid in two parts with three lines adds six.  Orders without lines add
 nothing, and purchases are not consulted.
 
 Plan note: rather than materialising the payment x line fan-out and counting
-it, lines are first counted per order (a partial aggregate before the
-shuffle) and each payment contributes its order's line count.  The result is
-identical and the join input shrinks to one row per order.
+it, both sides are counted per order first (payments per order and type,
+lines per order; partial aggregates before the shuffle) and each pair of
+counts contributes their product.  The result is identical, the join input
+shrinks to a few rows per order, and an order with a huge number of
+payments or lines is one row, not a hot key.
 """
 
 from __future__ import annotations
@@ -23,13 +25,20 @@ def lines_per_order(order_lines: DataFrame) -> DataFrame:
     return order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def payments_per_order(payments: DataFrame) -> DataFrame:
+    """``(order_id, payment_type, payments)``: payment rows per order and type."""
+    return (payments.groupBy("order_id", "payment_type")
+            .agg(F.count(F.lit(1)).alias("payments")))
+
+
 def payment_type_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Payment-by-order-line pairs per payment type (``count_of_orders``)."""
     m = marketplace(spark, source)
-    pairs = m.payments.select("order_id", "payment_type").join(
-        lines_per_order(m.order_lines), "order_id", "inner")
+    pairs = payments_per_order(m.payments).join(lines_per_order(m.order_lines),
+                                                "order_id", "inner")
     return (pairs.groupBy("payment_type")
-            .agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
+            .agg(F.sum(F.col("payments") * F.col("lines")).cast("bigint")
+                 .alias("count_of_orders")))
 
 
 # Reference SQL (DuckDB).

@@ -12,16 +12,15 @@ They agree whenever every line's order and buyer exist;
 :func:`coverage_cross_check` flags where they do not.  Cities are compared
 exactly as stored.
 
-Plan notes: order lines are reduced to distinct (seller, product) or
-(order, seller, product) keys, which partial aggregation does before the
-shuffle.  For one city, the lines are first joined to that city's few
-merchants so only its lines are de-duplicated.  For every city, (seller,
-product) pairs are de-duplicated first, which collapses most of a big
-seller's lines, while (order, seller, product) keys barely shrink, so those
-lines are joined to their seller on a plain scan-to-scan join, where
-adaptive execution splits a seller holding a large share of all lines.
-Membership tests against orders and buyers are semi joins, so they never
-multiply rows.
+Plan notes: order lines are joined to their seller first (for one city, to
+that city's few merchants, so only its lines go further) and then reduced to
+distinct (seller, product) or (order, seller, product) keys, which partial
+aggregation does before the shuffle.  The seller join is a plain
+scan-to-scan join: a broadcast when the merchants are small, otherwise a
+shuffled join in which adaptive execution splits a seller holding a large
+share of all lines (de-duplicating first would put such a seller's rows in
+one task of the join).  Membership tests against orders and buyers are semi
+joins, so they never multiply rows.
 """
 
 from __future__ import annotations
@@ -43,23 +42,10 @@ def _city_merchants(m: Marketplace, city: str | None) -> DataFrame:
     return merchants.where(F.col("seller_city") == F.lit(city))
 
 
-def _local_first(lines: DataFrame, merchants: DataFrame, city: str | None) -> DataFrame:
-    """Distinct ``lines`` joined to their seller's city.
-
-    For one city the filtered merchants are joined first, so only that
-    city's lines are de-duplicated; for every city the lines are
-    de-duplicated first, which collapses a hot seller's repeats before the
-    join on ``seller_id``.
-    """
-    if city is not None:
-        return lines.join(merchants, "seller_id", "inner").distinct()
-    return lines.distinct().join(merchants, "seller_id", "inner")
-
-
 def _seller_products(m: Marketplace, city: str | None) -> DataFrame:
     """Distinct (seller_id, seller_city, product_category_name) from lines, sellers, products."""
-    pairs = _local_first(m.order_lines.select("seller_id", "product_id"),
-                         _city_merchants(m, city), city)
+    pairs = (m.order_lines.select("seller_id", "product_id")
+             .join(_city_merchants(m, city), "seller_id", "inner").distinct())
     return (pairs.join(m.products.select("product_id", "product_category_name"),
                        "product_id", "inner")
             .select("seller_id", "seller_city", "product_category_name"))
@@ -105,8 +91,6 @@ def _assortment(m: Marketplace, city: str | None) -> DataFrame:
     merchants = _city_merchants(m, city)
     if city is None:
         merchants = merchants.where(F.col("seller_city").isNotNull())
-    # Joined to the merchants before de-duplication: on this scan-to-scan join
-    # adaptive execution can split a seller holding a large share of lines.
     lines = (m.order_lines.select("order_id", "seller_id", "product_id")
              .join(merchants, "seller_id", "inner").distinct()
              .join(known_orders, "order_id", "left_semi"))

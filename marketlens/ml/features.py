@@ -141,8 +141,8 @@ def encoded_training_set(spark: SparkSession, source: Source,
     return encoded.select("product_id", "label", "positions", "feature_width")
 
 
-# Reference SQL (DuckDB).  The templates take ``min_products``; the constants
-# use the default threshold.
+# The same results in SQL (DuckDB).  The templates take ``min_products``; the
+# constants use the default threshold.  The tests check each query against them.
 _VALUES = "\n  UNION ALL ".join(
     f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM t" for a in PRODUCT_ATTRIBUTES)
 

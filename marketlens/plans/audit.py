@@ -66,7 +66,8 @@ def join_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, [_edge_audit(m, *edge) for edge in JOIN_EDGES])
 
 
-# Reference SQL (DuckDB).
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS row_count, "
     f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d) AS BIGINT) AS distinct_rows"

@@ -55,8 +55,8 @@ def category_training_set(spark: SparkSession, source: Source,
     return complete.join(classes, "product_category_name", "left_semi").select(*cols)
 
 
-# Reference SQL (DuckDB) with the default threshold; the template takes
-# ``min_products``.
+# The same results in SQL (DuckDB), with the default threshold (the template
+# takes ``min_products``); the tests check each query against its statement.
 CATEGORY_PRODUCT_COUNTS_SQL = """
 SELECT product_category_name, CAST(count(product_id) AS BIGINT) AS products_count
 FROM products GROUP BY product_category_name

@@ -182,7 +182,8 @@ def coverage_cross_check(spark: SparkSession, source: Source,
         (number != count).alias("differs"))
 
 
-# Reference SQL (DuckDB) with the default parameters.
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 _FACTS = """
   SELECT l.product_id, l.order_id, p.customer_id, b.customer_city, l.order_item_id,
          l.seller_id, pr.product_category_name

@@ -126,8 +126,8 @@ def top_categories_per_city(spark: SparkSession, source: Source,
     return ranked.select("customer_city", "rank", "product_category_name", "line_count")
 
 
-# Reference SQL (DuckDB) over views named after the tables, with the default
-# parameters; the tests compare each query with it.
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 ORDER_LINE_FACTS_SQL = """
 SELECT l.product_id, l.order_id, p.customer_id, b.customer_city, l.order_item_id,
        l.seller_id, pr.product_category_name

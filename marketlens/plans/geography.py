@@ -115,7 +115,8 @@ def approx_distinct_persons_per_city(spark: SparkSession, source: Source,
             .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("persons_estimate")))
 
 
-# Reference SQL (DuckDB) with the default parameters.
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 CUSTOMER_ORDER_COUNTS_SQL = """
 SELECT b.customer_unique_id,
        CAST(count(*) OVER (PARTITION BY b.customer_unique_id) AS BIGINT) AS orders_count,

@@ -41,7 +41,8 @@ def payment_type_popularity(spark: SparkSession, source: Source) -> DataFrame:
                  .alias("count_of_orders")))
 
 
-# Reference SQL (DuckDB).
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 PAYMENT_TYPE_POPULARITY_SQL = """
 SELECT p.payment_type, CAST(count(*) AS BIGINT) AS count_of_orders
 FROM payments p JOIN order_lines l ON p.order_id = l.order_id

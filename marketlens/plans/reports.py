@@ -134,7 +134,8 @@ def export_report_csv(spark: SparkSession, source: Source, out_dir: str | None =
     return read_csv_table(spark, f"{out}/city_category_demand")
 
 
-# Reference SQL (DuckDB) for the rows the reports return, default parameters.
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 CITY_PRESENCE_REPORT_SQL = f"""
 SELECT 'customer_cities' AS report, customer_city AS city, customer_city_count AS city_count
 FROM ({geography.TOP_CUSTOMER_CITIES_SQL}) c

@@ -60,7 +60,8 @@ def five_star_review_counts(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.select("rank", "product_category_name", "count_of_reviews")
 
 
-# Reference SQL (DuckDB).
+# The same results in SQL (DuckDB), with the default parameters; the tests
+# check each query against its statement.
 PRODUCT_REVIEWS_SQL = """
 SELECT DISTINCT l.product_id, r.order_id, r.review_id, r.review_score, p.product_category_name
 FROM reviews r JOIN order_lines l ON r.order_id = l.order_id

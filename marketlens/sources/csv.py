@@ -74,8 +74,8 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-# Reference SQL (DuckDB): the export holds every source row, so each table
-# reads back with its source row count.
+# The same result in SQL (DuckDB): the export holds every source row, so each
+# table reads back with its source row count.
 READ_CSV_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read FROM {t}"
     for t in TABLE_NAMES)

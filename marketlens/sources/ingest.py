@@ -153,8 +153,8 @@ def ingested_marketplace(spark: SparkSession, out_dir: str) -> Marketplace:
                                       for t in TABLE_NAMES})
 
 
-# Reference SQL (DuckDB) for already typed input (Parquet), where only the
-# null-key rule can fail.
+# The same result in SQL (DuckDB) for already typed input (Parquet), where only
+# the null-key rule can fail.
 INGEST_MARKETPLACE_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
     f"CAST(count(*) FILTER (WHERE {' AND '.join(f'{c} IS NOT NULL' for c in REQUIRED_COLUMNS[t])})"

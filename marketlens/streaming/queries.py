@@ -139,7 +139,8 @@ def streaming_daily_order_counts(spark: SparkSession, source: Source,
                        "purchase_date date, orders bigint")
 
 
-# Reference SQL (DuckDB) for the final results once the whole feed is processed.
+# The same final results in SQL (DuckDB), once the whole feed is processed;
+# the tests check each query against its statement.
 STREAMING_ORDER_DEDUP_SINK_SQL = """
 SELECT DISTINCT * FROM purchases WHERE order_id IS NOT NULL
 """

@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run by DuckDB over the same tables."""
+"""Compare Spark results with SQL statements run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each relational query equals its reference SQL, on clean and on messy tables.
+"""Each query equals its SQL statement run by DuckDB, on clean and on messy tables.
 
 The messy copy ("odd") has null keys, repeated rows and repeated keys.
 """

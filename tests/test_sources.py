@@ -118,3 +118,28 @@ def test_report_run_resumes_after_a_stop(spark, scratch, monkeypatch):
     assert result["payment_type_report"] == 4
     again = dict(run.marketplace_report_run(spark, folder, out).collect())
     assert again == result
+
+
+def test_csv_export_ingests_to_the_same_reports(spark, scratch):
+    from marketlens.plans import coverage, payments
+    folder = data_dir("odd")
+    for t in TABLE_NAMES:
+        (spark.read.parquet(f"{folder}/{t}.parquet").coalesce(1).write
+         .options(header="true", quote='"', escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+         .csv(f"{scratch}/csv/{t}.csv"))
+    text = csv_io.read_marketplace_csv(spark, f"{scratch}/csv")
+    counts = ingest.ingest_marketplace_tables(spark, text, f"{scratch}/typed").collect()
+    typed = ingest.ingested_marketplace(spark, f"{scratch}/typed")
+    assert dict(typed.order_lines.dtypes)["price"] == "double"
+    assert dict(typed.purchases.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
+    parquet = Marketplace(spark, folder)
+    for t in TABLE_NAMES:
+        kept = typed.table(t).count()
+        assert kept + {c.table_name: c.rows_quarantined for c in counts}[t] == \
+            parquet.table(t).count()
+    for query in (demand.city_category_demand, payments.payment_type_popularity,
+                  coverage.city_sellers_per_category):
+        got = sorted(map(tuple, query(spark, typed).collect()), key=repr)
+        want = sorted(map(tuple, query(spark, parquet).collect()), key=repr)
+        assert got == want

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,10 @@ class CategoryClassifier:
         """Add ``rawPrediction``, ``probability`` and ``prediction`` to encoded rows."""
         return self.model.transform(rows)
 
+    def decoder(self, input_col: str, output_col: str) -> IndexToString:
+        """Maps a class index column back to category names."""
+        return IndexToString(inputCol=input_col, outputCol=output_col, labels=self.labels)
+
     def label_index(self, spark: SparkSession) -> DataFrame:
         """``(label, product_category_name)`` of every class, from the fitted indexer."""
         return spark.createDataFrame(
@@ -141,12 +146,10 @@ SCORED_SCHEMA = ("product_id string, label double, prediction double, "
 
 def scored_catalog(spark: SparkSession, clf: CategoryClassifier) -> DataFrame:
     """Every example with its prediction, the predicted category and whether it matches."""
-    names = clf.label_index(spark).withColumnRenamed("label", "prediction") \
-        .withColumnRenamed("product_category_name", "predicted_category")
     scored = clf.score(clf.encoded).select("product_id", "label", "prediction")
-    return (scored.join(names, "prediction", "left")
-            .select("product_id", "label", "prediction", "predicted_category",
-                    (F.col("prediction") == F.col("label")).alias("matches")))
+    named = clf.decoder("prediction", "predicted_category").transform(scored)
+    return named.select("product_id", "label", "prediction", "predicted_category",
+                        (F.col("prediction") == F.col("label")).alias("matches"))
 
 
 def score_catalog_products(spark: SparkSession, source: Source,

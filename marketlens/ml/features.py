@@ -34,6 +34,25 @@ def split_column(product_id: Column, seed: int = SPLIT_SEED) -> Column:
     return keyed_split(product_id, seed, TRAIN_PREFIX_BOUND)
 
 
+def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1),
+                     seed: int = SPLIT_SEED, key: str | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into (train, test) of about ``weights`` shares.
+
+    With ``key``, a row's side follows from the MD5 digest of
+    ``'<seed>:' || key`` (stable across runs, partitionings and engines;
+    the default weights give the ``'e666'`` bound).  Without, Spark's
+    ``randomSplit``, whose result depends on the partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    share = weights[0] / (weights[0] + weights[1])
+    bound = format(int(share * 16 ** 4), "04x")
+    side = keyed_split(F.col(key).cast("string"), seed, bound)
+    return df.where(side == "train"), df.where(side == "test")
+
+
 def training_examples(spark: SparkSession, source: Source,
                       min_products: int = DEFAULT_MIN_PRODUCTS,
                       min_share: float | None = None) -> DataFrame:

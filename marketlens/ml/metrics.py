@@ -96,7 +96,9 @@ def holdout(scored: DataFrame) -> DataFrame:
 
 
 def decoded_test_labels(spark: SparkSession, clf: CategoryClassifier) -> DataFrame:
-    return clf.test.select("label", "product_category_name").distinct()
+    """Distinct labels of the test rows, decoded to category names by the fitted vocabulary."""
+    labels = clf.test.select("label").distinct()
+    return clf.decoder("label", "product_category_name").transform(labels)
 
 
 def confusion_counts(spark: SparkSession, source: Source,

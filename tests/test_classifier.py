@@ -200,3 +200,13 @@ def test_share_threshold_trains(spark, folder, scratch):
         "decode_test_labels"])
 def test_training_data_matches_sql(spark, folder, query, template):
     assert_same_rows(query(spark, folder, MIN), folder, template.format(min_products=MIN))
+
+
+def test_train_test_split_keyed_and_random(spark, folder):
+    examples = category_training_set(spark, folder, MIN, keep_id=True)
+    train, test = features.train_test_split(examples, key="product_id")
+    keyed = dict(features.train_test_assignment(spark, folder, MIN).collect())
+    assert {r.product_id for r in train.collect()} == {p for p, s in keyed.items() if s == "train"}
+    assert {r.product_id for r in test.collect()} == {p for p, s in keyed.items() if s == "test"}
+    a, b = features.train_test_split(examples)
+    assert a.count() + b.count() == examples.count()

@@ -194,6 +194,32 @@ DECODE_TEST_LABELS_SQL_TEMPLATE = (
     "JOIN (" + TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE + ") s USING (product_id)\n"
     "WHERE s.split = 'test'\n")
 
+_CELLS = "\n  UNION ALL ".join(
+    f"SELECT product_id, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM t"
+    for a in PRODUCT_ATTRIBUTES)
+_ORDER = ", ".join(f"('{a}', {k})" for k, a in enumerate(PRODUCT_ATTRIBUTES))
+
+ENCODED_TRAINING_SET_SQL_TEMPLATE = (
+    "WITH t AS (" + TRAINING_PRODUCTS_SQL_TEMPLATE + "),\n"
+    "v AS (" + FEATURE_VOCABULARIES_SQL_TEMPLATE + "),\n"
+    "l AS (" + CATEGORY_LABEL_INDEX_SQL_TEMPLATE + "),\n"
+    "o AS (SELECT * FROM (VALUES " + _ORDER + ") AS a(attribute, k)),\n"
+    """b AS (SELECT o.attribute, o.k, count(*) - 1 AS width FROM o JOIN v USING (attribute)
+       GROUP BY o.attribute, o.k),
+blocks AS (SELECT attribute, width,
+       coalesce(sum(width) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS off
+       FROM b),
+cells AS (""" + _CELLS + """),
+p AS (SELECT c.product_id, CAST(blocks.off + v.value_index AS INTEGER) AS position
+      FROM cells c JOIN v USING (attribute, value) JOIN blocks USING (attribute)
+      WHERE v.value_index < blocks.width),
+ps AS (SELECT product_id, list(position ORDER BY position) AS positions FROM p GROUP BY product_id)
+SELECT t.product_id, l.label, coalesce(ps.positions, []::INTEGER[]) AS positions,
+       (SELECT CAST(sum(width) AS INTEGER) FROM blocks) AS feature_width
+FROM t JOIN l USING (product_category_name) LEFT JOIN ps USING (product_id)
+""")
+
 FEATURE_VOCABULARIES_SQL = FEATURE_VOCABULARIES_SQL_TEMPLATE.format(
     min_products=DEFAULT_MIN_PRODUCTS)
 CATEGORY_LABEL_INDEX_SQL = CATEGORY_LABEL_INDEX_SQL_TEMPLATE.format(
@@ -202,3 +228,5 @@ TRAIN_TEST_ASSIGNMENT_SQL = TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE.format(
     min_products=DEFAULT_MIN_PRODUCTS)
 DECODE_TEST_LABELS_SQL = DECODE_TEST_LABELS_SQL_TEMPLATE.format(
     min_products=DEFAULT_MIN_PRODUCTS)
+ENCODED_TRAINING_SET_SQL = ENCODED_TRAINING_SET_SQL_TEMPLATE.format(
+    min_products=DEFAULT_MIN_PRODUCTS)

@@ -196,8 +196,9 @@ def test_share_threshold_trains(spark, folder, scratch):
     (features.category_label_index, features.CATEGORY_LABEL_INDEX_SQL_TEMPLATE),
     (features.train_test_assignment, features.TRAIN_TEST_ASSIGNMENT_SQL_TEMPLATE),
     (metrics.decode_test_labels, features.DECODE_TEST_LABELS_SQL_TEMPLATE),
+    (features.encoded_training_set, features.ENCODED_TRAINING_SET_SQL_TEMPLATE),
 ], ids=["feature_vocabularies", "category_label_index", "train_test_assignment",
-        "decode_test_labels"])
+        "decode_test_labels", "encoded_training_set"])
 def test_training_data_matches_sql(spark, folder, query, template):
     assert_same_rows(query(spark, folder, MIN), folder, template.format(min_products=MIN))
 

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.ml.features import encode, fit_feature_model, training_examples
+from marketlens.ml.features import class_labels, encode, fit_feature_model, training_examples
 from marketlens.plans.catalog import DEFAULT_MIN_PRODUCTS
 from marketlens.sources.tables import Source
 
@@ -86,7 +86,7 @@ def fit_category_classifier(spark: SparkSession, source: Source,
         model = lr.fit(train)
     finally:
         train.unpersist()
-    labels = list(feature_model.stages[1].labels)
+    labels = class_labels(feature_model)
     return CategoryClassifier(feature_model, model, encoded, labels)
 
 

@@ -99,20 +99,20 @@ def category_label_index(spark: SparkSession, source: Source,
 def fit_feature_model(examples: DataFrame) -> PipelineModel:
     """Fit the indexers and one-hot encoder on ``examples``.
 
-    The returned model adds ``label`` (category index) and ``features`` (the
-    concatenated one-hot blocks, in attribute order; a block of n values has
-    width n-1, the last value encoding as all zeros).  An attribute with a
-    single value contributes a block of width 0 and is left out of the
-    encoder.
+    One multi-column ``StringIndexer`` pass indexes the seven attributes and
+    the category (``label``), each most frequent value first, ties by text.
+    The returned model adds ``label`` and ``features`` (the concatenated
+    one-hot blocks, in attribute order; a block of n values has width n-1,
+    the last value encoding as all zeros).  An attribute with a single value
+    contributes a block of width 0 and is left out of the encoder.
     """
     indexed_cols = [f"{a}_index" for a in PRODUCT_ATTRIBUTES]
-    indexer = StringIndexer(inputCols=list(PRODUCT_ATTRIBUTES), outputCols=indexed_cols,
-                            stringOrderType="frequencyDesc").fit(examples)
-    labeler = StringIndexer(inputCol="product_category_name", outputCol="label",
+    indexer = StringIndexer(inputCols=[*PRODUCT_ATTRIBUTES, "product_category_name"],
+                            outputCols=[*indexed_cols, "label"],
                             stringOrderType="frequencyDesc").fit(examples)
     kept = [c for c, labels in zip(indexed_cols, indexer.labelsArray) if len(labels) > 1]
     vector_cols = [f"{c}_vec" for c in kept]
-    stages = [indexer, labeler]
+    stages = [indexer]
     if kept:
         encoder = OneHotEncoder(inputCols=kept, outputCols=vector_cols, dropLast=True)
         stages.append(encoder.fit(indexer.transform(examples)))
@@ -122,7 +122,12 @@ def fit_feature_model(examples: DataFrame) -> PipelineModel:
 
 def vocabulary_sizes(feature_model: PipelineModel) -> list[int]:
     """Number of values per attribute, in attribute order."""
-    return [len(labels) for labels in feature_model.stages[0].labelsArray]
+    return [len(labels) for labels in feature_model.stages[0].labelsArray[:len(PRODUCT_ATTRIBUTES)]]
+
+
+def class_labels(feature_model: PipelineModel) -> list[str]:
+    """Category of class label 0, 1, ..."""
+    return list(feature_model.stages[0].labelsArray[len(PRODUCT_ATTRIBUTES)])
 
 
 def one_hot_positions(feature_model: PipelineModel) -> tuple[Column, int]:

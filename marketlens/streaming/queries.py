@@ -3,7 +3,8 @@
 Each function streams one table (in file order) against the other tables
 read as static DataFrames (joined or aggregated once per run and
 materialised with a reliable ``checkpoint()``, so micro-batches do not
-recompute them), processes everything available
+recompute them; when ``files_per_batch`` bounds the micro-batches, each
+micro-batch is broadcast to the static side, which is then never shuffled), processes everything available
 (``trigger(availableNow=True)``) and returns the current result read back
 from its sink.  Calling again with the same ``out_dir`` restarts from the
 checkpoint there: rows already processed are neither lost nor counted twice.
@@ -36,6 +37,16 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or fresh_folder(spark, name)).rstrip("/")
 
 
+def _bounded(batch: DataFrame, files_per_batch: int | None) -> DataFrame:
+    """Broadcast the new rows of a micro-batch when ``files_per_batch`` bounds them.
+
+    The static side of the join is then read in place on every executor and
+    never shuffled; without a bound the micro-batch may be the whole feed, so
+    the join is left to the planner.
+    """
+    return F.broadcast(batch) if files_per_batch else batch
+
+
 def streaming_city_category_demand(spark: SparkSession, source: Source,
                                    out_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +59,9 @@ def streaming_city_category_demand(spark: SparkSession, source: Source,
     products = m.products.select("product_id", "product_category_name")
     lines = read_stream(spark, m.path("order_lines"), files_per_batch).select(
         "order_id", "product_id")
-    demand = (lines.join(products, "product_id", "inner").join(orders, "order_id", "inner")
+    enriched = _bounded(_bounded(lines, files_per_batch).join(products, "product_id", "inner"),
+                        files_per_batch)
+    demand = (enriched.join(orders, "order_id", "inner")
               .groupBy("customer_city", "product_category_name")
               .agg(F.count("product_category_name").alias("line_count")))
     run_changelog(demand, out)
@@ -65,7 +78,7 @@ def streaming_payment_type_counts(spark: SparkSession, source: Source,
     payments = read_stream(spark, m.path("payments"), files_per_batch).select(
         "order_id", "payment_type")
     line_counts = lines_per_order(m.order_lines).checkpoint()
-    counts = (payments.join(line_counts, "order_id", "inner")
+    counts = (_bounded(payments, files_per_batch).join(line_counts, "order_id", "inner")
               .groupBy("payment_type").agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
     run_changelog(counts, out)
     return latest_rows(spark, out, ["payment_type"], ["count_of_orders"],
@@ -88,7 +101,7 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
     reviews = (read_stream(spark, m.path("reviews"), files_per_batch)
                .select("review_id", "order_id", "review_score").dropna(how="any")
                .dropDuplicates(["review_id", "order_id", "review_score"]))
-    counts = (reviews.join(credits, "order_id", "inner")
+    counts = (_bounded(reviews, files_per_batch).join(credits, "order_id", "inner")
               .groupBy("product_category_name", "review_score")
               .agg(F.count(F.lit(1)).alias("count_of_reviews")))
     run_changelog(counts, out)

@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import keyed_anti_join
 from marketlens.plans.demand import DEFAULT_CITY, sold_categories
+from marketlens.plans.geography import SKETCH_LG_K
 from marketlens.sources.tables import Marketplace, Source, marketplace
 
-APPROX_RSD = 0.01
-
 
 def _city_merchants(m: Marketplace, city: str | None) -> DataFrame:
     merchants = m.merchants.select("seller_id", "seller_city")
@@ -69,18 +68,19 @@ def all_city_sellers_per_category(spark: SparkSession, source: Source) -> DataFr
 
 
 def approx_sellers_per_category_city(spark: SparkSession, source: Source,
-                                     rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct sellers per (seller city, category), by HyperLogLog++.
+                                     lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct sellers per (seller city, category), by DataSketches HLL.
 
     Reads the lines as they are (no exact de-duplication step), so the only
-    shuffle carries fixed-size sketches per group.
+    shuffle after the joins carries one compact sketch per group and task.
     """
     m = marketplace(spark, source)
     lines = (m.order_lines.select("seller_id", "product_id")
              .join(m.merchants.select("seller_id", "seller_city"), "seller_id", "inner")
              .join(m.products.select("product_id", "product_category_name"), "product_id", "inner"))
     return (lines.groupBy("seller_city", "product_category_name")
-            .agg(F.approx_count_distinct("seller_id", rsd).alias("sellers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", lg_k))
+                 .alias("sellers_estimate")))
 
 
 def _assortment(m: Marketplace, city: str | None) -> DataFrame:

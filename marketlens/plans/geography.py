@@ -22,9 +22,10 @@ from marketlens.operators import HOT_KEY_ROWS, attach_counts, count_per_key_join
 from marketlens.sources.tables import Source, marketplace
 
 DEFAULT_K = 20
-# Relative standard deviation of the HyperLogLog++ sketches; 1% keeps
-# estimates well inside a 5% error band.
-APPROX_RSD = 0.01
+# log2 of the register count of the HLL sketches: 14 gives a relative
+# standard error of about 0.8%, well inside a 5% band; small groups stay in
+# the sketch's exact list mode.
+SKETCH_LG_K = 14
 
 
 def _buyer_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,10 +110,16 @@ def city_buyers_and_sellers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_distinct_persons_per_city(spark: SparkSession, source: Source,
-                                     rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct persons per buyer city (null city is a group), by HyperLogLog++."""
+                                     lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct persons per buyer city (null city is a group).
+
+    Each group is summarised by a DataSketches HLL sketch, which stays a
+    short exact list while a group is small and never exceeds 2^lg_k
+    registers, so partial sketches shuffled per group and task stay small.
+    """
     return (_buyer_orders(spark, source).groupBy("customer_city")
-            .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("persons_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k))
+                 .alias("persons_estimate")))
 
 
 # The same results in SQL (DuckDB), with the default parameters; the tests

@@ -88,3 +88,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     for query in (demand.city_category_demand, geography.customer_city_profile,
                   coverage.all_city_category_gaps, coverage.coverage_cross_check):
         assert bag(query(spark, scattered)) == bag(query(spark, folder))
+
+
+def test_estimate_is_zero_for_a_group_without_persons(spark):
+    # Made-up buyers: city "a" has only accounts with no person.
+    buyers = spark.createDataFrame(
+        [("c1", None, "a"), ("c2", None, "a"), ("c3", "u1", "b"), ("c4", "u2", None)],
+        "customer_id string, customer_unique_id string, customer_city string")
+    purchases = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", "c3"), ("o4", "c4")],
+                                      "order_id string, customer_id string")
+    m = Marketplace(spark, frames={"buyers": buyers, "purchases": purchases})
+    got = dict(geography.approx_distinct_persons_per_city(spark, m).collect())
+    assert got == {"a": 0, "b": 1, None: 1}

@@ -1,18 +1,18 @@
 """Category demand: which categories each buyer city buys.
 
-Everything here starts from :func:`order_line_facts`, the order lines
-enriched with the buyer's city and the product's category.  Demand is
-counted in order lines (units), not orders, and repeated purchase rows count
-again, because that is what the marketplace export delivers and what the
-downstream reports have always shown.
+Everything here starts from :func:`order_line_facts`, the order lines enriched
+with the buyer's city and the product's category.  Demand is counted in order
+lines (units), not orders, and repeated purchase rows count again, because
+that is what the marketplace export delivers and what the downstream reports
+have always shown.
 
 Plan notes: each fact table is joined to its small dimension first (lines to
 products, purchases to buyers) and the two results are joined on
 ``order_id``; with a category filter the few remaining lines are joined to
 their orders and then to buyers instead.  Adaptive execution turns a join
-into a broadcast only when the measured side is small and splits hot keys.  Aggregates run as partial
-aggregates before their shuffle, and filters on city or category are pushed
-into the Parquet scans of buyers and products.
+into a broadcast only when the measured side is small and splits hot keys.
+Aggregates run as partial aggregates before their shuffle, and filters on
+city or category are pushed into the Parquet scans of buyers and products.
 """
 
 from __future__ import annotations

@@ -76,7 +76,8 @@ def _customer_city_counts(spark: SparkSession, source: Source) -> DataFrame:
     return orders.groupBy("customer_city").agg(F.count(F.lit(1)).alias("customer_city_count"))
 
 
-def top_customer_cities(spark: SparkSession, source: Source, k: int | None = DEFAULT_K) -> DataFrame:
+def top_customer_cities(spark: SparkSession, source: Source,
+                        k: int | None = DEFAULT_K) -> DataFrame:
     """The ``k`` buyer cities with the most person-tagged orders, ties by city."""
     return top_k(_customer_city_counts(spark, source), k,
                  [F.col("customer_city_count").desc(), F.col("customer_city").asc()])
@@ -87,7 +88,8 @@ def _seller_city_counts(spark: SparkSession, source: Source) -> DataFrame:
     return m.merchants.groupBy("seller_city").agg(F.count("seller_id").alias("seller_city_count"))
 
 
-def top_seller_cities(spark: SparkSession, source: Source, k: int | None = DEFAULT_K) -> DataFrame:
+def top_seller_cities(spark: SparkSession, source: Source,
+                      k: int | None = DEFAULT_K) -> DataFrame:
     """The ``k`` seller cities with the most registered sellers; a null city is a group."""
     return top_k(_seller_city_counts(spark, source), k,
                  [F.col("seller_city_count").desc(), F.col("seller_city").asc_nulls_last()])

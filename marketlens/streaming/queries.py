@@ -1,20 +1,21 @@
 """Streaming versions of the marketplace counts.
 
-Each function streams one table (in file order) against the other tables
-read as static DataFrames (joined or aggregated once per run and
+Each function streams one table (in file order) against the other tables read
+as static DataFrames, processes everything available
+(``trigger(availableNow=True)``) and returns the current result read back
+from its sink.  The static sides are joined or aggregated once per run and
 materialised with a reliable ``checkpoint()``, so micro-batches do not
 recompute them; when ``files_per_batch`` bounds the micro-batches, each
-micro-batch is broadcast to the static side, which is then never shuffled), processes everything available
-(``trigger(availableNow=True)``) and returns the current result read back
-from its sink.  Calling again with the same ``out_dir`` restarts from the
-checkpoint there: rows already processed are neither lost nor counted twice.
-``out_dir`` defaults to a new folder under the shared checkpoint folder.
+micro-batch is broadcast to the static side, which is then never shuffled.
+Calling again with the same ``out_dir`` restarts from the checkpoint there:
+rows already processed are neither lost nor counted twice.  ``out_dir``
+defaults to a new folder under the shared checkpoint folder.
 
 State: aggregates keep one row per group.  De-duplication of re-sent rows
 keeps the keys it has seen; where the feed bounds lateness (purchases arrive
-at most 60 days after their timestamp) a watermark evicts old keys, and
-where it does not (a repeated review or order can arrive at any time) the
-keys are kept for good, which the RocksDB state store (see
+at most 60 days after their timestamp) a watermark evicts old keys, and where
+it does not (a repeated review or order can arrive at any time) the keys are
+kept for good, which the RocksDB state store (see
 :data:`marketlens.session.RECOMMENDED_CONF`) holds on local disk with
 checkpointed changes.
 """

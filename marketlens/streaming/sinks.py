@@ -7,8 +7,9 @@ failure recomputes exactly the same rows (its input offsets and state are
 fixed by the checkpoint), so a second attempt of a batch only repeats rows
 already there, and nothing written is ever replaced.  The current result is,
 for each key, the row of the highest batch id (:func:`latest_rows`), which
-makes the sink exactly-once together with the query's checkpoint.  A long-running deployment would periodically compact
-the changelog into a snapshot; the read stays the same.
+makes the sink exactly-once together with the query's checkpoint.  A
+long-running deployment would periodically compact the changelog into a
+snapshot; the read stays the same.
 
 Append-only results use Spark's file sink, which is exactly-once through its
 own commit log.

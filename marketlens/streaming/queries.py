@@ -28,16 +28,33 @@ from pyspark.sql import functions as F
 from marketlens.plans.payments import lines_per_order
 from marketlens.session import fresh_folder
 from marketlens.sources.tables import Source, marketplace
-from marketlens.streaming.sinks import latest_rows, read_stream, run_append, run_changelog
+from marketlens.streaming.sinks import (compact_changelog, latest_rows, read_stream, run_append,
+                                        run_changelog)
 
 # Purchases arrive at most this many days after their purchase timestamp.
 PURCHASE_LATENESS_DAYS = 60
 
+# Changelog layout of each running count: key columns, value columns, schema.
+DEMAND_LAYOUT = (("customer_city", "product_category_name"), ("line_count",),
+                 "customer_city string, product_category_name string, line_count bigint")
+PAYMENT_LAYOUT = (("payment_type",), ("count_of_orders",),
+                  "payment_type string, count_of_orders bigint")
+REVIEW_LAYOUT = (("product_category_name", "review_score"), ("count_of_reviews",),
+                 "product_category_name string, review_score int, count_of_reviews bigint")
+DAILY_LAYOUT = (("purchase_date",), ("orders",), "purchase_date date, orders bigint")
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or fresh_folder(spark, name)).rstrip("/")
 
 
+def _current(spark: SparkSession, out: str, layout: tuple, compact: bool) -> DataFrame:
+    """The running count's current rows, after compacting its changelog if asked."""
+    if compact:
+        compact_changelog(spark, out, *layout)
+    return latest_rows(spark, out, *layout)
+
+
 def _bounded(batch: DataFrame, files_per_batch: int | None) -> DataFrame:
     """Broadcast the new rows of a micro-batch when ``files_per_batch`` bounds them.
 
@@ -50,8 +67,13 @@ def _bounded(batch: DataFrame, files_per_batch: int | None) -> DataFrame:
 
 def streaming_city_category_demand(spark: SparkSession, source: Source,
                                    out_dir: str | None = None,
-                                   files_per_batch: int | None = None) -> DataFrame:
-    """Order lines per (buyer city, category), kept current while lines stream in."""
+                                   files_per_batch: int | None = None,
+                                   compact: bool = False) -> DataFrame:
+    """Order lines per (buyer city, category), kept current while lines stream in.
+
+    ``compact`` snapshots the changelog after the run (see
+    :func:`marketlens.streaming.sinks.compact_changelog`).
+    """
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_city_category_demand")
     orders = (m.purchases.select("order_id", "customer_id")
@@ -66,13 +88,13 @@ def streaming_city_category_demand(spark: SparkSession, source: Source,
               .groupBy("customer_city", "product_category_name")
               .agg(F.count("product_category_name").alias("line_count")))
     run_changelog(demand, out)
-    return latest_rows(spark, out, ["customer_city", "product_category_name"], ["line_count"],
-                       "customer_city string, product_category_name string, line_count bigint")
+    return _current(spark, out, DEMAND_LAYOUT, compact)
 
 
 def streaming_payment_type_counts(spark: SparkSession, source: Source,
                                   out_dir: str | None = None,
-                                  files_per_batch: int | None = None) -> DataFrame:
+                                  files_per_batch: int | None = None,
+                                  compact: bool = False) -> DataFrame:
     """Payment-by-line pairs per payment type, kept current while payments stream in."""
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_payment_type_counts")
@@ -82,13 +104,13 @@ def streaming_payment_type_counts(spark: SparkSession, source: Source,
     counts = (_bounded(payments, files_per_batch).join(line_counts, "order_id", "inner")
               .groupBy("payment_type").agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
     run_changelog(counts, out)
-    return latest_rows(spark, out, ["payment_type"], ["count_of_orders"],
-                       "payment_type string, count_of_orders bigint")
+    return _current(spark, out, PAYMENT_LAYOUT, compact)
 
 
 def streaming_category_review_scores(spark: SparkSession, source: Source,
                                      out_dir: str | None = None,
-                                     files_per_batch: int | None = None) -> DataFrame:
+                                     files_per_batch: int | None = None,
+                                     compact: bool = False) -> DataFrame:
     """Credited reviews per (category, score), kept current while reviews stream in.
 
     A review repeated in a later batch is dropped before it is credited, so
@@ -106,9 +128,7 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
               .groupBy("product_category_name", "review_score")
               .agg(F.count(F.lit(1)).alias("count_of_reviews")))
     run_changelog(counts, out)
-    return latest_rows(spark, out, ["product_category_name", "review_score"],
-                       ["count_of_reviews"],
-                       "product_category_name string, review_score int, count_of_reviews bigint")
+    return _current(spark, out, REVIEW_LAYOUT, compact)
 
 
 def streaming_order_dedup_sink(spark: SparkSession, source: Source,
@@ -126,7 +146,8 @@ def streaming_order_dedup_sink(spark: SparkSession, source: Source,
 def streaming_daily_order_counts(spark: SparkSession, source: Source,
                                  out_dir: str | None = None,
                                  files_per_batch: int | None = None,
-                                 lateness_days: int | None = PURCHASE_LATENESS_DAYS) -> DataFrame:
+                                 lateness_days: int | None = PURCHASE_LATENESS_DAYS,
+                                 compact: bool = False) -> DataFrame:
     """Distinct orders per purchase date, kept current while purchases stream in.
 
     With ``lateness_days``, the watermark sits on the purchase day and trails
@@ -149,8 +170,7 @@ def streaming_daily_order_counts(spark: SparkSession, source: Source,
               .groupBy("purchase_day", "purchase_date")
               .agg(F.count(F.lit(1)).alias("orders")))
     run_changelog(counts, out)
-    return latest_rows(spark, out, ["purchase_date"], ["orders"],
-                       "purchase_date date, orders bigint")
+    return _current(spark, out, DAILY_LAYOUT, compact)
 
 
 # The same final results in SQL (DuckDB), once the whole feed is processed;

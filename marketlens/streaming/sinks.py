@@ -7,9 +7,11 @@ failure recomputes exactly the same rows (its input offsets and state are
 fixed by the checkpoint), so a second attempt of a batch only repeats rows
 already there, and nothing written is ever replaced.  The current result is,
 for each key, the row of the highest batch id (:func:`latest_rows`), which
-makes the sink exactly-once together with the query's checkpoint.  A
-long-running deployment would periodically compact the changelog into a
-snapshot; the read stays the same.
+makes the sink exactly-once together with the query's checkpoint.
+:func:`compact_changelog` writes the current rows as a snapshot (with a
+commit record); later reads take the newest committed snapshot plus only the
+batches after it, so reading stays cheap however long the stream runs.
+Nothing is deleted.
 
 Append-only results use Spark's file sink, which is exactly-once through its
 own commit log.
@@ -56,18 +58,60 @@ def run_changelog(query: DataFrame, out_dir: str, name: str = "changelog") -> St
     return q
 
 
+SNAPSHOT_RECORD = "upto bigint, attempt string"
+
+
+def _newest_snapshot(spark: SparkSession, out: str):
+    try:
+        records = spark.read.schema(SNAPSHOT_RECORD).json(f"{out}/snapshots/_committed/*")
+    except AnalysisException:
+        return None
+    newest = records.orderBy(F.col("upto").desc()).limit(1).collect()
+    return newest[0] if newest else None
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
                 values: Sequence[str], schema: str, name: str = "changelog") -> DataFrame:
     """Current result of a changelog: per key, the values of the highest batch id."""
+    out = out_dir.rstrip("/")
+    columns = [*keys, *values, "batch_id"]
     try:
-        log = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+        log = spark.read.parquet(f"{out}/{name}").select(*columns)
     except AnalysisException:
+        log = None
+    snapshot = _newest_snapshot(spark, out)
+    if snapshot is not None:
+        folder = f"{out}/snapshots/upto={snapshot.upto}/attempt={snapshot.attempt}"
+        base = (spark.read.parquet(folder)
+                .withColumn("batch_id", F.lit(snapshot.upto).cast("bigint")).select(*columns))
+        log = base if log is None else base.unionByName(
+            log.where(F.col("batch_id") > F.lit(snapshot.upto)))
+    if log is None:
         return spark.createDataFrame([], schema)
-    latest = log.drop("attempt").groupBy(*keys).agg(
+    latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str],
+                      values: Sequence[str], schema: str, name: str = "changelog") -> int:
+    """Write the current rows as a snapshot; return the last batch id it covers.
+
+    The snapshot goes to a new folder and is committed by a record written
+    after it, so a reader never sees a half-written snapshot.
+    """
+    out = out_dir.rstrip("/")
+    upto = spark.read.parquet(f"{out}/{name}").agg(F.max("batch_id")).collect()[0][0]
+    if upto is None:
+        return -1
+    attempt = uuid.uuid4().hex
+    rows = latest_rows(spark, out, keys, values, schema, name)
+    rows.write.parquet(f"{out}/snapshots/upto={upto}/attempt={attempt}")
+    record = spark.createDataFrame([(int(upto), attempt)], SNAPSHOT_RECORD)
+    record.coalesce(1).write.json(f"{out}/snapshots/_committed/{upto}-{attempt}")
+    return int(upto)
+
+
 def run_append(query: DataFrame, out_dir: str, name: str = "sink") -> StreamingQuery:
     """Start ``query`` in append mode into a Parquet file sink; process everything
     available and stop."""

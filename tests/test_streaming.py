@@ -108,3 +108,18 @@ def test_late_rows_within_the_bound_count(spark, scratch):
     got = sq.streaming_daily_order_counts(spark, Marketplace(spark, f"{scratch}/tables"),
                                           f"{scratch}/out", files_per_batch=1)
     assert sorted((str(d), n) for d, n in got.collect()) == [("2022-01-01", 2), ("2022-03-02", 1)]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    m, staged, feed, files = split_feed(spark, data_dir("odd"), "payments", scratch)
+    out = f"{scratch}/out"
+    feed_files(staged, feed, files[:2])
+    first = sq.streaming_payment_type_counts(spark, m, out, files_per_batch=1, compact=True)
+    assert first.count() > 0
+    assert os.path.isdir(f"{out}/snapshots/_committed")
+    feed_files(staged, feed, files[2:])
+    tables = Marketplace(spark, f"{scratch}/tables")
+    final = sq.streaming_payment_type_counts(spark, tables, out, files_per_batch=1, compact=True)
+    assert bag(final) == bag(payments.payment_type_popularity(spark, tables))
+    again = sq.streaming_payment_type_counts(spark, tables, out, files_per_batch=1)
+    assert bag(again) == bag(final)

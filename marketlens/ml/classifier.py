@@ -67,16 +67,27 @@ class CategoryClassifier:
 def fit_category_classifier(spark: SparkSession, source: Source,
                             min_products: int = DEFAULT_MIN_PRODUCTS,
                             max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-                            min_share: float | None = None) -> CategoryClassifier | None:
-    """Fit the feature model on all examples and the classifier on the training split.
-
-    Returns None when there are no examples.
+                            min_share: float | None = None,
+                            vocabulary_from: str = "all") -> CategoryClassifier | None:
+    """Fit the feature model and the classifier on the training split.
+
+    ``vocabulary_from="all"`` fits the vocabularies on every example, test
+    rows included, so no example holds an unseen value.  ``"train"`` fits
+    them on the training rows only and gives unseen values a slot of their
+    own, so the model can score products it has never seen; the vector width
+    then differs.  Returns None when there are no examples.
     """
     # Materialised once: the indexers, the encoder and the fit each read it.
     examples = training_examples(spark, source, min_products, min_share).checkpoint()
     if examples.isEmpty():
         return None
-    feature_model = fit_feature_model(examples)
+    if vocabulary_from not in ("all", "train"):
+        raise ValueError("vocabulary_from must be 'all' or 'train'")
+    if vocabulary_from == "train":
+        feature_model = fit_feature_model(examples.where(F.col("split") == "train"),
+                                          keep_unseen=True)
+    else:
+        feature_model = fit_feature_model(examples)
     encoded = encode(feature_model, examples)
     train = (encoded.where(F.col("split") == "train").select("label", "features")
              .persist(StorageLevel.MEMORY_AND_DISK))
@@ -152,6 +163,23 @@ def scored_catalog(spark: SparkSession, clf: CategoryClassifier) -> DataFrame:
                         (F.col("prediction") == F.col("label")).alias("matches"))
 
 
+def score_products(spark: SparkSession, clf: CategoryClassifier, products: DataFrame) -> DataFrame:
+    """Predicted category of any complete products (e.g. new catalogue items).
+
+    ``products`` needs ``product_id`` and the seven attributes; a model
+    fitted with ``vocabulary_from="train"`` accepts attribute values it has
+    never seen.  The category column, when absent, is filled with the first
+    class only to satisfy the fitted indexer; its label is dropped.
+    """
+    rows = products
+    if "product_category_name" not in rows.columns:
+        rows = rows.withColumn("product_category_name", F.lit(clf.labels[0]))
+    scored = clf.score(clf.feature_model.transform(rows))
+    named = clf.decoder("prediction", "predicted_category").transform(scored)
+    return named.select("product_id", "prediction", "predicted_category",
+                        vector_to_array("probability").alias("probability"))
+
+
 def score_catalog_products(spark: SparkSession, source: Source,
                            min_products: int = DEFAULT_MIN_PRODUCTS) -> DataFrame:
     """Predicted category of every complete product of the frequent categories."""

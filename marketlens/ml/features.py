@@ -96,7 +96,7 @@ def category_label_index(spark: SparkSession, source: Source,
                          (F.col("r") - 1).cast("double").alias("label"))
 
 
-def fit_feature_model(examples: DataFrame) -> PipelineModel:
+def fit_feature_model(examples: DataFrame, keep_unseen: bool = False) -> PipelineModel:
     """Fit the indexers and one-hot encoder on ``examples``.
 
     One multi-column ``StringIndexer`` pass indexes the seven attributes and
@@ -105,16 +105,24 @@ def fit_feature_model(examples: DataFrame) -> PipelineModel:
     one-hot blocks, in attribute order; a block of n values has width n-1,
     the last value encoding as all zeros).  An attribute with a single value
     contributes a block of width 0 and is left out of the encoder.
+
+    With ``keep_unseen``, a value not seen while fitting is accepted: it gets
+    index n and its own slot, so each block has width n+1 (every seen value
+    keeps a slot too).  Use it to score products the vocabularies were not
+    fitted on.
     """
+    invalid = "keep" if keep_unseen else "error"
     indexed_cols = [f"{a}_index" for a in PRODUCT_ATTRIBUTES]
     indexer = StringIndexer(inputCols=[*PRODUCT_ATTRIBUTES, "product_category_name"],
                             outputCols=[*indexed_cols, "label"],
-                            stringOrderType="frequencyDesc").fit(examples)
-    kept = [c for c, labels in zip(indexed_cols, indexer.labelsArray) if len(labels) > 1]
+                            stringOrderType="frequencyDesc", handleInvalid=invalid).fit(examples)
+    smallest = 1 if keep_unseen else 2
+    kept = [c for c, labels in zip(indexed_cols, indexer.labelsArray) if len(labels) >= smallest]
     vector_cols = [f"{c}_vec" for c in kept]
     stages = [indexer]
     if kept:
-        encoder = OneHotEncoder(inputCols=kept, outputCols=vector_cols, dropLast=True)
+        encoder = OneHotEncoder(inputCols=kept, outputCols=vector_cols, dropLast=True,
+                                handleInvalid=invalid)
         stages.append(encoder.fit(indexer.transform(examples)))
     stages.append(VectorAssembler(inputCols=vector_cols, outputCol="features"))
     return PipelineModel(stages=stages)
@@ -135,14 +143,17 @@ def one_hot_positions(feature_model: PipelineModel) -> tuple[Column, int]:
 
     Computed from the per-attribute indices and the vocabulary sizes, so it
     needs no vector decoding: index i of an attribute with n values sets
-    ``offset + i`` when ``i < n - 1``.
+    ``offset + i`` when ``i`` is below the block width (n-1, or n+1 when
+    unseen values are kept and index n stands for them).
     """
+    keep = feature_model.stages[0].getHandleInvalid() == "keep"
     offset = 0
     parts = []
     for attribute, n in zip(PRODUCT_ATTRIBUTES, vocabulary_sizes(feature_model)):
+        width = n + 1 if keep else max(n - 1, 0)
         index = F.col(f"{attribute}_index").cast("int")
-        parts.append(F.when(index < F.lit(n - 1), index + F.lit(offset)))
-        offset += max(n - 1, 0)
+        parts.append(F.when(index < F.lit(width), index + F.lit(offset)))
+        offset += width
     return F.filter(F.array(*parts), lambda p: p.isNotNull()), offset
 
 

@@ -211,3 +211,24 @@ def test_train_test_split_keyed_and_random(spark, folder):
     assert {r.product_id for r in test.collect()} == {p for p, s in keyed.items() if s == "test"}
     a, b = features.train_test_split(examples)
     assert a.count() + b.count() == examples.count()
+
+
+def test_training_only_vocabulary_scores_unseen_values(spark, folder):
+    clf = classifier.fit_category_classifier(spark, folder, MIN, vocabulary_from="train")
+    rows = (clf.encoded.select("positions", "feature_width",
+                               vector_to_array("features").alias("dense")).collect())
+    for r in rows:
+        assert r.feature_width == len(r.dense)
+        assert r.positions == [i for i, v in enumerate(r.dense) if v != 0.0]
+    # Made-up new product with attribute values no training product has.
+    new = spark.createDataFrame(
+        [("new-1", 987654, 987654, 99, 987654, 9876, 9876, 9876)],
+        "product_id string, product_name_lenght bigint, product_description_lenght bigint, "
+        "product_photos_qty bigint, product_weight_g bigint, product_length_cm bigint, "
+        "product_height_cm bigint, product_width_cm bigint")
+    scored = classifier.score_products(spark, clf, new).collect()
+    assert len(scored) == 1 and scored[0].predicted_category in clf.labels
+    assert abs(sum(scored[0].probability) - 1.0) < 1e-9
+    test_pred = classifier.predictions(clf, clf.test).toPandas()
+    assert (test_pred.label == test_pred.prediction).mean() > \
+        test_pred.label.value_counts(normalize=True).max()

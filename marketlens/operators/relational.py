@@ -35,7 +35,9 @@ def attach_counts(detail: DataFrame, counts: DataFrame, key: str, name: str,
     ``counts`` must count rows of a table that ``detail`` is part of, so at
     most ``rows / hot_rows`` keys exceed ``hot_rows``.  Those hot keys are
     broadcast and their detail rows are tagged where they are; all other
-    rows go through a shuffled join on ``key``, in which no key is hot.
+    rows go through a shuffled join on ``key``, in which no key is hot.  Both
+    branches read ``detail``; Spark reuses its shuffle output between them,
+    so only the narrow work above the last shuffle runs twice.
     """
     hot = counts.where(F.col(name) > F.lit(hot_rows))
     cool = counts.where(F.col(name) <= F.lit(hot_rows))

@@ -66,12 +66,15 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one headered CSV file in the new folder ``path``.
+def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``df`` as headered CSV in the new folder ``path``; fails if it exists.
 
-    Fails if ``path`` exists.  Row order is kept when ``df`` is sorted.
+    ``single_file`` writes one file (by one task: for small results, and the
+    row order is kept when ``df`` is sorted); otherwise every partition
+    writes its own headered part file in parallel, for large results.
     """
-    df.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 # The same result in SQL (DuckDB): the export holds every source row, so each

@@ -44,6 +44,9 @@ def test_csv_report_is_one_file_and_refuses_overwrite(spark, scratch):
     assert len([f for f in os.listdir(target) if f.endswith(".csv")]) == 1
     with pytest.raises(AnalysisException):
         csv_io.write_csv_report(df, target)
+    parts = os.path.join(scratch, "parts")
+    csv_io.write_csv_report(df.repartition(2), parts, single_file=False)
+    assert csv_io.read_csv_table(spark, parts).count() == 2
 
 
 def test_export_round_trip(spark, scratch):

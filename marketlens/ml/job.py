@@ -65,8 +65,7 @@ def category_classifier_job(spark: SparkSession, source: Source, out_dir: str |
         counts = spark.read.parquet(f"{out}/confusion_counts")
         labels = clf.label_index(spark)
         per_label(counts, labels).write.parquet(f"{out}/per_label_metrics")
-        decoded_test_labels(spark, clf).write.parquet(
-            f"{out}/decode_test_labels")
+        decoded_test_labels(spark, clf).write.parquet(f"{out}/decode_test_labels")
         (clf.encoded.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
          .write.parquet(f"{out}/row_counts"))
         train_rows = _metric_rows(weighted(counts, labels), "train",

@@ -100,3 +100,19 @@ def test_estimate_is_zero_for_a_group_without_persons(spark):
     m = Marketplace(spark, frames={"buyers": buyers, "purchases": purchases})
     got = dict(geography.approx_distinct_persons_per_city(spark, m).collect())
     assert got == {"a": 0, "b": 1, None: 1}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_both_seller_counts_agree_when_every_line_resolves(spark, scale):
+    folder = data_dir(scale)
+    m = Marketplace(spark, folder)
+    known = (m.purchases.join(m.buyers.select("customer_id"), "customer_id", "left_semi")
+             .select("order_id"))
+    frames = {t: m.table(t) for t in TABLE_NAMES}
+    frames["order_lines"] = m.order_lines.join(known, "order_id", "left_semi")
+    clean = Marketplace(spark, frames=frames)
+    for city in ("vila serena", "nova vesafa"):
+        check = coverage.coverage_cross_check(spark, clean, city)
+        assert check.where("differs").count() == 0
+        assert bag(coverage.city_sellers_per_category(spark, clean, city)) == bag(
+            coverage.city_category_coverage(spark, clean, city))

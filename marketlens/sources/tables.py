@@ -3,7 +3,8 @@
 A :class:`Marketplace` holds ``buyers``, ``purchases``, ``order_lines``,
 ``payments``, ``reviews``, ``products`` and ``merchants``.  Tables are read on
 first use from ``<folder>/<table>.parquet`` (a file or a folder of part
-files), or supplied directly as DataFrames, for example after reading the CSV
+files) or, when that does not exist, from the folder ``<folder>/<table>``;
+or they are supplied directly as DataFrames, for example after reading the CSV
 export (:mod:`marketlens.sources.csv`).  Nothing is read until a query runs,
 so Catalyst prunes columns and pushes filters into each Parquet scan.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Union
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES: tuple[str, ...] = (
@@ -51,15 +53,22 @@ class Marketplace:
         if name not in self._frames:
             if self.folder is None:
                 raise ValueError(f"table {name!r} was neither given nor has a folder")
-            path = f"{self.folder}/{name}.{self.file_format}"
-            self._frames[name] = self.spark.read.format(self.file_format).load(path)
+            self._frames[name] = self._read(name)[1]
         return self._frames[name]
 
+    def _read(self, name: str) -> tuple[str, DataFrame]:
+        suffixed = f"{self.folder}/{name}.{self.file_format}"
+        try:
+            return suffixed, self.spark.read.format(self.file_format).load(suffixed)
+        except AnalysisException:
+            plain = f"{self.folder}/{name}"
+            return plain, self.spark.read.format(self.file_format).load(plain)
+
     def path(self, name: str) -> str:
         """Location of a table on storage (needed by streaming readers)."""
         if self.folder is None:
             raise ValueError("this bundle was built from DataFrames, not a folder")
-        return f"{self.folder}/{name}.{self.file_format}"
+        return self._read(name)[0]
 
     @property
     def buyers(self) -> DataFrame:

@@ -146,3 +146,14 @@ def test_csv_export_ingests_to_the_same_reports(spark, scratch):
         got = sorted(map(tuple, query(spark, typed).collect()), key=repr)
         want = sorted(map(tuple, query(spark, parquet).collect()), key=repr)
         assert got == want
+
+
+def test_tables_in_plain_folders(spark, scratch):
+    folder = data_dir("sf0.001")
+    for t in TABLE_NAMES:
+        spark.read.parquet(f"{folder}/{t}.parquet").write.parquet(f"{scratch}/plain/{t}")
+    plain = Marketplace(spark, f"{scratch}/plain")
+    assert plain.path("buyers").endswith("/plain/buyers")
+    got = sorted(map(tuple, demand.city_category_demand(spark, plain).collect()), key=repr)
+    want = sorted(map(tuple, demand.city_category_demand(spark, folder).collect()), key=repr)
+    assert got == want

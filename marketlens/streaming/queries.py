@@ -133,12 +133,28 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
 
 def streaming_order_dedup_sink(spark: SparkSession, source: Source,
                                out_dir: str | None = None,
-                               files_per_batch: int | None = None) -> DataFrame:
-    """Land the purchases feed in an order table, each order id exactly once."""
+                               files_per_batch: int | None = None,
+                               dedup_horizon_days: int | None = None) -> DataFrame:
+    """Land the purchases feed in an order table, each order id exactly once.
+
+    By default every order id seen stays in state, so a copy re-sent however
+    late is still dropped.  ``dedup_horizon_days`` bounds that state when
+    copies are known to arrive within that many days of the purchase
+    timestamp: ids are forgotten once the watermark passes them.
+    """
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_order_dedup_sink")
-    orders = (read_stream(spark, m.path("purchases"), files_per_batch)
-              .where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]))
+    feed = (read_stream(spark, m.path("purchases"), files_per_batch)
+            .where(F.col("order_id").isNotNull()))
+    if dedup_horizon_days is None:
+        orders = feed.dropDuplicates(["order_id"])
+    else:
+        columns = feed.columns
+        event_time = F.col("order_purchase_timestamp").cast("timestamp")
+        orders = (feed.withColumn("_event_time", event_time)
+                  .withWatermark("_event_time", f"{dedup_horizon_days} days")
+                  .dropDuplicatesWithinWatermark(["order_id"])
+                  .select(*columns))
     run_append(orders, out)
     return spark.read.parquet(f"{out}/sink")
 

@@ -123,3 +123,14 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     assert bag(final) == bag(payments.payment_type_popularity(spark, tables))
     again = sq.streaming_payment_type_counts(spark, tables, out, files_per_batch=1)
     assert bag(again) == bag(final)
+
+
+def test_order_dedup_with_a_horizon(spark, scratch):
+    # sf0.1 keeps its 60-day lateness promise, so a 61-day horizon is exact.
+    m, staged, feed, files = split_feed(spark, data_dir("sf0.1"), "purchases", scratch)
+    feed_files(staged, feed, files)
+    sink = sq.streaming_order_dedup_sink(spark, m, f"{scratch}/out", files_per_batch=1,
+                                         dedup_horizon_days=61)
+    whole = spark.read.parquet(f"{data_dir('sf0.1')}/purchases.parquet").where("order_id is not null")
+    assert sink.count() == sink.select("order_id").distinct().count()
+    assert bag(sink) == bag(whole.dropDuplicates(["order_id"]))

@@ -134,3 +134,12 @@ def test_order_dedup_with_a_horizon(spark, scratch):
     whole = spark.read.parquet(f"{data_dir('sf0.1')}/purchases.parquet").where("order_id is not null")
     assert sink.count() == sink.select("order_id").distinct().count()
     assert bag(sink) == bag(whole.dropDuplicates(["order_id"]))
+
+
+def test_stream_from_plain_table_folders(spark, scratch):
+    folder = data_dir("sf0.001")
+    for t in TABLE_NAMES:
+        spark.read.parquet(f"{folder}/{t}.parquet").write.parquet(f"{scratch}/plain/{t}")
+    plain = Marketplace(spark, f"{scratch}/plain")
+    got = sq.streaming_payment_type_counts(spark, plain, f"{scratch}/out")
+    assert bag(got) == bag(payments.payment_type_popularity(spark, folder))

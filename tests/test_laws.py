@@ -116,3 +116,14 @@ def test_both_seller_counts_agree_when_every_line_resolves(spark, scale):
         assert check.where("differs").count() == 0
         assert bag(coverage.city_sellers_per_category(spark, clean, city)) == bag(
             coverage.city_category_coverage(spark, clean, city))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_small_groups_are_estimated_exactly(spark, scale):
+    folder = data_dir(scale)
+    exact = coverage.all_city_sellers_per_category(spark, folder)
+    approx = coverage.approx_sellers_per_category_city(spark, folder)
+    keys = ["seller_city", "product_category_name"]
+    joined = exact.join(approx, [exact[k].eqNullSafe(approx[k]) for k in keys]).collect()
+    small = [r for r in joined if r.sellers_number < 100]
+    assert small and all(r.sellers_estimate == r.sellers_number for r in small)

@@ -49,12 +49,12 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
                  share: float = COMMON_SHARE, least: int = COMMON_LEAST) -> np.ndarray:
     """Packed bitmap of the hash buckets whose grams occur in many documents.
 
-    Counts cover every gram of every text. Only buckets that stand out within a
-    partition are reported, so the driver gets at most 2**BUCKET_BITS numbers
-    and the bitmap has 512 KB at any corpus size. It only steers how work is
+    Counts cover every gram of every text. The driver gets the common buckets
+    alone, at most 2**BUCKET_BITS, and the bitmap has 512 KB at any corpus size. It only steers how work is
     spread; a bucket that is missed or shared by chance changes no result.
     """
     size = 1 << BUCKET_BITS
+    often_enough = max(least, docs.count() * share)
 
     def count(batches):
         counts, rows, pending, held = np.zeros(size, np.int64), 0, [], 0
@@ -70,15 +70,13 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
         if pending:
             counts += np.bincount(np.concatenate(pending), minlength=size)
         often = np.flatnonzero(counts >= max(min(4, least), rows * share / 2))
-        yield pa.record_batch({"bucket": np.append(often, -1),
-                               "n": np.append(counts[often], rows)})
+        yield pa.record_batch({"bucket": often, "n": counts[often]})
 
-    totals = (docs.select("text").mapInArrow(count, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    rows = totals.n[totals.bucket == -1].sum()
-    often = totals.bucket[(totals.bucket >= 0) & (totals.n >= max(least, rows * share))]
+    often = (docs.select("text").mapInArrow(count, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= often_enough).select("bucket").toPandas())
     bitmap = np.zeros(size, bool)
-    bitmap[often.to_numpy(np.int64)] = True
+    bitmap[often.bucket.to_numpy(np.int64)] = True
     return np.packbits(bitmap)
 
 
@@ -172,14 +170,15 @@ def repeated_spans(docs: DataFrame, parts: DataFrame, pieces, decide) -> DataFra
     first, piece); `decide` gets all pieces of its anchors and returns rows
     (doc_id, first, end). `docs` is partitioned by doc_id.
     """
-    wanted = (parts.where("not settled").groupBy("doc_id")
+    # Rows move to their document before they become lists, which take more room.
+    wanted = (parts.where("not settled").drop("settled").repartition("doc_id").groupBy("doc_id")
               .agg(F.collect_list(F.struct("anchor", "first", "end")).alias("parts")))
     found = (docs.join(wanted, "doc_id")
              .mapInArrow(pieces, "anchor long, doc_id long, first int, piece binary")
              .repartition("anchor")
              .mapInArrow(decide, "doc_id long, first int, end int"))
     return (parts.where("settled").select("doc_id", "first", "end").unionByName(found)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+            .repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
 
 def listed_parts(part: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -16,8 +16,8 @@ from marketlens.llm.text import NON_SPACE, SpanHasher, chunks, text_bytes, word_
 
 #: Words of the grams that serve as anchors.
 GRAM_WORDS = 5
-#: Text compiled into one automaton.
-AUTOMATON_BYTES = 4 << 20
+#: Text compiled into one automaton, small enough for it to stay in the processor's cache.
+AUTOMATON_BYTES = 256 << 10
 #: Words are numbered as characters from here on, clear of the surrogates.
 _FIRST_CHARACTER = 0xE000
 

@@ -19,7 +19,7 @@ from marketlens.session import fresh_folder
 
 #: A shard covers pages with about this much payload; a file of it ends when it
 #: holds this many compressed bytes.
-SHARD_BYTES, FILE_BYTES = 256 << 20, 32 << 20
+SHARD_BYTES, FILE_BYTES = 64 << 20, 32 << 20
 #: Pages looked at per shard to choose where shards begin.
 SHARD_SAMPLE = 100
 
@@ -74,10 +74,10 @@ def _shards(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     return np.unique(ids[np.arange(1, count) * len(ids) // count]) if len(ids) else ids
 
 
-def with_first_equal(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Adds refers_to: the smallest page_id with the same payload, null for that page itself.
+def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """Pages whose payload a smaller page_id has too: page_id and refers_to, the smallest.
 
-    Payloads under `least_bytes` refer to nothing. Only ids and digests are
+    Payloads under `least_bytes` are left out. Only ids and digests are
     compared; the first ids are stored, so that the join can split a digest
     that very many pages share.
     """
@@ -85,8 +85,7 @@ def with_first_equal(pages: DataFrame, least_bytes: int) -> DataFrame:
         "page_id", F.sha2("payload", 256).alias("digest"))
     first = (keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "refers_to").checkpoint())
-    later = keys.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
-    return pages.join(later, "page_id", "left")
+    return keys.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
 
 
 def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, shard_bytes: int = SHARD_BYTES,
@@ -119,14 +118,19 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, shard_bytes:
             return pa.record_batch({"file": [name], "records": pa.array([records], pa.int64()),
                                     "bytes": pa.array([size], pa.int64())})
 
+        repeat = None, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["refers_to"] is not None:
+                    repeat = row["page_id"], row["refers_to"]
+                    continue
+                refers_to = repeat[1] if repeat[0] == row["page_id"] else None
                 if out is None:
                     name = f"pages-{row['shard']:06d}-{row['page_id']}.warc.gz"
                     temporary = posixpath.join(root, f"{name}.{uuid.uuid4().hex}.tmp")
                     out, records, size = store.open_output_stream(temporary, compression=None), 0, 0
                 member = _gzip_member(warc_record(row["page_id"], row["url"], row["payload"],
-                                                  row["refers_to"], date))
+                                                  refers_to, date))
                 out.write(member)
                 records, size = records + 1, size + len(member)
                 if size >= file_bytes:
@@ -135,8 +139,11 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, shard_bytes:
         if out is not None:
             yield close()
 
-    (with_first_equal(pages, least_bytes).withColumn("shard", shard("page_id"))
-     .repartitionById(len(borders) + 1, F.col("shard")).sortWithinPartitions("page_id")
+    # A repeat's reference travels as a row of its own, just ahead of the page:
+    # payloads then move once, to their shard, and take part in no join.
+    (pages.unionByName(repeated_payloads(pages, least_bytes), allowMissingColumns=True)
+     .withColumn("shard", shard("page_id")).repartitionById(len(borders) + 1, F.col("shard"))
+     .sortWithinPartitions("page_id", F.col("refers_to").asc_nulls_last())
      .mapInArrow(write, "file string, records long, bytes long")
      .write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder}/manifest")

@@ -163,22 +163,35 @@ def recurring(parts: DataFrame, first_stays: bool) -> DataFrame:
         meet, "anchor long, doc_id long, first int, end int, settled boolean")
 
 
-def repeated_spans(docs: DataFrame, parts: DataFrame, pieces, decide) -> DataFrame:
-    """Per document with repeats: (doc_id, spans), its repeated [first, end) ranges.
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """The two columns that matter; ids become long if they aren't."""
+    if dict(docs.dtypes)["doc_id"] != "bigint":  # a needless cast would hide that shuffles are equal
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    return docs.select("doc_id", "text")
+
+
+def with_repeated_spans(docs: DataFrame, parts: DataFrame, pieces, decide) -> DataFrame:
+    """All rows of `docs` with `spans`, their repeated [first, end) ranges or null.
 
     `pieces` cuts the wanted segments out of the texts, as rows (anchor, doc_id,
     first, piece); `decide` gets all pieces of its anchors and returns rows
-    (doc_id, first, end). `docs` is partitioned by doc_id.
+    (doc_id, first, end).
     """
+    # Both joins read this one shuffle of the texts. It leaves out null ids, as
+    # the first join would: otherwise the two would need a shuffle each.
+    by_id = docs.where("doc_id is not null").repartition("doc_id")
     # Rows move to their document before they become lists, which take more room.
     wanted = (parts.where("not settled").drop("settled").repartition("doc_id").groupBy("doc_id")
               .agg(F.collect_list(F.struct("anchor", "first", "end")).alias("parts")))
-    found = (docs.join(wanted, "doc_id")
+    found = (by_id.join(wanted, "doc_id")
              .mapInArrow(pieces, "anchor long, doc_id long, first int, piece binary")
              .repartition("anchor")
              .mapInArrow(decide, "doc_id long, first int, end int"))
-    return (parts.where("settled").select("doc_id", "first", "end").unionByName(found)
-            .repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    spans = (parts.where("settled").select("doc_id", "first", "end").unionByName(found)
+             .repartition("doc_id").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    return by_id.join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(
+        docs.where("doc_id is null").select("doc_id", "text"), allowMissingColumns=True)
 
 
 def listed_parts(part: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm.passages import (anchor_groups, listed_parts, recurring, repeated_spans,
-                                     segments)
+from marketlens.llm.passages import (anchor_groups, ids_and_texts, listed_parts, recurring,
+                                     segments, with_repeated_spans)
 from marketlens.llm.tables import read_table
 from marketlens.llm.text import SpanHasher, chunks, covered, ranges, text_bytes
 
@@ -193,11 +193,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     the remaining bytes, which may cut a character. A null text is empty. Rows
     with a null doc_id are never matched and keep their text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    by_id = docs.repartition("doc_id")
+    docs = ids_and_texts(docs)
     parts = recurring(segments(docs, _bytes, length, GRAM_BYTES), first_stays=False)
-    spans = repeated_spans(by_id, parts, _byte_pieces, _repeats(length))
-    return by_id.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = with_repeated_spans(docs, parts, _byte_pieces, _repeats(length))
+    return spans.mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

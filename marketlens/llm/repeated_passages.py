@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm.passages import (anchor_groups, listed_parts, recurring, repeated_spans,
-                                     segments)
+from marketlens.llm.passages import (anchor_groups, ids_and_texts, listed_parts, recurring,
+                                     segments, with_repeated_spans)
 from marketlens.llm.tables import read_table
 from marketlens.llm.text import NON_SPACE, SpanHasher, chunks, text_bytes, word_spans
 
@@ -121,11 +121,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     single spaces. A null text has no words; a text shorter than the window
     loses none. Rows with a null doc_id are never matched and keep their words.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    by_id = docs.repartition("doc_id")
+    docs = ids_and_texts(docs)
     parts = recurring(segments(docs, _word_hashes, window, GRAM_WORDS), first_stays=True)
-    spans = repeated_spans(by_id, parts, _word_pieces, _later_occurrences(window))
-    return by_id.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = with_repeated_spans(docs, parts, _word_pieces, _later_occurrences(window))
+    return spans.mapInArrow(
         _without_spans, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

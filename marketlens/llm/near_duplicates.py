@@ -3,9 +3,10 @@
 Two sets with a Jaccard similarity of at least t share a shingle among the first
 few of any order of all shingles: of n shingles, the n - ceil(t n) + 1 first
 ones. Documents meet under such shingles of a first order, in which common
-shingles come last; two cheap bounds drop most of those that can't be similar.
-The others are sent to compare their whole sets, where pairs must first share a
-prefix shingle under further orders as well.
+shingles come last; cheap bounds drop most of those that can't be similar. What
+is left falls into families, and each document's whole set goes once to its
+family. There pairs must share a prefix shingle under further orders as well
+before they are compared.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from marketlens.llm.text import (LOWER, NON_SPACE, SpanHasher, chunks, mix, rang
                                  whole_partition, word_spans)
 
 #: Shingles are counted in so many bins to bound how similar two sets can be.
-BINS = 32
-#: Larger groups under one shingle are compared in blocks of so many sets.
+BINS = 16
+#: Larger families are compared in blocks of so many sets.
 BLOCK = 500
 #: Salts of the orders that follow the first.
 FURTHER_ORDERS = (1, 2)
@@ -115,8 +116,45 @@ def _smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
-def _meetings(percent: int):
-    """Decides which sets compare: (meeting, doc_id), equal meetings with equal numbers."""
+class _Bounds:
+    """What tells from sizes, places and bins that two sets can't be similar enough."""
+
+    def __init__(self, n: np.ndarray, place: np.ndarray, bins: np.ndarray, percent: int):
+        self._n, self._place, self._bins, self._percent = n, place, bins, percent
+
+    def near(self, a, b: np.ndarray) -> np.ndarray:
+        """Mask of the pairs (a, b) that may be similar."""
+        n, place, percent = self._n, self._place, self._percent
+        both = n[a] + n[b]
+        near = np.abs(n[a] - n[b]) * (100 + percent) <= both * (100 - percent)
+        near &= np.minimum(n[a] - place[a], n[b] - place[b]) * (100 + percent) >= both * percent
+        rest = np.flatnonzero(near)
+        first = a[rest] if np.ndim(a) else a
+        apart = np.abs(self._bins[first] - self._bins[b[rest]]).sum(axis=1)
+        near[rest] = apart * (100 + percent) <= both[rest] * (100 - percent)
+        return near
+
+    def linked(self, members: np.ndarray) -> tuple[list, list]:
+        """Links that hold the members' families together, without looking at all pairs.
+
+        A family grows from its first member; a member that joins is only
+        compared with those that are still left over.
+        """
+        a, b, left = [], [], members
+        while len(left):
+            queue, left = [left[0]], left[1:]
+            while queue and len(left):
+                member = queue.pop()
+                near = self.near(member, left)
+                a.append(np.repeat(member, near.sum()))
+                b.append(left[near])
+                queue.extend(left[near])
+                left = left[~near]
+        return a, b
+
+
+def _candidates(percent: int):
+    """Links (a, b) between documents that may be similar and share a prefix shingle."""
 
     def meet(batches):
         table = whole_partition(batches)
@@ -126,49 +164,53 @@ def _meetings(percent: int):
         order = np.lexsort((ids, node, shingle))
         one = np.append(True, (shingle[order[1:]] != shingle[order[:-1]]) | (node[order[1:]] != node[order[:-1]]))
         order = order[one]
-        shingle, node, ids, n, place = (x[order] for x in (shingle, node, ids, n.astype(np.int64), place))
+        shingle, ids, n, place = (x[order] for x in (shingle, ids, n.astype(np.int64), place))
         bins = np.frombuffer(text_bytes(table["bins"].combine_chunks())[0], np.uint8)
-        bins = bins.reshape(-1, BINS)[order].astype(np.int16)
+        bounds = _Bounds(n, place, bins.reshape(-1, BINS)[order].astype(np.int16), percent)
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-        ends = np.append(starts[1:], len(shingle))
-        # Each row pairs with the later ones of its group.
-        last = np.repeat(ends, ends - starts)
-        small = np.repeat(ends - starts <= BLOCK, ends - starts)
+        sizes = np.diff(np.append(starts, len(shingle)))
+        # In small groups each row pairs with the later ones.
+        last, small = np.repeat(starts + sizes, sizes), np.repeat(sizes <= BLOCK, sizes)
         rows = np.flatnonzero(small & (last - np.arange(len(last)) > 1))
         later = last[rows] - rows - 1
         parts = np.append(0, np.cumsum(later))
-        linked = []
-        low = 0
+        links, low = ([], []), 0
         while low < len(rows):
             high = max(low + 1, int(np.searchsorted(parts, parts[low] + _PAIRS_AT_ONCE, side="right")) - 1)
             a = np.repeat(rows[low:high], later[low:high])
             b = ranges(rows[low:high] + 1, later[low:high])
-            both = n[a] + n[b]
-            # What two such sets may differ in, and must share at the least.
-            near = np.abs(n[a] - n[b]) * (100 + percent) <= both * (100 - percent)
-            near &= np.minimum(n[a] - place[a], n[b] - place[b]) * (100 + percent) >= both * percent
-            a, b, both = a[near], b[near], both[near]
-            near = np.abs(bins[a] - bins[b]).sum(axis=1) * (100 + percent) <= both * (100 - percent)
-            linked.append((a[near], b[near]))
+            near = bounds.near(a, b)
+            links[0].append(a[near])
+            links[1].append(b[near])
             low = high
-        a, b = (np.concatenate([x[k] for x in linked] or [np.zeros(0, np.int64)]) for k in (0, 1))
-        root = _smallest_linked(a, b, len(node))
-        size = np.bincount(root, minlength=len(node))[root]
-        keep = np.flatnonzero(size > 1)
-        number = np.zeros(len(node), np.uint64)
-        np.add.at(number, root[keep], mix(node[keep].view(np.uint64)))
-        yield pa.record_batch({"meeting": mix(number[root[keep]]).view(np.int64), "doc_id": ids[keep]})
-        for start, end in zip(starts[ends - starts > BLOCK], ends[ends - starts > BLOCK]):
-            borders = [*range(start, end, BLOCK), end]
-            for i in range(len(borders) - 1):
-                for j in range(min(i + 1, len(borders) - 2), len(borders) - 1):
-                    rows = np.unique(np.concatenate([np.arange(borders[k], borders[k + 1]) for k in (i, j)]))
-                    number = mix(mix(node[rows].view(np.uint64)).sum(keepdims=True)).view(np.int64)
-                    yield pa.record_batch({"meeting": np.repeat(number, len(rows)), "doc_id": ids[rows]})
+        for start, size in zip(starts[sizes > BLOCK], sizes[sizes > BLOCK]):
+            for kept, new in zip(links, bounds.linked(np.arange(start, start + size))):
+                kept.extend(new)
+        a, b = (np.concatenate(side or [np.zeros(0, np.int64)]) for side in links)
+        root = _smallest_linked(a, b, len(ids))
+        member = np.flatnonzero(root != np.arange(len(ids)))
+        found = np.unique(np.column_stack([ids[member], ids[root[member]]]), axis=0)
+        yield pa.record_batch({"a": found[:, 0], "b": found[:, 1]})
 
     return meet
 
 
+def _meetings(families: DataFrame) -> DataFrame:
+    """Where each document's set is compared: (doc_id, meetings).
+
+    A family is one meeting. Members of a large one are dealt into blocks, with
+    a meeting for every two blocks.
+    """
+    members = families.select(F.col("node").alias("doc_id"), "root").union(
+        families.select("root", "root").distinct())
+    blocks = (families.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks"))
+              .checkpoint())
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
+        "root", F.least(other, own), F.greatest(other, own)))
+    return members.join(blocks, "root").select("doc_id", others.alias("meetings"))
+
+
 def _sets_for_meetings(size: int):
     def send(batches):
         for part, data, offsets in chunks(batches):
@@ -263,11 +305,10 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     known = docs.where("doc_id is not null")
     sets = known.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long").checkpoint()
     bitmap = common_grams(known, _lower_words, size)
-    meetings = (known.mapInArrow(_prefixes(size, percent, bitmap),
-                                 "shingle long, node long, doc_id long, n int, place int, bins binary")
-                .repartition("shingle").mapInArrow(_meetings(percent), "meeting long, doc_id long")
-                .repartition("doc_id").groupBy("doc_id").agg(F.collect_set("meeting").alias("meetings")))
-    links = (known.join(meetings, "doc_id")
+    candidates = (known.mapInArrow(_prefixes(size, percent, bitmap),
+                                   "shingle long, node long, doc_id long, n int, place int, bins binary")
+                  .repartition("shingle").mapInArrow(_candidates(percent), "a long, b long"))
+    links = (known.join(_meetings(connected_components(candidates)), "doc_id")
              .mapInArrow(_sets_for_meetings(size), "meeting long, node long, shingles binary")
              .repartition("meeting").mapInArrow(_links(percent), "a long, b long"))
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))

@@ -18,11 +18,11 @@ from marketlens.llm.tables import read_table
 from marketlens.llm.text import chunks, mix, ranges
 
 #: Pieces whose ids a Python worker remembers; it starts afresh when full.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 #: Matrices grow with the square of a piece's length; longer pieces use a heap.
 MATRIX_BYTES = 512
-#: Cells of one matrix.
-MATRIX_CELLS = 1 << 20
+#: Cells of one matrix, and ids decoded at once.
+MATRIX_CELLS, IDS_AT_ONCE = 1 << 18, 1 << 18
 
 _NO_PAIR = np.int32(2**31 - 1)
 
@@ -179,11 +179,16 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches):
         vocabulary = _vocabulary(definition)
         for batch in batches:
-            ids = batch.column("ids")
-            borders = ids.offsets.to_numpy().astype(np.int64)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "ids": ids,
-                "decoded": vocabulary.decode(ids.flatten().to_numpy(), borders - borders[0])})
+            borders = batch.column("ids").offsets.to_numpy().astype(np.int64)
+            low = 0
+            while low < batch.num_rows:
+                high = int(np.searchsorted(borders, borders[low] + IDS_AT_ONCE, side="right")) - 1
+                part = batch.slice(low, max(1, high - low))
+                ids, ends = part.column("ids"), borders[low:low + part.num_rows + 1]
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"), "ids": ids,
+                    "decoded": vocabulary.decode(ids.flatten().to_numpy(), ends - ends[0])})
+                low += part.num_rows
 
     return encoded.select("doc_id", "ids").mapInArrow(
         decode, "doc_id long, ids array<int>, decoded binary")

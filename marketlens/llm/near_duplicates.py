@@ -21,6 +21,8 @@ from marketlens.llm.tables import read_table
 from marketlens.llm.text import (LOWER, NON_SPACE, SpanHasher, chunks, mix, ranges, text_bytes,
                                  whole_partition, word_spans)
 
+#: Words are common from so many occurrences per document, and so many in all.
+COMMON_WORDS = 0.0005, 20
 #: Shingles are counted in so many bins to bound how similar two sets can be.
 BINS = 16
 #: Larger families are compared in blocks of so many sets.
@@ -38,10 +40,12 @@ def _lower_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return SpanHasher(data)(starts, ends), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int,
+                 common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Distinct shingle hashes of each text in ascending order, and their borders.
 
-    A text of fewer words than `size`, but not none, is one shingle.
+    A text of fewer words than `size`, but not none, is one shingle. With the
+    buckets of common words, also tells which shingles have no other words.
     """
     words, borders = _lower_words(data, offsets)
     counts = np.diff(borders)
@@ -52,7 +56,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     order = np.lexsort((shingles, text))
     shingles, text = shingles[order], text[order]
     new = np.append(True, (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1]))[:len(text)]
-    return shingles[new], np.searchsorted(text[new], np.arange(len(offsets)))
+    found = shingles[new], np.searchsorted(text[new], np.arange(len(offsets)))
+    if common is None:
+        return found
+    rare = np.append(0, np.cumsum(~common[gram_buckets(SpanHasher(words).windows(1))]))
+    start = start[order][new]
+    return *found, rare[start + np.minimum(size, counts[text[new]])] == rare[start]
 
 
 def _prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -77,9 +86,9 @@ def _prefixes(size: int, percent: int, bitmap: np.ndarray):
     """Each set's prefix shingles, once for equal sets of a partition."""
 
     def split(batches):
-        common, met = np.unpackbits(bitmap).astype(np.uint64), set()
+        common, met = np.unpackbits(bitmap).astype(bool), set()
         for part, data, offsets in chunks(batches):
-            shingles, borders = shingle_sets(data, offsets, size)
+            shingles, borders, ordinary = shingle_sets(data, offsets, size, common)
             count = np.diff(borders)
             node = SpanHasher(shingles)(borders[:-1], borders[1:])
             new = np.array([c > 0 and n not in met and not met.add(n)
@@ -88,7 +97,7 @@ def _prefixes(size: int, percent: int, bitmap: np.ndarray):
             bins = np.bincount(text * BINS + (shingles % np.uint64(BINS)).astype(np.int64),
                                minlength=len(count) * BINS)
             bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
-            rank = (mix(shingles) >> np.uint64(1)) | (common[gram_buckets(shingles)] << np.uint64(63))
+            rank = (mix(shingles) >> np.uint64(1)) | (ordinary.astype(np.uint64) << np.uint64(63))
             order = np.lexsort((rank, text))
             place = np.arange(len(text)) - borders[text]
             first = np.flatnonzero((place < _prefix_sizes(count, percent)[text]) & new[text])
@@ -304,7 +313,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     docs = ids_and_texts(docs)
     known = docs.where("doc_id is not null")
     sets = known.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long").checkpoint()
-    bitmap = common_grams(known, _lower_words, size)
+    bitmap = common_grams(known, _lower_words, 1, *COMMON_WORDS)
     candidates = (known.mapInArrow(_prefixes(size, percent, bitmap),
                                    "shingle long, node long, doc_id long, n int, place int, bins binary")
                   .repartition("shingle").mapInArrow(_candidates(percent), "a long, b long"))

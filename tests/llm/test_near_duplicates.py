@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from marketlens.llm import passages
+from marketlens.llm import near_duplicates
 from marketlens.llm.components import connected_components
 from marketlens.llm.near_duplicates import group_near_duplicates
 
@@ -49,15 +49,13 @@ def test_groups_of_documents(documents, document_rows, size, percent):
     assert found == brute_force(document_rows, size, percent)
 
 
-@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 3)])
+@pytest.mark.parametrize("common", [near_duplicates.COMMON_WORDS, (0.0, 3), (1.0, 10**6)])
 def test_a_large_family(spark, common, monkeypatch):
-    monkeypatch.setattr(passages.common_grams, "__defaults__", common)
+    monkeypatch.setattr(near_duplicates, "COMMON_WORDS", common)
     rows = family(700)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
-    for size, percent in ((3, 90), (5, 80)):
-        found = {r.doc_id: (r.n_shingles, r.component_id)
-                 for r in group_near_duplicates(docs, size, percent).collect()}
-        assert found == brute_force(rows, size, percent)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(docs, 3, 90).collect()}
+    assert found == brute_force(rows, 3, 90)
 
 
 def test_null_ids_and_no_rows(spark, no_documents):

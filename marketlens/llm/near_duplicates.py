@@ -6,7 +6,8 @@ ones. Documents meet under such shingles of a first order, in which common
 shingles come last; cheap bounds drop most of those that can't be similar. What
 is left falls into families, and each document's whole set goes once to its
 family. There pairs must share a prefix shingle under further orders as well
-before they are compared.
+before they are compared. Long texts hold so many shingles that chance links them
+into large families; finer counts of their shingles part those beforehand.
 """
 
 from __future__ import annotations
@@ -68,16 +69,27 @@ def _prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes + (-percent * sizes // 100) + 1
 
 
+_SET = "doc_id long, n_shingles long, node long, bins binary"
+
+
+def _bin_count(n: np.ndarray) -> np.ndarray:
+    """Bins for a set of n shingles: a power of two, for about eight shingles or fewer in each."""
+    return 1 << np.maximum(4, np.ceil(np.log2(np.maximum(1, n) / 8)).astype(np.int64))
+
+
 def _describe(size: int):
-    """The set of each document: doc_id, n_shingles and node, the digest that names it."""
+    """The set of each document: doc_id, n_shingles, node, the digest that names it, and bins."""
 
     def describe(batches):
         for part, data, offsets in chunks(batches):
             shingles, borders = shingle_sets(data, offsets, size)
             count = np.diff(borders)
             node = SpanHasher(shingles)(borders[:-1], borders[1:]).view(np.int64)
+            bins = [np.bincount((shingles[a:b] % np.uint64(k)).astype(np.int64), minlength=k)
+                    .clip(max=65535).astype(np.uint16).tobytes()
+                    for a, b, k in zip(borders, borders[1:], _bin_count(count).tolist())]
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_shingles": count,
-                                   "node": pa.array(node, mask=count == 0)})
+                                   "node": pa.array(node, mask=count == 0), "bins": pa.array(bins, pa.binary())})
 
     return describe
 
@@ -220,6 +232,43 @@ def _meetings(families: DataFrame) -> DataFrame:
     return members.join(blocks, "root").select("doc_id", others.alias("meetings"))
 
 
+def _closer_candidates(percent: int):
+    """Links between members of a meeting whose bins allow them to be similar."""
+
+    def meet(batches):
+        table = whole_partition(batches)
+        if table is None:
+            return
+        meeting, ids, n = (table[c].to_numpy() for c in ("meeting", "doc_id", "n_shingles"))
+        order, column, found = np.lexsort((n, meeting)), table["bins"], []
+        borders = np.append(np.flatnonzero(np.append(True, np.diff(meeting[order]) != 0)), len(order))
+        for low, high in zip(borders, borders[1:]):
+            rows = order[low:high]
+            size, bins = n[rows], _bin_count(n[rows])
+            own = [np.frombuffer(column[int(r)].as_buffer(), np.uint16).astype(np.int32) for r in rows]
+            # Larger sets come later and have as many bins or more, which fold into fewer.
+            last = np.searchsorted(size, size * 100 // percent, side="right")
+            a, b, folded, width = [], [], None, 0
+            for i in range(len(rows) - 1):
+                if bins[i] != width:
+                    width, first = int(bins[i]), i
+                    end = int(last[np.searchsorted(bins, width, side="right") - 1])
+                    folded = np.array([x.reshape(-1, width).sum(axis=0) for x in own[i:end]])
+                others = np.arange(i + 1, last[i])
+                apart = np.abs(folded[others - first] - folded[i - first]).sum(axis=1)
+                near = others[apart * (100 + percent) <= (size[i] + size[others]) * (100 - percent)]
+                a.append(np.repeat(i, len(near)))
+                b.append(near)
+            if a:
+                root = _smallest_linked(np.concatenate(a), np.concatenate(b), len(rows))
+                linked = np.flatnonzero(root != np.arange(len(rows)))
+                found.append(np.column_stack([ids[rows[linked]], ids[rows[root[linked]]]]))
+        found = np.concatenate(found or [np.zeros((0, 2), np.int64)])
+        yield pa.record_batch({"a": found[:, 0], "b": found[:, 1]})
+
+    return meet
+
+
 def _sets_for_meetings(size: int):
     def send(batches):
         for part, data, offsets in chunks(batches):
@@ -312,12 +361,15 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     docs = ids_and_texts(docs)
     known = docs.where("doc_id is not null")
-    sets = known.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long").checkpoint()
+    sets = known.mapInArrow(_describe(size), _SET).checkpoint()
     bitmap = common_grams(known, _lower_words, 1, *COMMON_WORDS)
     candidates = (known.mapInArrow(_prefixes(size, percent, bitmap),
                                    "shingle long, node long, doc_id long, n int, place int, bins binary")
                   .repartition("shingle").mapInArrow(_candidates(percent), "a long, b long"))
-    links = (known.join(_meetings(connected_components(candidates)), "doc_id")
+    closer = (sets.join(_meetings(connected_components(candidates)), "doc_id")
+              .select("doc_id", "n_shingles", "bins", F.explode("meetings").alias("meeting"))
+              .repartition("meeting").mapInArrow(_closer_candidates(percent), "a long, b long"))
+    links = (known.join(_meetings(connected_components(closer)), "doc_id")
              .mapInArrow(_sets_for_meetings(size), "meeting long, node long, shingles binary")
              .repartition("meeting").mapInArrow(_links(percent), "a long, b long"))
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
@@ -326,8 +378,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # Stored, so that the last join can split a set or group that very many documents share.
     groups = (rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
               .select("node", "component_id").checkpoint())
-    unknown = docs.where("doc_id is null").mapInArrow(_describe(size), "doc_id long, n_shingles long, node long")
-    return sets.join(groups, "node", "left").unionByName(unknown, allowMissingColumns=True).select(
+    unknown = docs.where("doc_id is null").mapInArrow(_describe(size), _SET)
+    return sets.drop("bins").join(groups, "node", "left").unionByName(unknown, allowMissingColumns=True).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -48,7 +48,8 @@ def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.9, 0.1),
         train, test = df.randomSplit(list(weights), seed)
         return train, test
     share = weights[0] / (weights[0] + weights[1])
-    bound = format(int(share * 16 ** 4), "04x")
+    # "g" comes after every hexadecimal digit: with a full share all rows are for training.
+    bound = format(int(share * 16 ** 4), "04x") if share < 1 else "g"
     side = keyed_split(F.col(key).cast("string"), seed, bound)
     return df.where(side == "train"), df.where(side == "test")
 

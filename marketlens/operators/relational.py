@@ -6,8 +6,8 @@ on a large cluster:
 * counts are attached to detail rows by aggregating (partial aggregation
   before the shuffle) and joining back, instead of a window over the key,
   which would send a whole hot key to one task.  Keys with more rows than
-  one task should take are attached through a broadcast of those keys
-  alone, so their rows never meet in one task (see :func:`attach_counts`);
+  one task should take are cut into slices, so their rows never meet in one
+  task (see :func:`attach_counts`);
 * top-k uses ``orderBy`` + ``limit``, which plans as a per-partition top-k
   (``TakeOrderedAndProject``) rather than a full sort;
 * per-group top-k uses ``row_number`` with a rank filter, which Spark turns
@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# A key with more rows than this is hot: its rows are tagged map-side instead
-# of being shuffled to one task.  Hot keys number at most rows / HOT_KEY_ROWS,
+# A key with more rows than this is hot: its rows are cut into slices of about
+# this size instead of being shuffled to one task.  Hot keys number at most rows / HOT_KEY_ROWS,
 # which bounds the broadcast list (100 per billion rows).
 HOT_KEY_ROWS = 10_000_000
 
@@ -33,18 +33,18 @@ def attach_counts(detail: DataFrame, counts: DataFrame, key: str, name: str,
     """Inner-join ``counts`` (one row per key, count column ``name``) to ``detail``.
 
     ``counts`` must count rows of a table that ``detail`` is part of, so at
-    most ``rows / hot_rows`` keys exceed ``hot_rows``.  Those hot keys are
-    broadcast and their detail rows are tagged where they are; all other
-    rows go through a shuffled join on ``key``, in which no key is hot.  Both
-    branches read ``detail``; Spark reuses its shuffle output between them,
-    so only the narrow work above the last shuffle runs twice.
+    most ``rows / hot_rows`` keys exceed ``hot_rows``; the broadcast list of
+    their slice numbers is as short.  A hot key's rows are dealt to slices by
+    hash and its count is repeated once per slice, so one join on key and
+    slice serves all rows.
     """
-    hot = counts.where(F.col(name) > F.lit(hot_rows))
-    cool = counts.where(F.col(name) <= F.lit(hot_rows))
-    tagged = detail.join(F.broadcast(hot), key, "left")
-    hot_rows_tagged = tagged.where(F.col(name).isNotNull())
-    cool_rows = tagged.where(F.col(name).isNull()).drop(name).join(cool, key, "inner")
-    return hot_rows_tagged.unionByName(cool_rows)
+    slices = F.greatest(F.ceil(F.col(name) / F.lit(hot_rows)), F.lit(1)).cast("bigint")
+    hot = counts.where(F.col(name) > F.lit(hot_rows)).select(key, slices.alias("_slices"))
+    own_slice = F.pmod(F.xxhash64(*detail.columns), F.coalesce("_slices", F.lit(1).cast("bigint")))
+    sliced = (detail.join(F.broadcast(hot), key, "left")
+              .withColumn("_slice", own_slice).drop("_slices"))
+    repeated = counts.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+    return sliced.join(repeated, [key, "_slice"], "inner").drop("_slice")
 
 
 def count_per_key_joined_back(df: DataFrame, key: str, name: str,

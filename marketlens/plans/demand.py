@@ -50,20 +50,28 @@ def order_line_facts(spark: SparkSession, source: Source, city: str | None = Non
     if category is not None:
         products = products.where(F.col("product_category_name") == F.lit(category))
     purchases = m.purchases.select("order_id", "customer_id")
-    lines = (m.order_lines.select("order_id", "order_item_id", "product_id", "seller_id")
-             .join(products, "product_id", "inner"))
+    lines = m.order_lines.select("order_id", "order_item_id", "product_id", "seller_id")
     if category is not None and city is None:
         # The category leaves few lines: attach their orders, then their buyers,
         # instead of joining every order to its buyer first.
-        facts = lines.join(purchases, "order_id", "inner").join(buyers, "customer_id", "inner")
+        facts = (lines.join(products, "product_id", "inner").join(purchases, "order_id", "inner")
+                 .join(buyers, "customer_id", "inner"))
     else:
-        facts = lines.join(purchases.join(buyers, "customer_id", "inner"), "order_id", "inner")
+        # A city's orders leave few lines to look products up for.
+        facts = (lines.join(purchases.join(buyers, "customer_id", "inner"), "order_id", "inner")
+                 .join(products, "product_id", "inner"))
     return facts.select(*FACT_COLUMNS)
 
 
 def sold_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct categories among enriched order lines; a null category is one value."""
-    return order_line_facts(spark, source).select("product_category_name").distinct()
+    m = marketplace(spark, source)
+    orders = m.purchases.join(m.buyers, "customer_id", "left_semi").select("order_id")
+    # Lines shrink to the products sold before any category is looked up.
+    sold = (m.order_lines.select("order_id", "product_id").join(orders, "order_id", "left_semi")
+            .select("product_id").distinct())
+    return (sold.join(m.products.select("product_id", "product_category_name"), "product_id", "inner")
+            .select("product_category_name").distinct())
 
 
 def sold_category_count(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,23 +1,21 @@
 """Streaming versions of the marketplace counts.
 
-Each function streams one table (in file order) against the other tables read
+Each function streams one table (older files first) against the other tables read
 as static DataFrames, processes everything available
 (``trigger(availableNow=True)``) and returns the current result read back
 from its sink.  The static sides are joined or aggregated once per run and
 materialised with a reliable ``checkpoint()``, so micro-batches do not
-recompute them; when ``files_per_batch`` bounds the micro-batches, each
-micro-batch is broadcast to the static side, which is then never shuffled.
+recompute them; Spark broadcasts a side of a join only when it measures it as
+small.
 Calling again with the same ``out_dir`` restarts from the checkpoint there:
 rows already processed are neither lost nor counted twice.  ``out_dir``
 defaults to a new folder under the shared checkpoint folder.
 
 State: aggregates keep one row per group.  De-duplication of re-sent rows
-keeps the keys it has seen; where the feed bounds lateness (purchases arrive
-at most 60 days after their timestamp) a watermark evicts old keys, and where
-it does not (a repeated review or order can arrive at any time) the keys are
-kept for good, which the RocksDB state store (see
-:data:`marketlens.session.RECOMMENDED_CONF`) holds on local disk with
-checkpointed changes.
+keeps every key it has seen, because a copy can arrive at any time; a bound on
+lateness would drop rows that are merely out of order.  The RocksDB state store
+(see :data:`marketlens.session.RECOMMENDED_CONF`) holds that state on local
+disk with checkpointed changes.
 """
 
 from __future__ import annotations
@@ -31,9 +29,6 @@ from marketlens.sources.tables import Source, marketplace
 from marketlens.streaming.sinks import (compact_changelog, latest_rows, read_stream, run_append,
                                         run_changelog)
 
-# Purchases arrive at most this many days after their purchase timestamp.
-PURCHASE_LATENESS_DAYS = 60
-
 # Changelog layout of each running count: key columns, value columns, schema.
 DEMAND_LAYOUT = (("customer_city", "product_category_name"), ("line_count",),
                  "customer_city string, product_category_name string, line_count bigint")
@@ -55,16 +50,6 @@ def _current(spark: SparkSession, out: str, layout: tuple, compact: bool) -> Dat
     return latest_rows(spark, out, *layout)
 
 
-def _bounded(batch: DataFrame, files_per_batch: int | None) -> DataFrame:
-    """Broadcast the new rows of a micro-batch when ``files_per_batch`` bounds them.
-
-    The static side of the join is then read in place on every executor and
-    never shuffled; without a bound the micro-batch may be the whole feed, so
-    the join is left to the planner.
-    """
-    return F.broadcast(batch) if files_per_batch else batch
-
-
 def streaming_city_category_demand(spark: SparkSession, source: Source,
                                    out_dir: str | None = None,
                                    files_per_batch: int | None = None,
@@ -82,9 +67,7 @@ def streaming_city_category_demand(spark: SparkSession, source: Source,
     products = m.products.select("product_id", "product_category_name")
     lines = read_stream(spark, m.path("order_lines"), files_per_batch).select(
         "order_id", "product_id")
-    enriched = _bounded(_bounded(lines, files_per_batch).join(products, "product_id", "inner"),
-                        files_per_batch)
-    demand = (enriched.join(orders, "order_id", "inner")
+    demand = (lines.join(products, "product_id", "inner").join(orders, "order_id", "inner")
               .groupBy("customer_city", "product_category_name")
               .agg(F.count("product_category_name").alias("line_count")))
     run_changelog(demand, out)
@@ -101,7 +84,7 @@ def streaming_payment_type_counts(spark: SparkSession, source: Source,
     payments = read_stream(spark, m.path("payments"), files_per_batch).select(
         "order_id", "payment_type")
     line_counts = lines_per_order(m.order_lines).checkpoint()
-    counts = (_bounded(payments, files_per_batch).join(line_counts, "order_id", "inner")
+    counts = (payments.join(line_counts, "order_id", "inner")
               .groupBy("payment_type").agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
     run_changelog(counts, out)
     return _current(spark, out, PAYMENT_LAYOUT, compact)
@@ -124,7 +107,7 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
     reviews = (read_stream(spark, m.path("reviews"), files_per_batch)
                .select("review_id", "order_id", "review_score").dropna(how="any")
                .dropDuplicates(["review_id", "order_id", "review_score"]))
-    counts = (_bounded(reviews, files_per_batch).join(credits, "order_id", "inner")
+    counts = (reviews.join(credits, "order_id", "inner")
               .groupBy("product_category_name", "review_score")
               .agg(F.count(F.lit(1)).alias("count_of_reviews")))
     run_changelog(counts, out)
@@ -133,57 +116,36 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
 
 def streaming_order_dedup_sink(spark: SparkSession, source: Source,
                                out_dir: str | None = None,
-                               files_per_batch: int | None = None,
-                               dedup_horizon_days: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Land the purchases feed in an order table, each order id exactly once.
 
-    By default every order id seen stays in state, so a copy re-sent however
-    late is still dropped.  ``dedup_horizon_days`` bounds that state when
-    copies are known to arrive within that many days of the purchase
-    timestamp: ids are forgotten once the watermark passes them.
+    Every order id seen stays in state, so a copy re-sent however late is
+    still dropped and a first copy never is.
     """
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_order_dedup_sink")
     feed = (read_stream(spark, m.path("purchases"), files_per_batch)
             .where(F.col("order_id").isNotNull()))
-    if dedup_horizon_days is None:
-        orders = feed.dropDuplicates(["order_id"])
-    else:
-        columns = feed.columns
-        event_time = F.col("order_purchase_timestamp").cast("timestamp")
-        orders = (feed.withColumn("_event_time", event_time)
-                  .withWatermark("_event_time", f"{dedup_horizon_days} days")
-                  .dropDuplicatesWithinWatermark(["order_id"])
-                  .select(*columns))
-    run_append(orders, out)
+    run_append(feed.dropDuplicates(["order_id"]), out)
     return spark.read.parquet(f"{out}/sink")
 
 
 def streaming_daily_order_counts(spark: SparkSession, source: Source,
                                  out_dir: str | None = None,
                                  files_per_batch: int | None = None,
-                                 lateness_days: int | None = PURCHASE_LATENESS_DAYS,
                                  compact: bool = False) -> DataFrame:
     """Distinct orders per purchase date, kept current while purchases stream in.
 
-    With ``lateness_days``, the watermark sits on the purchase day and trails
-    the latest day seen by ``lateness_days`` + 1 (one day for truncating
-    timestamps to days): rows up to ``lateness_days`` late still count, and
-    state for older days (seen order ids, day counts) is dropped, so state
-    stays bounded however long the feed runs.  A row later than the bound is
-    too late to be counted.  With ``lateness_days=None`` every row counts
-    however late, and every order id seen is kept in state.
+    Every order counts, however late it arrives, and once, however often it
+    is sent: the order ids seen stay in state.
     """
     m = marketplace(spark, source)
     out = _out(spark, out_dir, "streaming_daily_order_counts")
     purchases = (read_stream(spark, m.path("purchases"), files_per_batch)
                  .where(F.col("order_id").isNotNull())
-                 .withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-                 .withColumn("purchase_day", F.col("purchase_date").cast("timestamp")))
-    if lateness_days is not None:
-        purchases = purchases.withWatermark("purchase_day", f"{lateness_days + 1} days")
-    counts = (purchases.dropDuplicates(["order_id", "purchase_day"])
-              .groupBy("purchase_day", "purchase_date")
+                 .withColumn("purchase_date", F.to_date("order_purchase_timestamp")))
+    counts = (purchases.dropDuplicates(["order_id", "purchase_date"])
+              .groupBy("purchase_date")
               .agg(F.count(F.lit(1)).alias("orders")))
     run_changelog(counts, out)
     return _current(spark, out, DAILY_LAYOUT, compact)

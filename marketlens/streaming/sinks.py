@@ -29,13 +29,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream, files taken in name order.
+    """A Parquet table as a stream, older files first.
 
+    However old a file is when it arrives, it is read: Spark would skip one
+    dated more than a week before the newest file it has seen.
     ``path`` is a folder of files, or a single file (read through a glob that
     matches only it, since a file stream source lists folders).
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet"):

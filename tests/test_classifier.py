@@ -14,7 +14,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import assert_same_rows
 from marketlens.ml import classifier, features, job, metrics
 from marketlens.plans.catalog import category_training_set
@@ -209,6 +209,8 @@ def test_train_test_split_keyed_and_random(spark, folder):
     keyed = dict(features.train_test_assignment(spark, folder, MIN).collect())
     assert {r.product_id for r in train.collect()} == {p for p, s in keyed.items() if s == "train"}
     assert {r.product_id for r in test.collect()} == {p for p, s in keyed.items() if s == "test"}
+    everything, nothing = features.train_test_split(examples, (1, 0), key="product_id")
+    assert (everything.count(), nothing.count()) == (examples.count(), 0)
     a, b = features.train_test_split(examples)
     assert a.count() + b.count() == examples.count()
 

@@ -1,8 +1,11 @@
 """The command-line entry: one query written as Parquet, and the resumable run."""
 
+import shutil
 import os
 
-from conftest import data_dir
+from marketlens.plans.run import marketplace_report_run
+from marketlens.sources.tables import TABLE_NAMES
+from table_folders import data_dir
 from marketlens.__main__ import main
 from marketlens.plans import demand
 
@@ -20,3 +23,15 @@ def test_run_command_records_every_job(spark, scratch, capsys):
     main(["run", "--tables", data_dir("sf0.001"), "--out", out])
     shown = capsys.readouterr().out
     assert "ingest_marketplace_tables" in shown and "category_classifier_job" in shown
+
+
+def test_run_notices_changed_tables(spark, scratch):
+    for table in TABLE_NAMES:
+        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", f"{scratch}/{table}.parquet")
+    before = {r.job: r.rows for r in marketplace_report_run(spark, scratch).collect()}
+    shutil.copy(f"{data_dir('sf0.01')}/order_lines.parquet", f"{scratch}/order_lines.parquet")
+    shutil.copy(f"{data_dir('sf0.01')}/purchases.parquet", f"{scratch}/purchases.parquet")
+    shutil.copy(f"{data_dir('sf0.01')}/buyers.parquet", f"{scratch}/buyers.parquet")
+    shutil.copy(f"{data_dir('sf0.01')}/products.parquet", f"{scratch}/products.parquet")
+    after = {r.job: r.rows for r in marketplace_report_run(spark, scratch).collect()}
+    assert after["category_demand_report"] > before["category_demand_report"]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from marketlens.plans import coverage, demand, geography
 from marketlens.sources.tables import TABLE_NAMES, Marketplace
 

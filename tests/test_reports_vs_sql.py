@@ -13,7 +13,7 @@ from marketlens.plans import (audit, catalog, coverage, demand, geography, payme
 from marketlens.sources import ingest
 from marketlens.streaming import queries as streaming
 from oracle import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 
 CASES = [
     (demand.order_line_facts, demand.ORDER_LINE_FACTS_SQL),

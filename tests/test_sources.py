@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from conftest import data_dir
+from table_folders import data_dir
 from marketlens.plans import demand, reports, run
 from marketlens.sources import csv as csv_io
 from marketlens.sources import ingest

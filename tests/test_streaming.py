@@ -8,12 +8,13 @@ nothing lost, nothing counted twice.
 
 import os
 import shutil
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from marketlens.plans import demand, payments, reviews
 from marketlens.sources.tables import TABLE_NAMES, Marketplace
 from marketlens.streaming import queries as sq
@@ -76,24 +77,24 @@ def test_order_dedup_sink_exactly_once(spark, scratch):
     assert bag(sink) == bag(whole.dropDuplicates(["order_id"]))
 
 
-@pytest.mark.parametrize("scale,lateness", [("sf0.1", 60), ("odd", None)])
-def test_daily_order_counts(spark, scratch, scale, lateness):
-    # sf0.1 keeps the 60-day lateness bound; the odd copy is shuffled, so it
-    # is checked in the mode that counts rows however late they arrive.
-    m, staged, feed, files = split_feed(spark, data_dir(scale), "purchases", scratch)
+def test_daily_order_counts_of_old_and_reversed_files(spark, scratch):
+    # The odd copy isn't in arrival order; its files come dated in reverse, the last 30 days back.
+    m, staged, feed, files = split_feed(spark, data_dir("odd"), "purchases", scratch)
+    now = time.time()
+    for age, name in zip((0, 1, 2, 30), files):
+        os.utime(f"{staged}/{name}", (now - age * 86_400,) * 2)
     out = f"{scratch}/out"
-    feed_files(staged, feed, files[:1])
-    sq.streaming_daily_order_counts(spark, m, out, files_per_batch=1, lateness_days=lateness)
-    feed_files(staged, feed, files[1:])
-    got = sq.streaming_daily_order_counts(spark, Marketplace(spark, f"{scratch}/tables"), out, 1,
-                                          lateness_days=lateness)
-    whole = spark.read.parquet(f"{data_dir(scale)}/purchases.parquet").where("order_id is not null")
+    for some in (files[:1], files[1:]):
+        for name in some:
+            shutil.copy2(f"{staged}/{name}", f"{feed}/{name}")
+        got = sq.streaming_daily_order_counts(spark, Marketplace(spark, f"{scratch}/tables"), out, 1)
+    whole = spark.read.parquet(f"{data_dir('odd')}/purchases.parquet").where("order_id is not null")
     want = whole.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
         F.count_distinct("order_id").alias("orders"))
     assert bag(got) == bag(want)
 
 
-def test_late_rows_within_the_bound_count(spark, scratch):
+def test_late_rows_count(spark, scratch):
     # Made-up feed: a day-1 order arrives after a day-61 order, a copy arrives later still.
     rows = [("a", "2022-01-01 10:00:00"), ("b", "2022-03-02 09:00:00"),
             ("c", "2022-01-01 23:00:00"), ("a", "2022-01-01 10:00:00")]
@@ -125,17 +126,6 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     assert bag(again) == bag(final)
 
 
-def test_order_dedup_with_a_horizon(spark, scratch):
-    # sf0.1 keeps its 60-day lateness promise, so a 61-day horizon is exact.
-    m, staged, feed, files = split_feed(spark, data_dir("sf0.1"), "purchases", scratch)
-    feed_files(staged, feed, files)
-    sink = sq.streaming_order_dedup_sink(spark, m, f"{scratch}/out", files_per_batch=1,
-                                         dedup_horizon_days=61)
-    whole = spark.read.parquet(f"{data_dir('sf0.1')}/purchases.parquet").where("order_id is not null")
-    assert sink.count() == sink.select("order_id").distinct().count()
-    assert bag(sink) == bag(whole.dropDuplicates(["order_id"]))
-
-
 def test_stream_from_plain_table_folders(spark, scratch):
     folder = data_dir("sf0.001")
     for t in TABLE_NAMES:

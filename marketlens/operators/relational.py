@@ -38,7 +38,7 @@ def attach_counts(detail: DataFrame, counts: DataFrame, key: str, name: str,
     hash and its count is repeated once per slice, so one join on key and
     slice serves all rows.
     """
-    slices = F.greatest(F.ceil(F.col(name) / F.lit(hot_rows)), F.lit(1)).cast("bigint")
+    slices = F.greatest(F.ceil(F.col(name) / F.lit(max(1, hot_rows))), F.lit(1)).cast("bigint")
     hot = counts.where(F.col(name) > F.lit(hot_rows)).select(key, slices.alias("_slices"))
     own_slice = F.pmod(F.xxhash64(*detail.columns), F.coalesce("_slices", F.lit(1).cast("bigint")))
     sliced = (detail.join(F.broadcast(hot), key, "left")

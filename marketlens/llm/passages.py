@@ -35,7 +35,7 @@ BUCKET_BITS = 22
 SPREAD = 64
 
 _TOP = np.uint64(1 << 63)
-_COUNT_AT_ONCE = 1 << 22
+_COUNT_AT_ONCE = 1 << 20
 
 #: (bytes, text offsets) -> (elements, offsets of each text's elements)
 Sequence = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -57,7 +57,7 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
     often_enough = max(least, docs.count() * share)
 
     def count(batches):
-        counts, rows, pending, held = np.zeros(size, np.int64), 0, [], 0
+        counts, rows, pending, held = np.zeros(size, np.int32), 0, [], 0
         for part, data, offsets in chunks(batches):
             rows += part.num_rows
             values, _ = sequence(data, offsets)
@@ -65,10 +65,10 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
                 pending.append(gram_buckets(SpanHasher(values).windows(gram)).astype(np.int32))
                 held += len(pending[-1])
             if held > _COUNT_AT_ONCE:
-                counts += np.bincount(np.concatenate(pending), minlength=size)
+                np.add.at(counts, np.concatenate(pending), 1)
                 pending, held = [], 0
         if pending:
-            counts += np.bincount(np.concatenate(pending), minlength=size)
+            np.add.at(counts, np.concatenate(pending), 1)
         often = np.flatnonzero(counts >= max(min(4, least), rows * share / 2))
         yield pa.record_batch({"bucket": often, "n": counts[often]})
 

@@ -14,7 +14,7 @@ from marketlens.llm.text import SpanHasher, chunks, covered, ranges, text_bytes
 #: Bytes of the grams that serve as anchors.
 GRAM_BYTES = 32
 #: Text sorted at once. The anchor with the most text sets the real maximum.
-TRANSFORM_BYTES = 2 << 20
+TRANSFORM_BYTES = 1 << 20
 #: Symbols of 9 bits (a byte, or the end of a text) that one sort key holds.
 _PACKED = 7
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import safe_ratio
 from marketlens.ml.classifier import CategoryClassifier, fit_category_classifier
+from marketlens.ml.features import category_label_index, training_examples
 from marketlens.plans.catalog import DEFAULT_MIN_PRODUCTS
 from marketlens.sources.tables import Source
 
@@ -29,7 +30,6 @@ PER_LABEL_SCHEMA = ("label double, support bigint, precision_pct double, recall_
 WEIGHTED_SCHEMA = ("accuracy double, weighted_precision double, weighted_recall double, "
                    "weighted_f1 double")
 HOLDOUT_SCHEMA = "accuracy double, precision double, recall double, f1 double"
-DECODED_SCHEMA = "label double, product_category_name string"
 
 
 def confusion(scored: DataFrame) -> DataFrame:
@@ -139,8 +139,12 @@ def holdout_metrics(spark: SparkSession, source: Source,
 
 def decode_test_labels(spark: SparkSession, source: Source,
                        min_products: int = DEFAULT_MIN_PRODUCTS) -> DataFrame:
-    """The labels present among test rows with their category names."""
-    clf = fit_category_classifier(spark, source, min_products)
-    if clf is None:
-        return spark.createDataFrame([], DECODED_SCHEMA)
-    return decoded_test_labels(spark, clf)
+    """The labels present among test rows with their category names.
+
+    Labels depend on the examples alone, so no classifier is fitted.
+    """
+    tested = (training_examples(spark, source, min_products).where(F.col("split") == "test")
+              .select("product_category_name").distinct())
+    return (category_label_index(spark, source, min_products)
+            .join(tested, "product_category_name", "left_semi")
+            .select("label", "product_category_name"))

@@ -38,12 +38,10 @@ def city_presence_report(spark: SparkSession, source: Source, out_dir: str | Non
     m = marketplace(spark, source)
     customers = geography.top_customer_cities(spark, m, k).checkpoint()
     sellers = geography.top_seller_cities(spark, m, k).checkpoint()
-    write_csv_report(customers.orderBy(F.col("customer_city_count").desc(),
-                                       F.col("customer_city").asc()),
-                     f"{out}/customer_cities")
-    write_csv_report(sellers.orderBy(F.col("seller_city_count").desc(),
-                                     F.col("seller_city").asc_nulls_last()),
-                     f"{out}/seller_cities")
+    write_csv_report(customers, f"{out}/customer_cities",
+                     [F.col("customer_city_count").desc(), F.col("customer_city").asc()])
+    write_csv_report(sellers, f"{out}/seller_cities",
+                     [F.col("seller_city_count").desc(), F.col("seller_city").asc_nulls_last()])
     return customers.select(F.lit("customer_cities").alias("report"),
                             F.col("customer_city").alias("city"),
                             F.col("customer_city_count").alias("city_count")).unionByName(
@@ -65,12 +63,12 @@ def category_demand_report(spark: SparkSession, source: Source, out_dir: str | N
     sold = rows.select("product_category_name").distinct().agg(
         F.count(F.lit(1)).alias("categories"))
     write_csv_report(sold, f"{out}/sold_category_count")
-    top = top_k(rows.where(F.col("product_category_name") == F.lit(category)), k,
-                [F.col("line_count").desc(), F.col("customer_city").asc_nulls_last()])
-    write_csv_report(top, f"{out}/top_cities_for_category")
-    in_city = rows.where(F.col("customer_city") == F.lit(city)).orderBy(
-        F.col("line_count").desc(), F.col("product_category_name").asc_nulls_last())
-    write_csv_report(in_city, f"{out}/category_demand_in_city")
+    by_lines = [F.col("line_count").desc(), F.col("customer_city").asc_nulls_last()]
+    top = top_k(rows.where(F.col("product_category_name") == F.lit(category)), k, by_lines)
+    write_csv_report(top, f"{out}/top_cities_for_category", by_lines)
+    write_csv_report(rows.where(F.col("customer_city") == F.lit(city)),
+                     f"{out}/category_demand_in_city",
+                     [F.col("line_count").desc(), F.col("product_category_name").asc_nulls_last()])
     return rows
 
 
@@ -82,19 +80,19 @@ def city_seller_coverage_report(spark: SparkSession, source: Source,
     out = _out(spark, out_dir, "city_seller_coverage_report")
     m = marketplace(spark, source)
     per_category = coverage.city_sellers_per_category(spark, m, city).checkpoint()
-    write_csv_report(per_category.orderBy(F.col("sellers_number").desc(),
-                                          F.col("product_category_name").asc_nulls_last()),
-                     f"{out}/city_sellers_per_category")
+    write_csv_report(per_category, f"{out}/city_sellers_per_category",
+                     [F.col("sellers_number").desc(),
+                      F.col("product_category_name").asc_nulls_last()])
     covered = coverage.city_category_coverage(spark, m, city).checkpoint()
-    write_csv_report(covered.orderBy(F.col("sellers_count").desc(),
-                                     F.col("product_category_name").asc_nulls_last()),
-                     f"{out}/city_category_coverage")
+    write_csv_report(covered, f"{out}/city_category_coverage",
+                     [F.col("sellers_count").desc(),
+                      F.col("product_category_name").asc_nulls_last()])
     total = covered.groupBy("seller_city").agg(
         F.sum("sellers_count").cast("bigint").alias("seller_category_pairs"))
     write_csv_report(total, f"{out}/city_coverage_total")
     gaps = keyed_anti_join(demand.sold_categories(spark, m), covered,
                            "product_category_name").checkpoint()
-    write_csv_report(gaps.orderBy("product_category_name"), f"{out}/city_category_gaps")
+    write_csv_report(gaps, f"{out}/city_category_gaps", [F.col("product_category_name")])
     return gaps
 
 
@@ -103,9 +101,8 @@ def payment_type_report(spark: SparkSession, source: Source,
     """Payment-by-line pairs per payment type, written out."""
     out = _out(spark, out_dir, "payment_type_report")
     rows = payments.payment_type_popularity(spark, source).checkpoint()
-    write_csv_report(rows.orderBy(F.col("count_of_orders").desc(),
-                                  F.col("payment_type").asc_nulls_last()),
-                     f"{out}/payment_type_popularity")
+    write_csv_report(rows, f"{out}/payment_type_popularity",
+                     [F.col("count_of_orders").desc(), F.col("payment_type").asc_nulls_last()])
     return rows
 
 
@@ -116,10 +113,10 @@ def category_review_report(spark: SparkSession, source: Source,
     score then count (both descending) are written out."""
     out = _out(spark, out_dir, "category_review_report")
     rows = reviews.category_review_scores(spark, source).checkpoint()
-    head = top_k(rows, rows_written, [F.col("review_score").desc(),
-                                      F.col("count_of_reviews").desc(),
-                                      F.col("product_category_name").asc()])
-    write_csv_report(head, f"{out}/category_review_scores")
+    best_first = [F.col("review_score").desc(), F.col("count_of_reviews").desc(),
+                  F.col("product_category_name").asc()]
+    write_csv_report(top_k(rows, rows_written, best_first), f"{out}/category_review_scores",
+                     best_first)
     return rows
 
 

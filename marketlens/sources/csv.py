@@ -16,9 +16,10 @@ single file is written by one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import TABLE_NAMES, Marketplace
@@ -66,14 +67,18 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv_report(df: DataFrame, path: str, order_by: Sequence[Column] = (),
+                     single_file: bool = True) -> None:
     """Write ``df`` as headered CSV in the new folder ``path``; fails if it exists.
 
-    ``single_file`` writes one file (by one task: for small results, and the
-    row order is kept when ``df`` is sorted); otherwise every partition
-    writes its own headered part file in parallel, for large results.
+    ``single_file`` writes one file with its rows in the order of ``order_by``.
+    ``df`` is computed in parallel; only its finished rows move to the one task
+    that writes, so this is for small results.  Otherwise every partition
+    writes its own headered part file, each in that order.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 

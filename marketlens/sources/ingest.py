@@ -16,7 +16,9 @@ a rerun after a stop supersedes the partial attempt: its rows are never read,
 and nothing already written is replaced or duplicated.
 
 The seven tables are validated and written concurrently (one Spark job
-stream per table), so small tables do not wait behind large ones.
+stream per table), so small tables do not wait behind large ones.  Rows are
+counted while the typed table is written; only a table with rows to
+quarantine is read a second time.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import datetime
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,12 +107,14 @@ def _typed_rows(checked: DataFrame, table: str, input_columns: list[str]) -> Dat
 
 def _ingest_table(spark: SparkSession, raw: DataFrame, table: str, attempt: str) -> tuple:
     checked = validate(raw, table)
-    _typed_rows(checked, table, raw.columns).write.parquet(f"{attempt}/tables/{table}")
-    (checked.where(F.col("failed_rule").isNotNull()).select(*raw.columns, "failed_rule")
-     .write.parquet(f"{attempt}/quarantine/{table}"))
-    return (table, raw.count(),
-            spark.read.parquet(f"{attempt}/tables/{table}").count(),
-            spark.read.parquet(f"{attempt}/quarantine/{table}").count())
+    seen = Observation()
+    counted = checked.observe(seen, F.count(F.lit(1)).alias("rows"),
+                              F.count("failed_rule").alias("failed"))
+    _typed_rows(counted, table, raw.columns).write.parquet(f"{attempt}/tables/{table}")
+    rows, failed = seen.get["rows"], seen.get["failed"]
+    bad = checked.where(F.col("failed_rule").isNotNull() if failed else F.lit(False))
+    bad.select(*raw.columns, "failed_rule").write.parquet(f"{attempt}/quarantine/{table}")
+    return table, rows, rows - failed, failed
 
 
 COMMIT_SCHEMA = "attempt string, committed_at timestamp"

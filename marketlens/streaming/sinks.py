@@ -2,12 +2,13 @@
 
 Update-mode results (running counts) are landed as a *changelog*: each
 micro-batch writes the rows it updated into a new folder
-``<out>/changelog/batch_id=<n>/attempt=<id>``.  A batch retried after a
-failure recomputes exactly the same rows (its input offsets and state are
-fixed by the checkpoint), so a second attempt of a batch only repeats rows
-already there, and nothing written is ever replaced.  The current result is,
-for each key, the row of the highest batch id (:func:`latest_rows`), which
-makes the sink exactly-once together with the query's checkpoint.
+``<out>/changelog/batch_id=<n>/attempt=<id>`` and then a record of that
+attempt.  A batch retried after a failure writes another attempt, whose rows
+may differ if a table joined to the stream has changed meanwhile; only the
+latest recorded attempt of a batch is read, and nothing written is ever
+replaced.  The current result is, for each key, the row of the highest batch
+id (:func:`latest_rows`), which makes the sink exactly-once together with the
+query's checkpoint.
 :func:`compact_changelog` writes the current rows as a snapshot (with a
 commit record); later reads take the newest committed snapshot plus only the
 batches after it, so reading stays cheap however long the stream runs.
@@ -19,6 +20,7 @@ own commit log.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -51,7 +53,10 @@ def run_changelog(query: DataFrame, out_dir: str, name: str = "changelog") -> St
     target = f"{out_dir.rstrip('/')}/{name}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
+        record = batch.sparkSession.createDataFrame([(batch_id, attempt)], LANDED_RECORD)
+        record.coalesce(1).write.json(f"{target}_landed/{batch_id}-{attempt}")
 
     q = (query.writeStream.outputMode("update").foreachBatch(land)
          .option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
@@ -60,6 +65,7 @@ def run_changelog(query: DataFrame, out_dir: str, name: str = "changelog") -> St
     return q
 
 
+LANDED_RECORD = "batch_id bigint, attempt string"
 SNAPSHOT_RECORD = "upto bigint, attempt string"
 
 
@@ -78,7 +84,10 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
     out = out_dir.rstrip("/")
     columns = [*keys, *values, "batch_id"]
     try:
-        log = spark.read.parquet(f"{out}/{name}").select(*columns)
+        landed = spark.read.schema(LANDED_RECORD).json(f"{out}/{name}_landed/*")
+        valid = landed.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        log = (spark.read.parquet(f"{out}/{name}").join(valid, ["batch_id", "attempt"])
+               .select(*columns))
     except AnalysisException:
         log = None
     snapshot = _newest_snapshot(spark, out)
@@ -103,7 +112,8 @@ def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str],
     after it, so a reader never sees a half-written snapshot.
     """
     out = out_dir.rstrip("/")
-    upto = spark.read.parquet(f"{out}/{name}").agg(F.max("batch_id")).collect()[0][0]
+    landed = spark.read.schema(LANDED_RECORD).json(f"{out}/{name}_landed/*")
+    upto = landed.agg(F.max("batch_id")).collect()[0][0]
     if upto is None:
         return -1
     attempt = uuid.uuid4().hex

@@ -186,9 +186,27 @@ def test_default_threshold_gives_empty_results(spark, folder):
     assert metrics.holdout_metrics(spark, folder).columns == ["accuracy", "precision", "recall", "f1"]
 
 
-def test_share_threshold_trains(spark, folder, scratch):
-    rows = job.category_classifier_by_share(spark, folder, f"{scratch}/share").collect()
+def test_share_threshold_beats_the_majority_class(spark, folder, scratch):
+    out = f"{scratch}/share"
+    rows = {(r.split, r.metric): r.value
+            for r in job.category_classifier_by_share(spark, folder, out).collect()}
     assert len(rows) == 8
+    sizes = [r["rows"] for r in spark.read.parquet(f"{out}/confusion_counts").groupBy("label")
+             .agg(F.sum("rows").alias("rows")).collect()]
+    assert rows[("train", "accuracy")] > max(sizes) / sum(sizes)
+
+
+def test_fit_summary_and_scored_catalog(spark, folder, examples, clf):
+    fit, = classifier.category_classifier_fit(spark, folder, MIN).collect()
+    widths = [examples[a].nunique() - 1 for a in PRODUCT_ATTRIBUTES]
+    assert (fit.classes, fit.feature_width) == (examples.product_category_name.nunique(), sum(widths))
+    assert 0 < fit.iterations <= 60 and fit.final_objective < fit.initial_objective
+    scored = classifier.score_catalog_products(spark, folder, MIN).toPandas()
+    assert sorted(scored.product_id) == sorted(examples.product_id)
+    assert list(scored.predicted_category) == [clf.labels[int(p)] for p in scored.prediction]
+    truth = scored.merge(examples, on="product_id")
+    assert (truth.matches == (truth.predicted_category == truth.product_category_name)).all()
+    assert truth.matches.mean() > examples.product_category_name.value_counts(normalize=True).max()
 
 
 @pytest.mark.parametrize("query,template", [

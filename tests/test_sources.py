@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from table_folders import data_dir
-from marketlens.plans import demand, reports, run
+from marketlens.plans import coverage, demand, geography, payments, reports, run
 from marketlens.sources import csv as csv_io
 from marketlens.sources import ingest
 from marketlens.sources.tables import TABLE_NAMES, Marketplace
@@ -57,6 +57,53 @@ def test_export_round_trip(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+# Per report job: the reports it writes, the query each must equal, and the column
+# that its rows fall by, if any.
+WRITTEN = [
+    (reports.city_presence_report, {
+        "customer_cities": (geography.top_customer_cities, "customer_city_count"),
+        "seller_cities": (geography.top_seller_cities, "seller_city_count")}),
+    (reports.category_demand_report, {
+        "sold_category_count": (demand.sold_category_count, None),
+        "top_cities_for_category": (demand.top_cities_for_category, "line_count"),
+        "category_demand_in_city": (demand.category_demand_in_city, "line_count")}),
+    (reports.city_seller_coverage_report, {
+        "city_sellers_per_category": (coverage.city_sellers_per_category, "sellers_number"),
+        "city_category_coverage": (coverage.city_category_coverage, "sellers_count"),
+        "city_coverage_total": (coverage.city_coverage_total, None),
+        "city_category_gaps": (coverage.city_category_gaps, None)}),
+    (reports.payment_type_report, {
+        "payment_type_popularity": (payments.payment_type_popularity, "count_of_orders")}),
+]
+
+
+@pytest.mark.parametrize("report,written", WRITTEN, ids=[r.__name__ for r, _ in WRITTEN])
+def test_written_reports_equal_their_queries(spark, scratch, report, written):
+    folder = data_dir("sf0.01")
+    report(spark, folder, scratch)
+    assert {f for f in os.listdir(scratch) if not f.startswith(".")} == set(written)
+    for name, (query, falling) in written.items():
+        got = csv_io.read_csv_table(spark, f"{scratch}/{name}")
+        rows, want = got.collect(), query(spark, folder)
+        assert len([f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv")]) == 1
+        assert len(got.columns) == len(want.columns)
+        texts = [tuple(None if v is None else str(v) for v in r) for r in want.collect()]
+        assert sorted(map(tuple, rows), key=repr) == sorted(texts, key=repr)
+        if falling:
+            counts = [int(r[falling]) for r in rows]
+            assert counts == sorted(counts, reverse=True)
+    with pytest.raises(AnalysisException):
+        report(spark, folder, scratch)
+
+
+def test_written_reviews_are_the_best_of_all(spark, scratch):
+    rows = reports.category_review_report(spark, data_dir("sf0.01"), scratch).collect()
+    rows.sort(key=lambda r: (-r.review_score, -r.count_of_reviews, r.product_category_name))
+    got = csv_io.read_csv_table(spark, f"{scratch}/category_review_scores")
+    assert [tuple(r) for r in got.collect()] == [
+        tuple(str(r[c]) for c in got.columns) for r in rows[:reports.REVIEW_REPORT_ROWS]]
+
+
 def test_read_csv_export_of_every_table(spark, scratch):
     folder = data_dir("odd")
     for t in TABLE_NAMES:
@@ -83,6 +130,7 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     folder = data_dir("odd")
     frames = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in TABLE_NAMES}
     frames["order_lines"] = lines
+    frames["merchants"] = frames["merchants"].limit(0)
     out = os.path.join(scratch, "ingest")
     for attempt in range(2):   # a rerun replaces the output, never duplicates it
         counts = {r.table_name: r for r in
@@ -91,6 +139,8 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     r = counts["order_lines"]
     assert (r.rows_read, r.rows_written, r.rows_quarantined) == (3, 1, 2)
     assert all(c.rows_read == c.rows_written + c.rows_quarantined for c in counts.values())
+    r = counts["merchants"]
+    assert (r.rows_read, r.rows_written, r.rows_quarantined) == (0, 0, 0)
     typed = ingest.ingested_marketplace(spark, out).order_lines
     assert dict(typed.dtypes)["price"] == "double" and typed.count() == 1
     attempt = ingest.latest_attempt(spark, out)
@@ -124,7 +174,6 @@ def test_report_run_resumes_after_a_stop(spark, scratch, monkeypatch):
 
 
 def test_csv_export_ingests_to_the_same_reports(spark, scratch):
-    from marketlens.plans import coverage, payments
     folder = data_dir("odd")
     for t in TABLE_NAMES:
         (spark.read.parquet(f"{folder}/{t}.parquet").coalesce(1).write

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from table_folders import data_dir
 from marketlens.plans import demand, payments, reviews
 from marketlens.sources.tables import TABLE_NAMES, Marketplace
-from marketlens.streaming import queries as sq
+from marketlens.streaming import queries as sq, sinks
 
 
 def bag(df):
@@ -133,3 +133,19 @@ def test_stream_from_plain_table_folders(spark, scratch):
     plain = Marketplace(spark, f"{scratch}/plain")
     got = sq.streaming_payment_type_counts(spark, plain, f"{scratch}/out")
     assert bag(got) == bag(payments.payment_type_popularity(spark, folder))
+
+
+def test_only_the_latest_attempt_of_a_batch_counts(spark, scratch):
+    # A made-up batch that was written twice, as after a stop, with other cities the second time.
+    schema = "city string, n bigint"
+    for batch, attempt, rows in ((0, "1-a", [("x", 1), ("y", 1)]), (1, "2-a", [("old", 5)]),
+                                 (1, "3-a", [("x", 4)]), (1, "4-unrecorded", [("x", 9)])):
+        spark.createDataFrame(rows, schema).write.parquet(
+            f"{scratch}/changelog/batch_id={batch}/attempt={attempt}")
+        if "unrecorded" not in attempt:
+            spark.createDataFrame([(batch, attempt)], sinks.LANDED_RECORD).write.json(
+                f"{scratch}/changelog_landed/{batch}-{attempt}")
+    layout = ["city"], ["n"], schema
+    assert dict(sinks.latest_rows(spark, scratch, *layout).collect()) == {"x": 4, "y": 1}
+    assert sinks.compact_changelog(spark, scratch, *layout) == 1
+    assert dict(sinks.latest_rows(spark, scratch, *layout).collect()) == {"x": 4, "y": 1}

@@ -3,9 +3,10 @@
 :func:`table_row_counts` reports rows and distinct whole rows per table, the
 first thing to look at after a load.  :func:`join_key_audit` explains rows
 that drop out of the reports: for each join edge, how many child rows find
-no parent.
+no parent, and :func:`orders_after_each_join` how many orders are left after
+each join.
 
-Plan notes: both run one aggregation per table.  Whole-row distinct counts
+Plan notes: the first two run one aggregation per table.  Whole-row distinct counts
 come from a single ``groupBy`` over all columns, whose partial aggregation
 collapses repeats before the shuffle.  The key audit first counts child rows
 per key (so a hot key such as the largest seller becomes one row), then
@@ -66,6 +67,25 @@ def join_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, [_edge_audit(m, *edge) for edge in JOIN_EDGES])
 
 
+def orders_after_each_join(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct orders still there after each join behind the order-line facts.
+
+    One row per joined table, in the order of the joins: ``step``,
+    ``table_name``, ``orders``.  Shows at which join two reports lose orders.
+    """
+    m = marketplace(spark, source)
+    bought = m.purchases.join(m.buyers, "customer_id", "left_semi")
+    lines = (m.order_lines.select("order_id", "product_id")
+             .join(bought.select("order_id"), "order_id", "left_semi"))
+    steps = (("purchases", m.purchases), ("buyers", bought), ("order_lines", lines),
+             ("products", lines.join(m.products, "product_id", "left_semi")))
+    return reduce(DataFrame.unionByName, [
+        left.select("order_id").where("order_id is not null").distinct().agg(
+            F.lit(step).alias("step"), F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("orders"))
+        for step, (table, left) in enumerate(steps)])
+
+
 # The same results in SQL (DuckDB), with the default parameters; the tests
 # check each query against its statement.
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -81,3 +101,15 @@ JOIN_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"(SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS BIGINT) AS unmatched_keys "
     f"FROM {c} x"
     for c, ck, p, pk in JOIN_EDGES)
+
+ORDERS_AFTER_EACH_JOIN_SQL = """
+WITH bought AS (SELECT order_id FROM purchases WHERE customer_id IN
+                (SELECT customer_id FROM buyers WHERE customer_id IS NOT NULL)),
+lines AS (SELECT order_id, product_id FROM order_lines WHERE order_id IN
+          (SELECT order_id FROM bought WHERE order_id IS NOT NULL))
+SELECT 0 AS step, 'purchases' AS table_name, count(DISTINCT order_id) AS orders FROM purchases
+UNION ALL SELECT 1, 'buyers', count(DISTINCT order_id) FROM bought
+UNION ALL SELECT 2, 'order_lines', count(DISTINCT order_id) FROM lines
+UNION ALL SELECT 3, 'products', count(DISTINCT order_id) FROM lines
+WHERE product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+"""

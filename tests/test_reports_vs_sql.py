@@ -49,6 +49,7 @@ CASES = [
     (catalog.category_training_set, catalog.CATEGORY_TRAINING_SET_SQL),
     (audit.table_row_counts, audit.TABLE_ROW_COUNTS_SQL),
     (audit.join_key_audit, audit.JOIN_KEY_AUDIT_SQL),
+    (audit.orders_after_each_join, audit.ORDERS_AFTER_EACH_JOIN_SQL),
     (reports.city_presence_report, reports.CITY_PRESENCE_REPORT_SQL),
     (reports.category_demand_report, demand.CITY_CATEGORY_DEMAND_SQL),
     (reports.city_seller_coverage_report, coverage.CITY_CATEGORY_GAPS_SQL),

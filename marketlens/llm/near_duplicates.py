@@ -375,9 +375,9 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     rooted = (least.join(connected_components(links), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    # Stored, so that the last join can split a set or group that very many documents share.
-    groups = (rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-              .select("node", "component_id").checkpoint())
+    # Both are stored, so that Spark can split a group or set that very many documents share.
+    components = rooted.groupBy("root").agg(F.min("least").alias("component_id")).checkpoint()
+    groups = rooted.join(components, "root").select("node", "component_id").checkpoint()
     unknown = docs.where("doc_id is null").mapInArrow(_describe(size), _SET)
     return sets.drop("bins").join(groups, "node", "left").unionByName(unknown, allowMissingColumns=True).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

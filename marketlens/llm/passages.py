@@ -4,8 +4,9 @@ Every window of `length` elements (bytes or words) is filed under its anchor:
 the smallest hash of the short grams inside it. Equal windows have equal
 anchors, so a passage can only recur where an anchor does, and neighbouring
 windows mostly share theirs: a document becomes a few segments, runs of windows
-with one anchor. Only segments whose anchor occurs again go on, with their
-text, to the operator that decides which windows really recur.
+with one anchor. Only segments whose anchor occurs again, in another segment or
+further on in the same one, go on with their text to the operator that decides
+which windows really recur.
 
 Grams that many documents hold rank last as anchors. A common line then never
 gathers its documents at one anchor: windows that also hold anything rarer are
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from marketlens.llm.text import SpanHasher, chunks, mix, sliding_min, whole_partition
+from marketlens.llm.text import SpanHasher, chunks, mix, ranges, sliding_min, whole_partition
 
 #: A gram is common when it occurs at least this often per document on average.
 COMMON_SHARE = 0.005
@@ -82,16 +83,19 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
 
 def cut(values: np.ndarray, offsets: np.ndarray, length: int, gram: int,
         common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of the texts: first element, end, anchor and digest of the content.
+    """Segments of the texts: first element, end, anchor, digest of the content, cyclic.
 
-    The digest is 0 unless the segment consists of common grams only.
+    The digest is 0 unless the segment consists of common grams only. A segment
+    is cyclic if its anchor occurs in it twice or more, as in a line said several
+    times in a row: only then can one of its windows recur within it.
     """
     if len(values) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
     hasher = SpanHasher(values)
     grams = hasher.windows(gram)
     rank = (grams >> np.uint64(1)) | (common[gram_buckets(grams)] * _TOP)
-    anchors = sliding_min(rank, length - gram + 1)
+    width = length - gram + 1
+    anchors = sliding_min(rank, width)
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     inside = text[:len(anchors)] == text[length - 1:]
     new = np.ones(len(anchors) + 1, bool)
@@ -100,11 +104,17 @@ def cut(values: np.ndarray, offsets: np.ndarray, length: int, gram: int,
     end = np.flatnonzero(new[1:] & inside) + length
     anchor = anchors[first]
     digest = np.where(anchor >= _TOP, hasher(first, end) | np.uint64(1), np.uint64(0))
-    return first, end, anchor, digest
+    # Only grams that are the smallest of some window can be anchors.
+    lowest = np.flatnonzero(rank == ~sliding_min(~np.pad(anchors, width - 1), width))
+    low = np.searchsorted(lowest, first)
+    sizes = np.searchsorted(lowest, end - gram, side="right") - low
+    owner = np.repeat(np.arange(len(first)), sizes)
+    hits = rank[lowest[ranges(low, sizes)]] == anchor[owner]
+    return first, end, anchor, digest, np.bincount(owner[hits], minlength=len(first)) > 1
 
 
 def segments(docs: DataFrame, sequence: Sequence, length: int, gram: int) -> DataFrame:
-    """Rows (shard, anchor, digest, doc_id, first, end), one per segment.
+    """Rows (shard, anchor, digest, doc_id, first, end, cyclic), one per segment.
 
     `shard` names the place where segments that may share windows meet.
     """
@@ -114,7 +124,7 @@ def segments(docs: DataFrame, sequence: Sequence, length: int, gram: int) -> Dat
         common = np.unpackbits(bitmap).astype(np.uint64)
         for part, data, offsets in chunks(batches):
             values, borders = sequence(data, offsets)
-            first, end, anchor, digest = cut(values, borders, length, gram, common)
+            first, end, anchor, digest, cyclic = cut(values, borders, length, gram, common)
             text = np.searchsorted(borders, first, side="right") - 1
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64)
             spread = mix(digest + (ids % SPREAD).astype(np.uint64))
@@ -123,16 +133,17 @@ def segments(docs: DataFrame, sequence: Sequence, length: int, gram: int) -> Dat
                 "anchor": np.where(digest > 0, anchor, np.uint64(0)).view(np.int64),
                 "digest": digest.view(np.int64), "doc_id": ids,
                 "first": (first - borders[text]).astype(np.int32),
-                "end": (end - borders[text]).astype(np.int32)})
+                "end": (end - borders[text]).astype(np.int32), "cyclic": cyclic})
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        split, "shard long, anchor long, digest long, doc_id long, first int, end int")
+        split, "shard long, anchor long, digest long, doc_id long, first int, end int, cyclic boolean")
 
 
 def recurring(parts: DataFrame, first_stays: bool) -> DataFrame:
-    """Segments that may hold a window found elsewhere: (anchor, doc_id, first, end, settled).
+    """Segments that may hold a recurring window: (anchor, doc_id, first, end, settled).
 
-    Rare anchors: the segments whose anchor occurs at least twice. Segments of
+    Rare anchors: the segments whose anchor occurs at least twice, be it in
+    other segments or, in a cyclic one, in the segment itself. Segments of
     common grams: one representative of equal ones in each place; the others
     are `settled`, all their windows have an earlier equal. With `first_stays`
     false a representative that has an equal is settled too, besides standing
@@ -143,7 +154,7 @@ def recurring(parts: DataFrame, first_stays: bool) -> DataFrame:
         table = whole_partition(batches)
         if table is None:
             return
-        shard, anchor, digest, ids, first, end = (c.to_numpy() for c in table.columns)
+        shard, anchor, digest, ids, first, end, cyclic = (c.to_numpy() for c in table.columns)
         order = np.lexsort((first, ids, shard))
         shard = shard[order]
         starts = np.ones(len(shard), bool)
@@ -152,7 +163,7 @@ def recurring(parts: DataFrame, first_stays: bool) -> DataFrame:
         alone = np.bincount(group)[group] == 1
         common = digest[order] != 0
         settled = common & ~(starts if first_stays else alone)
-        for rows, done in ((order[(common & starts) | (~common & ~alone)], False),
+        for rows, done in ((order[(common & starts) | (~common & (~alone | cyclic[order]))], False),
                            (order[settled], True)):
             yield pa.record_batch({
                 "anchor": np.where(digest[rows] != 0, anchor[rows], table["shard"].to_numpy()[rows]),

@@ -36,7 +36,7 @@ def test_repeated_starts(alphabet, length):
     assert (repeated_starts(np.frombuffer(whole, np.uint8), offsets, length) == expected).all()
 
 
-@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 2)])
+@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 2), (0.0, 10**9)])
 def test_removes_all_occurrences(documents, document_rows, common, monkeypatch):
     monkeypatch.setattr(passages.common_grams, "__defaults__", common)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
@@ -45,6 +45,19 @@ def test_removes_all_occurrences(documents, document_rows, common, monkeypatch):
     assert sum(n for _, n, _, _ in found.values()) > 5000
 
 
+@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 10**9)])
+def test_line_said_several_times_in_one_document(spark, common, monkeypatch):
+    monkeypatch.setattr(passages.common_grams, "__defaults__", common)
+    rng = np.random.default_rng(3)
+    # Lines of random letters, made up for the test.
+    rows = [(i, bytes(rng.integers(97, 123, period).astype(np.uint8)).decode() * times)
+            for i, (period, times) in enumerate([(250, 5), (250, 1), (368, 3), (369, 3), (370, 3), (399, 2), (7, 58)])]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+             for r in remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows, 400)
+    assert found[0][1] == 1250
+
+
 def test_null_ids_and_no_rows(spark, no_documents):
     assert remove_repeated_bytes(no_documents).count() == 0
     rows = spark.createDataFrame([(None, "word " * 200)] * 2, "doc_id long, text string")

@@ -19,9 +19,9 @@ def brute_force(rows, window):
     return result
 
 
-@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 2)])
+@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 2), (0.0, 10**9)])
 def test_removes_what_starts_earlier(documents, document_rows, common, monkeypatch):
-    # The second setting makes all repeated grams common, which spreads copies.
+    # The second setting makes all repeated grams common, which spreads copies; the third makes none.
     monkeypatch.setattr(passages.common_grams, "__defaults__", common)
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text)
              for r in remove_repeated_passages(documents).collect()}
@@ -29,6 +29,18 @@ def test_removes_what_starts_earlier(documents, document_rows, common, monkeypat
     assert sum(n for _, n, _ in found.values()) > 1000
 
 
+@pytest.mark.parametrize("common", [(passages.COMMON_SHARE, passages.COMMON_LEAST), (0.0, 10**9)])
+def test_phrase_said_several_times_in_one_document(spark, common, monkeypatch):
+    monkeypatch.setattr(passages.common_grams, "__defaults__", common)
+    # Phrases of numbered words, made up for the test.
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(words)) + " ") for i, words in enumerate([3, 15, 16, 17, 19, 1])]
+    rows = [(i, phrase * times) for (i, phrase), times in zip(rows, [15, 4, 3, 3, 2, 40])]
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text)
+             for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows, 20)
+    assert found[0][1] == 42
+
+
 def test_null_ids_and_no_rows(spark, no_documents):
     assert remove_repeated_passages(no_documents).count() == 0
     text = "word " * 50

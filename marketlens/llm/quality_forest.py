@@ -196,6 +196,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
     return replace(model, threshold=float(scores[errors.argmin()]))
 
 
+def _base_failed(n_words, n_repeat_words):
+    """The fixed rules, for columns as well as arrays."""
+    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics and a verdict for every document.
 
@@ -209,11 +214,29 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_quality_model(docs, labels)
     judged = _statistics(docs, model) if model else _statistics(docs).withColumn("anomaly", F.lit(0.0))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"))
     return judged.select("doc_id", *COUNTS, failed.alias("base_failed"), "anomaly",
                          (~failed & (F.col("anomaly") <= (model.threshold if model else 1.0))).alias("kept"))
 
 
+def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all columns, whose text `judge_quality` keeps.
+
+    Each row is judged by its own text, whether its doc_id is null, shared or unique.
+    """
+    model = fit_quality_model(docs, labels)
+
+    def keep(batches):
+        for part, data, offsets in chunks(batches):
+            found = text_statistics(data, offsets)
+            kept = ~_base_failed(found["n_words"], found["n_repeat_words"])
+            if model:
+                kept &= model.score(np.column_stack([found[n] for n in RULES])) <= model.threshold
+            yield part.filter(pa.array(kept))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality statistics and verdict of each document."""
     return judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))

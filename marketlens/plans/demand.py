@@ -17,7 +17,7 @@ city or category are pushed into the Parquet scans of buyers and products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import rank_within_groups, top_k
@@ -134,6 +134,43 @@ def top_categories_per_city(spark: SparkSession, source: Source,
     return ranked.select("customer_city", "rank", "product_category_name", "line_count")
 
 
+def monthly_demand_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Lines, orders and persons by buyer city, category and month, with every subtotal.
+
+    Unlike the other counts here, repeated rows count once.  A total over all cities
+    has a null ``customer_city`` and ``all_cities`` true, and likewise for the
+    others; a null with a false flag is a missing value.  Orders and persons
+    are distinct within each row, so they don't add up over rows.
+    """
+    m = marketplace(spark, source)
+    orders = m.purchases.select(
+        "order_id", "customer_id",
+        F.trunc("order_purchase_timestamp", "month").alias("purchase_month")).join(
+        m.buyers.select("customer_id", "customer_unique_id", "customer_city"), "customer_id")
+    lines = m.order_lines.select("order_id", "order_item_id", "product_id").join(
+        m.products.select("product_id", "product_category_name"), "product_id")
+    dimensions = ["customer_city", "product_category_name", "purchase_month"]
+    # From here to the totals all rows of an order stay together: one shuffle.
+    parts = (lines.join(orders, "order_id").dropDuplicates(["order_id", "order_item_id"])
+             .groupBy("order_id", "customer_unique_id", *dimensions).agg(F.count(F.lit(1)).alias("lines")))
+    in_order = Window.partitionBy("order_id").orderBy("product_category_name")
+    parts = parts.withColumn("leads", (F.row_number().over(in_order) == 1).cast("int"))
+    # An order has one city, month and person, but a row here for each of its categories. Only
+    # the leading one counts where categories are added up, so that no distinct count of
+    # orders is needed; persons become distinct as one more column of the groups.
+    kept = [[d for i, d in enumerate(dimensions) if mask >> i & 1] for mask in range(8)]
+    flags = {"all_cities": "customer_city", "all_categories": "product_category_name",
+             "all_months": "purchase_month"}
+    by_person = parts.groupingSets(
+        [["customer_unique_id", *some] for some in kept], "customer_unique_id", *dimensions).agg(
+        *[(F.grouping(d) == 1).alias(flag) for flag, d in flags.items()], F.sum("lines").alias("lines"),
+        F.when(F.grouping("product_category_name") == 1, F.sum("leads"))
+        .otherwise(F.count(F.lit(1))).alias("orders"))
+    return by_person.groupBy(*dimensions, *flags).agg(
+        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
+        F.count("customer_unique_id").alias("persons"))
+
+
 # The same results in SQL (DuckDB), with the default parameters; the tests
 # check each query against its statement.
 ORDER_LINE_FACTS_SQL = """
@@ -186,3 +223,17 @@ SELECT customer_city, CAST(rank AS INTEGER) AS rank, product_category_name, line
   FROM ({CITY_CATEGORY_DEMAND_SQL}) d WHERE product_category_name IS NOT NULL) r
 WHERE rank <= {DEFAULT_K}
 """
+
+MONTHLY_DEMAND_TOTALS_SQL = """
+WITH facts AS (
+  SELECT DISTINCT order_id, order_item_id, customer_city, product_category_name, customer_unique_id,
+         CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month
+  FROM purchases JOIN buyers USING (customer_id) JOIN order_lines USING (order_id)
+  JOIN products USING (product_id))
+SELECT customer_city, product_category_name, purchase_month,
+       grouping(customer_city) = 1 AS all_cities, grouping(product_category_name) = 1 AS all_categories,
+       grouping(purchase_month) = 1 AS all_months, count(*) AS lines,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS persons
+FROM facts GROUP BY CUBE (customer_city, product_category_name, purchase_month)
+HAVING count(*) > 0
+"""

@@ -60,6 +60,30 @@ def five_star_review_counts(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.select("rank", "product_category_name", "count_of_reviews")
 
 
+def complaint_words(spark: SparkSession, source: Source) -> DataFrame:
+    """Words of review messages, with how typical each is of bad reviews.
+
+    Bad reviews have score 1 or 2, good ones 4 or 5.  ``ratio`` compares the shares
+    of bad and of good messages that hold the word, smoothed by half a message: above 1
+    it is typical of complaints.  A word is a run of letters with their combining
+    marks, lower-cased, accents kept.
+    """
+    reviews = (marketplace(spark, source).reviews
+               .where(F.col("review_score").isin(1, 2, 4, 5) & F.col("review_comment_message").isNotNull())
+               .dropDuplicates(["review_id", "order_id"])
+               .select((F.col("review_score") < 3).alias("bad"), F.lower("review_comment_message").alias("message")))
+    counts = [F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews")]
+    words = reviews.select("bad", F.explode(F.array_distinct(F.regexp_extract_all(
+        "message", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))).alias("word")).groupBy("word").agg(*counts)
+    totals = reviews.agg(*counts)
+
+    def share(kind: str):
+        return (F.col(kind) + 0.5) / (totals.select(kind).scalar() + 1)
+
+    return words.select("word", "bad_reviews", "good_reviews",
+                        (share("bad_reviews") / share("good_reviews")).alias("ratio"))
+
+
 # The same results in SQL (DuckDB), with the default parameters; the tests
 # check each query against its statement.
 PRODUCT_REVIEWS_SQL = """
@@ -81,3 +105,18 @@ SELECT CAST(row_number() OVER (ORDER BY count_of_reviews DESC, product_category_
        product_category_name, count_of_reviews
 FROM ({CATEGORY_REVIEW_SCORES_SQL}) s WHERE review_score = {TOP_SCORE}
 """
+
+COMPLAINT_WORDS_SQL = r"""
+WITH messages AS (
+  SELECT DISTINCT review_id, order_id, review_score < 3 AS bad, lower(review_comment_message) AS message
+  FROM reviews WHERE review_score IN (1, 2, 4, 5) AND review_comment_message IS NOT NULL),
+totals AS (SELECT count(*) FILTER (WHERE bad) AS b, count(*) FILTER (WHERE NOT bad) AS g FROM messages),
+words AS (
+  SELECT bad, unnest(list_distinct(regexp_extract_all(message, '\p{L}[\p{L}\p{M}]*'))) AS word FROM messages),
+counts AS (
+  SELECT word, count(*) FILTER (WHERE bad) AS bad_reviews, count(*) FILTER (WHERE NOT bad) AS good_reviews
+  FROM words GROUP BY word)
+SELECT word, bad_reviews, good_reviews,
+       ((bad_reviews + 0.5) / (b + 1)) / ((good_reviews + 0.5) / (g + 1)) AS ratio
+FROM counts, totals
+"""

@@ -27,11 +27,11 @@ def test_run_command_records_every_job(spark, scratch, capsys):
 
 def test_run_notices_changed_tables(spark, scratch):
     for table in TABLE_NAMES:
-        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", f"{scratch}/{table}.parquet")
+        shutil.copyfile(f"{data_dir('sf0.001')}/{table}.parquet", f"{scratch}/{table}.parquet")
     before = {r.job: r.rows for r in marketplace_report_run(spark, scratch).collect()}
-    shutil.copy(f"{data_dir('sf0.01')}/order_lines.parquet", f"{scratch}/order_lines.parquet")
-    shutil.copy(f"{data_dir('sf0.01')}/purchases.parquet", f"{scratch}/purchases.parquet")
-    shutil.copy(f"{data_dir('sf0.01')}/buyers.parquet", f"{scratch}/buyers.parquet")
-    shutil.copy(f"{data_dir('sf0.01')}/products.parquet", f"{scratch}/products.parquet")
+    shutil.copyfile(f"{data_dir('sf0.01')}/order_lines.parquet", f"{scratch}/order_lines.parquet")
+    shutil.copyfile(f"{data_dir('sf0.01')}/purchases.parquet", f"{scratch}/purchases.parquet")
+    shutil.copyfile(f"{data_dir('sf0.01')}/buyers.parquet", f"{scratch}/buyers.parquet")
+    shutil.copyfile(f"{data_dir('sf0.01')}/products.parquet", f"{scratch}/products.parquet")
     after = {r.job: r.rows for r in marketplace_report_run(spark, scratch).collect()}
     assert after["category_demand_report"] > before["category_demand_report"]

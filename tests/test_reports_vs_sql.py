@@ -8,9 +8,10 @@ import os
 import pytest
 
 from marketlens.ml import features
-from marketlens.plans import (audit, catalog, coverage, demand, geography, payments, reports,
-                              reviews)
+from marketlens.plans import (audit, catalog, coverage, deliveries, demand, geography, loyalty, payments,
+                              reports, reviews, spelling)
 from marketlens.sources import ingest
+from marketlens.streaming import matching
 from marketlens.streaming import queries as streaming
 from oracle import assert_same_rows
 from table_folders import data_dir
@@ -59,6 +60,15 @@ CASES = [
     (ingest.ingest_marketplace_tables, ingest.INGEST_MARKETPLACE_TABLES_SQL),
     (streaming.streaming_order_dedup_sink, streaming.STREAMING_ORDER_DEDUP_SINK_SQL),
     (streaming.streaming_daily_order_counts, streaming.STREAMING_DAILY_ORDER_COUNTS_SQL),
+    (matching.late_delivery_alerts, matching.LATE_DELIVERY_ALERTS_SQL),
+    (matching.streaming_order_payments, matching.STREAMING_ORDER_PAYMENTS_SQL),
+    (spelling.city_spelling_variants, spelling.CITY_SPELLING_VARIANTS_SQL),
+    (loyalty.monthly_buyer_retention, loyalty.MONTHLY_BUYER_RETENTION_SQL),
+    (loyalty.last_review_before_order, loyalty.LAST_REVIEW_BEFORE_ORDER_SQL),
+    (demand.monthly_demand_totals, demand.MONTHLY_DEMAND_TOTALS_SQL),
+    (payments.order_payment_reconciliation, payments.ORDER_PAYMENT_RECONCILIATION_SQL),
+    (reviews.complaint_words, reviews.COMPLAINT_WORDS_SQL),
+    (deliveries.seller_scorecard, deliveries.SELLER_SCORECARD_SQL),
     (features.feature_vocabularies, features.FEATURE_VOCABULARIES_SQL),
     (features.category_label_index, features.CATEGORY_LABEL_INDEX_SQL),
     (features.train_test_assignment, features.TRAIN_TEST_ASSIGNMENT_SQL),

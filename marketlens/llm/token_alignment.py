@@ -91,8 +91,12 @@ def piece_encoder(definition: bytes) -> Encoder:
             return bytes([int(piece[3:5], 16)])
         return b"" if model.is_control(i) or model.is_unknown(i) else piece.replace("▁", " ").encode()
 
-    return Encoder(" +[^ ]*", lambda texts: model.encode([text[1:] for text in texts], num_threads=1),
-                   [spelled(i) for i in range(model.get_piece_size())])
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The model adds no space to an empty text, so a last space needs its own piece.
+        return [ids or [space] for ids in model.encode([text[1:] for text in texts], num_threads=1)]
+
+    space = model.piece_to_id("▁")
+    return Encoder(" +[^ ]*", encode, [spelled(i) for i in range(model.get_piece_size())])
 
 
 def lockstep(ends_a: np.ndarray, counts_a: np.ndarray, ends_b: np.ndarray,

@@ -11,36 +11,41 @@ each past the token that ends first.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.corpus_values import RARE, CommonValues, add_rare_values
-from marketlens.llm.pair_merging import SPLIT_PATTERN
 from marketlens.llm.tables import read_table
 from marketlens.llm.text import ranges, text_bytes
 from marketlens.session import fresh_folder
 
 #: Pieces of text whose ids a Python worker remembers for each tokenizer; it starts afresh when full.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
+#: Texts encoded at once, and tokens whose bytes are compared at once: they bound what a worker holds.
+TEXTS_AT_ONCE, TOKENS_AT_ONCE = 64, 1 << 17
 #: Bytes of text aligned at once. Steps are as many as the longest text has tokens, whatever the others have.
-ALIGNED_BYTES = 1 << 22
+ALIGNED_BYTES = 1 << 21
 #: Groups with more links than this are reduced to distinct ids before their links are listed.
 LARGE_GROUP = 64
 
 
 class Encoder:
-    """Token ids of texts, encoding every distinct piece of text once."""
+    """Token ids of texts, encoding every distinct piece of text once.
+
+    `split` cuts a text where no token can reach over; `encode` takes its pieces.
+    """
 
     def __init__(self, split, encode, tokens: list[bytes]):
-        self._split, self._encode = regex.compile(split).findall, encode
+        self._split, self._encode = split, encode
         self.sizes = np.array([len(token) for token in tokens])
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._starts = np.cumsum(self.sizes) - self.sizes
@@ -50,16 +55,44 @@ class Encoder:
         """Ids of all texts in a row, and the number of each text's."""
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
-        pieces = [self._split(text) for text in texts]
-        new = list(set(chain.from_iterable(pieces)) - self._known.keys())
-        for piece, ids in zip(new, self._encode(new)):
-            self._known[piece] = np.array(ids, np.int32).tobytes()
-        ids = [b"".join(map(self._known.__getitem__, some)) for some in pieces]
-        return np.frombuffer(b"".join(ids), np.int32), np.array([len(some) // 4 for some in ids], np.int64)
+        found = []
+        for low in range(0, len(texts), TEXTS_AT_ONCE):
+            pieces = [self._split(text) for text in texts[low:low + TEXTS_AT_ONCE]]
+            new = [piece for piece in set(chain.from_iterable(pieces)) if piece not in self._known]
+            for piece, ids in zip(new, self._encode(new)):
+                self._known[piece] = array("i", ids).tobytes()
+            found += [b"".join(map(self._known.__getitem__, some)) for some in pieces]
+        return np.frombuffer(b"".join(found), np.int32), np.array([len(some) // 4 for some in found], np.int64)
+
+    def spells(self, ids: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Positions at which the ids' bytes, as many as `data`, differ from it."""
+        ends, found = np.append(0, np.cumsum(self.sizes[ids])), []
+        for low in range(0, len(ids), TOKENS_AT_ONCE):
+            some = ids[low:low + TOKENS_AT_ONCE]
+            own = self._bytes[ranges(self._starts[some], self.sizes[some])]
+            found.append(ends[low] + np.flatnonzero(own != data[ends[low]:ends[low] + len(own)]))
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+#: White space with other characters than these may be cut within, so such texts are one piece.
+_WORDS = re.compile(r"[ \t\r\n]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])|[^ \t\r\n]+)|[ \t\r\n]+")
+_OTHER_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_SPACED = re.compile(" +[^ ]*")
+
+
+def _words(text: str) -> list[str]:
+    """Words with the white space before them, and what follows their letters.
+
+    No token reaches from a word into a space, or from a letter into a mark.
+    """
+    return [text] if _OTHER_SPACE.search(text) else _WORDS.findall(text)
+
 
-    def spelled(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that the ids stand for."""
-        return self._bytes[ranges(self._starts[ids], self.sizes[ids])]
+def _spaced(text: str) -> list[str]:
+    """Words with the spaces before them, but for one space."""
+    if "  " in text or text[-1:] == " ":
+        return [piece[1:] for piece in _SPACED.findall(text)]
+    return text[1:].split(" ") if text else []
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +106,7 @@ def byte_level_encoder(definition: bytes) -> Encoder:
     byte = {chr(b if b in printable else next(others)): b for b in range(256)}
     tokens = [bytes(byte[c] for c in model.id_to_token(i))
               for i in range(model.get_vocab_size(with_added_tokens=False))]
-    return Encoder(SPLIT_PATTERN, lambda texts: [e.ids for e in model.encode_batch_fast(
+    return Encoder(_words, lambda texts: [e.ids for e in model.encode_batch_fast(
         texts, add_special_tokens=False)], tokens)
 
 
@@ -93,10 +126,10 @@ def piece_encoder(definition: bytes) -> Encoder:
 
     def encode(texts: list[str]) -> list[list[int]]:
         # The model adds no space to an empty text, so a last space needs its own piece.
-        return [ids or [space] for ids in model.encode([text[1:] for text in texts], num_threads=1)]
+        return [ids or [space] for ids in model.encode(texts, num_threads=1)]
 
     space = model.piece_to_id("▁")
-    return Encoder(" +[^ ]*", encode, [spelled(i) for i in range(model.get_piece_size())])
+    return Encoder(_spaced, encode, [spelled(i) for i in range(model.get_piece_size())])
 
 
 def lockstep(ends_a: np.ndarray, counts_a: np.ndarray, ends_b: np.ndarray,
@@ -152,6 +185,14 @@ def links(ids_a: np.ndarray, sizes_a: np.ndarray, ids_b: np.ndarray,
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+@lru_cache(maxsize=2)
+def decimals(bits: int) -> np.ndarray:
+    """The digits of all numbers of so many bits, one row each, led by zero bytes."""
+    numbers, width = np.arange(1 << bits)[:, None], len(str(1 << bits))
+    powers = 10 ** np.arange(width - 1, -1, -1)
+    return np.where((numbers >= powers) | (powers == 1), numbers // powers % 10 + ord("0"), 0).astype(np.uint8)
+
+
 def written_groups(ids_a: np.ndarray, sizes_a: np.ndarray, ids_b: np.ndarray, sizes_b: np.ndarray,
                    groups: np.ndarray) -> pa.Array:
     """The texts' groups as `a1,a2|b1;a3|b2,b3`; `groups` is the number of groups in each text."""
@@ -163,12 +204,10 @@ def written_groups(ids_a: np.ndarray, sizes_a: np.ndarray, ids_b: np.ndarray, si
     marks[last_b[ends[groups > 0] - 1]] = 0
     order = np.argsort(group, kind="stable")
     ids = np.concatenate([ids_a, ids_b])[order]
-    width = 7
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    cells = np.zeros((len(ids), width + 1), np.uint8)
-    cells[:, :width] = np.where((ids[:, None] >= powers) | (powers == 1), ids[:, None] // powers % 10 + ord("0"), 0)
-    cells[:, width] = marks[order]
-    lengths = np.append(0, np.cumsum((cells > 0).sum(axis=1)))
+    digits = decimals(int(ids.max(initial=0)).bit_length())
+    cells = np.empty((len(ids), digits.shape[1] + 1), np.uint8)
+    cells[:, :-1], cells[:, -1] = digits[ids], marks[order]
+    lengths = np.append(0, np.cumsum(np.count_nonzero(cells, axis=1)))
     tokens = np.append(0, np.cumsum(sizes_a + sizes_b))[np.append(0, ends)]
     return pa.Array.from_buffers(pa.large_binary(), len(groups), [
         None, pa.py_buffer(lengths[tokens]), pa.py_buffer(cells[cells > 0])])
@@ -189,7 +228,7 @@ def align_texts(texts: pa.Array, a: Encoder, b: Encoder) -> dict:
         sides.append([encoder, ids, counts, own])
     for encoder, ids, counts, own in sides:  # bytes can be compared where the lengths agree
         kept, given = np.repeat(alike, counts), np.repeat(alike, np.diff(borders))
-        differs = np.flatnonzero(encoder.spelled(ids[kept]) != data[given])
+        differs = encoder.spells(ids[kept], data[given])
         texts_kept, ends = np.flatnonzero(alike), np.cumsum(own[alike])
         alike = alike.copy()
         alike[texts_kept[np.searchsorted(ends, differs, side="right")]] = False
@@ -200,16 +239,20 @@ def align_texts(texts: pa.Array, a: Encoder, b: Encoder) -> dict:
     text = np.searchsorted(np.cumsum(counts_a), cuts_a, side="left")
     n_groups = np.bincount(text, minlength=rows)
     group, own_a, own_b, times = links(ids_a, sizes_a, ids_b, sizes_b)
-    owner, pair = text[group], own_a.astype(np.int64) << 32 | own_b
-    order = np.lexsort((pair, owner))
-    owner, pair, times = owner[order], pair[order], times[order]
-    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (pair[1:] != pair[:-1]))[:len(owner)])
+    # One number for text, A id and B id sorts faster than three.
+    kinds_a, kinds_b = len(a.sizes), len(b.sizes)
+    key = (text[group] * kinds_a + own_a) * kinds_b + own_b
+    order = np.argsort(key)
+    key, times = key[order], times[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
     times = np.add.reduceat(times, first) if len(first) else times
-    offsets = pa.array(np.searchsorted(owner[first], np.arange(rows + 1)), pa.int32())
+    owner, pair = np.divmod(key[first], kinds_a * kinds_b)
+    pair = pair // kinds_b << 32 | pair % kinds_b
+    offsets = pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32())
     return {"n_a": counts_a, "n_b": counts_b, "n_groups": n_groups,
             "n_links": np.bincount(text, sizes_a * sizes_b, rows).astype(np.int64),
             "groups": written_groups(ids_a, sizes_a, ids_b, sizes_b, n_groups),
-            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pair[first])),
+            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pair)),
             "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64()))}
 
 

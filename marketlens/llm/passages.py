@@ -36,7 +36,6 @@ BUCKET_BITS = 22
 SPREAD = 64
 
 _TOP = np.uint64(1 << 63)
-_COUNT_AT_ONCE = 1 << 21
 
 #: (bytes, text offsets) -> (elements, offsets of each text's elements)
 Sequence = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -58,20 +57,14 @@ def common_grams(docs: DataFrame, sequence: Sequence, gram: int,
     often_enough = max(least, docs.count() * share)
 
     def count(batches):
-        counts, rows, pending, held = np.zeros(size, np.int64), 0, [], 0
+        counts, rows = np.zeros(size, np.uint32), 0
         for part, data, offsets in chunks(batches):
             rows += part.num_rows
             values, _ = sequence(data, offsets)
             if len(values) >= gram:
-                pending.append(gram_buckets(SpanHasher(values).windows(gram)).astype(np.int32))
-                held += len(pending[-1])
-            if held > _COUNT_AT_ONCE:
-                counts += np.bincount(np.concatenate(pending), minlength=size)
-                pending, held = [], 0
-        if pending:
-            counts += np.bincount(np.concatenate(pending), minlength=size)
+                np.add.at(counts, gram_buckets(SpanHasher(values).windows(gram)), np.uint32(1))
         often = np.flatnonzero(counts >= max(min(4, least), rows * share / 2))
-        yield pa.record_batch({"bucket": often, "n": counts[often]})
+        yield pa.record_batch({"bucket": often, "n": counts[often].astype(np.int64)})
 
     often = (docs.select("text").mapInArrow(count, "bucket long, n long")
              .groupBy("bucket").agg(F.sum("n").alias("n"))
@@ -85,6 +78,7 @@ def cut(values: np.ndarray, offsets: np.ndarray, length: int, gram: int,
         common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Segments of the texts: first element, end, anchor, digest of the content, cyclic.
 
+    `common` is the packed bitmap of common grams.
     The digest is 0 unless the segment consists of common grams only. A segment
     is cyclic if its anchor occurs in it twice or more, as in a line said several
     times in a row: only then can one of its windows recur within it.
@@ -93,7 +87,9 @@ def cut(values: np.ndarray, offsets: np.ndarray, length: int, gram: int,
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
     hasher = SpanHasher(values)
     grams = hasher.windows(gram)
-    rank = (grams >> np.uint64(1)) | (common[gram_buckets(grams)] * _TOP)
+    bucket = gram_buckets(grams)
+    bits = common[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1
+    rank = (grams >> np.uint64(1)) | (bits.astype(np.uint64) << np.uint64(63))
     width = length - gram + 1
     anchors = sliding_min(rank, width)
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
@@ -121,10 +117,9 @@ def segments(docs: DataFrame, sequence: Sequence, length: int, gram: int) -> Dat
     bitmap = common_grams(docs, sequence, gram)
 
     def split(batches):
-        common = np.unpackbits(bitmap).astype(np.uint64)
         for part, data, offsets in chunks(batches):
             values, borders = sequence(data, offsets)
-            first, end, anchor, digest, cyclic = cut(values, borders, length, gram, common)
+            first, end, anchor, digest, cyclic = cut(values, borders, length, gram, bitmap)
             text = np.searchsorted(borders, first, side="right") - 1
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text].astype(np.int64)
             spread = mix(digest + (ids % SPREAD).astype(np.uint64))

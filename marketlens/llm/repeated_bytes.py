@@ -14,7 +14,7 @@ from marketlens.llm.text import SpanHasher, chunks, covered, ranges, text_bytes
 #: Bytes of the grams that serve as anchors.
 GRAM_BYTES = 32
 #: Text sorted at once. The anchor with the most text sets the real maximum.
-TRANSFORM_BYTES = 1 << 20
+TRANSFORM_BYTES = 1 << 19
 #: Symbols of 9 bits (a byte, or the end of a text) that one sort key holds.
 _PACKED = 7
 
@@ -159,29 +159,37 @@ def _repeats(length: int):
     return decide
 
 
-def _without_spans(batches):
-    for part, data, offsets in chunks(batches):
-        column = part.column("spans")
-        entries = column.flatten()
-        owner = np.repeat(np.arange(part.num_rows), np.diff(column.offsets.to_numpy()))
-        low, high = (entries.field(x).to_numpy().astype(np.int64) for x in ("first", "end"))
-        removed = covered(offsets[owner] + low, high - low, len(data))
-        total = np.append(0, np.cumsum(removed))
-        begins = removed.copy()
-        begins[1:] &= ~removed[:-1]
-        at_border = offsets[:-1][offsets[:-1] < len(data)]
-        begins[at_border] = removed[at_border]
-        runs = np.append(0, np.cumsum(begins))
-        n_bytes, n_removed = np.diff(offsets), np.diff(total[offsets])
-        kept = np.append(0, np.cumsum(n_bytes - n_removed)).astype(np.int32)
-        yield pa.record_batch({
-            "doc_id": part.column("doc_id"), "n_bytes": n_bytes, "n_removed": n_removed,
-            "n_spans": np.diff(runs[offsets]),
-            "kept": pa.Array.from_buffers(pa.binary(), part.num_rows, [
-                None, pa.py_buffer(kept), pa.py_buffer(data[~removed])])})
-
-
-def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+def _without_spans(whole_characters: bool):
+    def remove(batches):
+        for part, data, offsets in chunks(batches):
+            column = part.column("spans")
+            entries = column.flatten()
+            owner = np.repeat(np.arange(part.num_rows), np.diff(column.offsets.to_numpy()))
+            low, high = (entries.field(x).to_numpy().astype(np.int64) for x in ("first", "end"))
+            removed = covered(offsets[owner] + low, high - low, len(data))
+            if whole_characters:
+                character = np.cumsum(data & 0xC0 != 0x80)
+                hit = np.zeros(len(data) + 1, bool)
+                hit[character[removed]] = True
+                removed = hit[character]
+            total = np.append(0, np.cumsum(removed))
+            begins = removed.copy()
+            begins[1:] &= ~removed[:-1]
+            at_border = offsets[:-1][offsets[:-1] < len(data)]
+            begins[at_border] = removed[at_border]
+            runs = np.append(0, np.cumsum(begins))
+            n_bytes, n_removed = np.diff(offsets), np.diff(total[offsets])
+            kept = np.append(0, np.cumsum(n_bytes - n_removed)).astype(np.int32)
+            yield pa.record_batch({
+                "doc_id": part.column("doc_id"), "n_bytes": n_bytes, "n_removed": n_removed,
+                "n_spans": np.diff(runs[offsets]),
+                "kept": pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                    None, pa.py_buffer(kept), pa.py_buffer(data[~removed])])})
+
+    return remove
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Removes every byte inside a string of `length` bytes that occurs twice or more.
 
     Texts are taken as UTF-8; strings may overlap, also within one document,
@@ -190,14 +198,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Takes columns doc_id (long, one row per id) and text; others are ignored.
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept,
-    the remaining bytes, which may cut a character. A null text is empty. Rows
-    with a null doc_id are never matched and keep their text.
+    the remaining bytes. They may hold part of a character, unless `whole_characters`
+    removes that too. A null text is empty. Rows with a null doc_id are never
+    matched and keep their text.
     """
     docs = ids_and_texts(docs)
     parts = recurring(segments(docs, _bytes, length, GRAM_BYTES), first_stays=False)
     spans = with_repeated_spans(docs, parts, _byte_pieces, _repeats(length))
     return spans.mapInArrow(
-        _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        _without_spans(whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

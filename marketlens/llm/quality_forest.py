@@ -13,12 +13,12 @@ from marketlens.llm.text import (NON_SPACE, SpanHasher, byte_class, chunks, cove
 
 #: The forest and its threshold come from at most so many labelled documents.
 LABELLED_DOCUMENTS = 20_000
-#: Trees of the forest and documents that each of them splits.
-TREES, TREE_DOCUMENTS = 100, 256
+#: Trees of the forest, documents that each of them splits, and how many of these are poor ones.
+TREES, TREE_DOCUMENTS, TREE_POOR = 100, 256, 4
 #: Words of the windows that count as repeated.
 REPEAT_WORDS = 8
-#: Rules leave alone what this share of good documents stay under, and half as far again.
-GOOD_SHARE, HEADROOM = 0.998, 0.5
+#: Added to shares before their logarithm, so that tiny ones don't differ much.
+LEAST_SHARE = 0.1
 
 _SYMBOLS = byte_class(lambda b: chr(b) in "#*$%&|<>")
 _LINE = byte_class(lambda b: b != 0x0A)
@@ -28,8 +28,8 @@ _CHARACTER = byte_class(lambda b: b & 0xC0 != 0x80)
 _PUNCTUATION = byte_class(lambda b: b < 0x80 and not chr(b).isalnum() and NON_SPACE[b])
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: The rules' statistics, each a share or a mean, so that length alone says nothing.
-RULES = ("symbols", "duplicate_lines", "repeated_windows", "echoed_words", "capitals", "punctuation")
+#: The forest's statistics, each a share or a mean, so that length alone says nothing.
+RULES = ("symbols", "echoed_words", "capitals", "punctuation")
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -61,7 +61,6 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     full = spaceless[high] > spaceless[low]
     low, high, line_text = low[full], high[full], line_text[full]
     duplicate = _again(hasher(low, high) ^ salt[line_text], all_of_them=False)
-    n_lines = np.bincount(line_text, minlength=len(n_words))
     n_dup_lines = np.bincount(line_text, duplicate, len(n_words)).astype(np.int64)
 
     windows = SpanHasher(words).windows(REPEAT_WORDS)
@@ -80,19 +79,24 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
         "n_words": n_words, "word_chars": word_chars, "n_symbols": count["symbols"],
         "n_dup_lines": n_dup_lines, "n_repeat_words": n_repeat_words,
         "symbols": count["symbols"] / at_least_one,
-        "duplicate_lines": n_dup_lines / np.maximum(1, n_lines),
-        "repeated_windows": n_repeat_words / at_least_one,
         "echoed_words": _per_text(echo, borders) / at_least_one,
         "capitals": count["capitals"] / np.maximum(1, count["capitals"] + count["small"]),
         "punctuation": count["punctuation"] / at_least_one}
 
 
 class IsolationForest:
-    """Random splits of small samples; rows that few splits set apart are anomalous."""
+    """Random splits of small samples; rows that few splits set apart are anomalous.
 
-    def __init__(self, rows: np.ndarray, trees: int = TREES, size: int = TREE_DOCUMENTS, seed: int = 0):
+    A sample is `good` rows and a few `poor` ones. These few make the splits reach
+    to where poor rows lie; more would hide each other, as no split sets a crowd apart.
+    """
+
+    def __init__(self, good: np.ndarray, poor: np.ndarray, trees: int = TREES,
+                 size: int = TREE_DOCUMENTS, seed: int = 0):
         rng = np.random.default_rng(seed)
-        size = min(size, len(rows))
+        few = min(TREE_POOR, len(poor))
+        many = min(size - few, len(good))
+        size = many + few
         self._depth = max(1, int(np.ceil(np.log2(max(2, size)))))
         self._typical = _path_beyond(np.array([size]))[0] or 1.0
         nodes = 2 ** (self._depth + 1) - 1
@@ -100,7 +104,9 @@ class IsolationForest:
         self._value = np.zeros((trees, nodes))
         self._length = np.zeros((trees, nodes))
         for tree in range(trees):
-            self._grow(tree, 0, 0, rows[rng.choice(len(rows), size, replace=False)], rng)
+            sample = np.concatenate([good[rng.choice(len(good), many, replace=False)],
+                                     poor[rng.choice(len(poor), few, replace=False)] if few else poor])
+            self._grow(tree, 0, 0, sample, rng)
 
     def _grow(self, tree: int, node: int, depth: int, rows: np.ndarray, rng) -> None:
         varied = np.flatnonzero(np.ptp(rows, axis=0)) if len(rows) > 1 else []
@@ -152,48 +158,45 @@ def _statistics(docs: DataFrame, model: QualityModel | None = None) -> DataFrame
 
 @dataclass
 class QualityModel:
-    """Limits of the rules, a forest over the excess, and the highest score that passes."""
+    """A forest over the statistics and the highest score that passes."""
 
-    limits: np.ndarray
     forest: IsolationForest
     threshold: float
 
     def score(self, rules: np.ndarray) -> np.ndarray:
-        return self.forest.score(np.maximum(0, rules - self.limits))
+        return self.forest.score(np.log(rules + LEAST_SHARE))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame,
                       labelled: int = LABELLED_DOCUMENTS) -> QualityModel | None:
-    """Fits limits, forest and threshold; None if no document is labelled good.
+    """Fits forest and threshold; None if no document that passes the fixed rules is labelled good.
 
     Uses at most `labelled` rows of `labels` (doc_id, quality 0 or 1), chosen by
-    a hash of the id. Half of them set the limits and grow the trees. The
-    threshold is the score that parts good from bad in the other half with the
-    fewest errors, or the highest of the good ones if none is bad.
+    a hash of the id. Half of them grow the trees. The threshold is the score
+    that parts good from poor in the other half with the fewest errors, halfway
+    to the next score above it, or the highest of the good ones if none is poor.
     """
     sample = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
     chosen = labels.sparkSession.createDataFrame(sample.toPandas(), sample.schema)
     rows = (_statistics(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id"))
+            .where(~_base_failed(F.col("n_words"), F.col("n_repeat_words")))
             .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas())
     rules, good = rows[list(RULES)].to_numpy(), rows.quality.to_numpy() == 1
-    grow = np.arange(len(rows)) % 2 == 0
-    if not (good & grow).any() or not (good & ~grow).any():
-        grow = np.ones(len(rows), bool)
     if not good.any():
         return None
-    middle, high = np.quantile(rules[good & grow], [0.5, GOOD_SHARE], axis=0)
-    limits = high + HEADROOM * (high - middle)
-    forest = IsolationForest(np.maximum(0, rules[grow] - limits))
-    model = QualityModel(limits, forest, 1.0)
-    rest = ~grow if not grow.all() else grow
+    # Every other row of each kind, so that both halves hold both kinds where there are two of each.
+    grow = np.where(good, np.cumsum(good), np.cumsum(~good)) % 2 == 1
+    shares = np.log(rules + LEAST_SHARE)
+    model = QualityModel(IsolationForest(shares[grow & good], shares[grow & ~good]), 1.0)
+    rest = ~grow if (good & ~grow).any() else grow
     fine, poor = np.sort(model.score(rules[rest & good])), np.sort(model.score(rules[rest & ~good]))
     if not len(poor):
         return replace(model, threshold=float(fine[-1]))
     scores = np.unique(np.concatenate([fine, poor]))
-    errors = ((1 - np.searchsorted(fine, scores, side="right") / len(fine))
-              + np.searchsorted(poor, scores, side="right") / len(poor))
-    return replace(model, threshold=float(scores[errors.argmin()]))
+    errors = len(fine) - np.searchsorted(fine, scores, side="right") + np.searchsorted(poor, scores, side="right")
+    best = errors.argmin()
+    return replace(model, threshold=float(scores[best:best + 2].mean()))
 
 
 def _base_failed(n_words, n_repeat_words):
@@ -209,7 +212,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     #*$%&|<>, n_dup_lines lines equal to an earlier one, n_repeat_words the
     words in 8-word windows that occur twice or more in the text. base_failed
     means under 20 words or over 30% of them repeated. Others are kept unless
-    the forest finds their statistics anomalous; without labels all are. A null
+    the forest finds their shares of symbols, echoed words, capitals and
+    punctuation anomalous; without labels all are. A null
     text has no words. `docs` needs doc_id and text; other columns are ignored.
     """
     model = fit_quality_model(docs, labels)

@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from marketlens.llm.quality_forest import judge_quality
+from marketlens.llm.quality_forest import IsolationForest, judge_quality
 
 
 def brute_force(text):
@@ -55,3 +56,27 @@ def test_rejects_junk_and_keeps_prose(spark):
 def test_labels_of_one_kind(spark, documents, document_rows, quality):
     labels = spark.createDataFrame([(i, quality) for i, _ in document_rows], "doc_id long, quality int")
     assert judge_quality(documents, labels).count() == len(document_rows)
+
+
+def mean_path(rows, point, rng, trees=4000):
+    """Splits that part a point from the rows, each by one column at a random value; ends where one row is left."""
+    total = 0
+    for _ in range(trees):
+        left = rows
+        while len(left) > 1:
+            column = rng.choice(np.flatnonzero(np.ptp(left, axis=0)))
+            value = rng.uniform(left[:, column].min(), left[:, column].max())
+            left = left[(left[:, column] > value) == (point[column] > value)]
+            total += 1
+    return total / trees
+
+
+def test_scores_follow_the_mean_number_of_splits():
+    rng = np.random.default_rng(3)
+    good, poor = rng.normal(size=(12, 2)), np.array([[6.0, 6.0]])
+    rows = np.concatenate([good, poor])
+    # Trees end at 4 splits and estimate what is left, so the scores are near the full paths' but not equal.
+    scores = IsolationForest(good, poor, trees=2000).score(rows)
+    paths = np.array([mean_path(rows, row, rng, 500) for row in rows])
+    assert scores.argmax() == paths.argmin() == 12
+    assert np.corrcoef(-np.log2(scores), paths)[0, 1] > 0.95

@@ -18,8 +18,10 @@ from marketlens.llm.text import NON_SPACE, SpanHasher, chunks, text_bytes, word_
 GRAM_WORDS = 5
 #: Text compiled into one automaton, small enough for it to stay in the processor's cache.
 AUTOMATON_BYTES = 256 << 10
-#: Words are numbered as characters from here on, clear of the surrogates.
+#: Words are written as characters from here on, clear of the surrogates.
 _FIRST_CHARACTER = 0xE000
+#: Different words that one character can tell apart; beyond, each takes two.
+ONE_CHARACTER = 0x110000 - _FIRST_CHARACTER
 
 
 def _word_hashes(data, offsets):
@@ -40,7 +42,20 @@ def _word_pieces(batches):
             "piece": pa.array([text[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())})
 
 
-def _later_occurrences(window: int):
+def words_as_characters(numbers: np.ndarray, one: int = ONE_CHARACTER) -> tuple[str, int]:
+    """A text with one or two characters per word number, and which of the two.
+
+    The first of two characters comes from the lower half of the characters and
+    the second from the upper, so a passage is only found where a word begins.
+    """
+    width = 1 if numbers.max(initial=0) < one else 2
+    if width == 2:
+        half = one // 2
+        numbers = np.column_stack([numbers // half, half + numbers % half]).ravel()
+    return (numbers + _FIRST_CHARACTER).astype("<u4").tobytes().decode("utf-32-le"), width
+
+
+def later_occurrences(window: int):
     """Locates every occurrence of the recurring windows among the pieces it gets.
 
     Words become characters and windows become strings. Windows that occur
@@ -55,7 +70,7 @@ def _later_occurrences(window: int):
             borders = np.searchsorted(starts, offsets)
             _, numbers = np.unique(SpanHasher(data)(starts, ends), return_inverse=True)
             # Pieces in order of place, so that the first window met is the earliest.
-            texts = (numbers + _FIRST_CHARACTER).astype("<u4").tobytes().decode("utf-32-le")
+            texts, width = words_as_characters(numbers)
             windows = SpanHasher(numbers).windows(window)
             counts = np.diff(borders) - window + 1
             owner = np.repeat(np.arange(len(ids)), counts)
@@ -68,18 +83,19 @@ def _later_occurrences(window: int):
             again = np.append(~new[1:], False)
             automaton = ahocorasick.Automaton()
             for k in order[new & again].tolist():
-                p = int(position[k])
-                automaton.add_word(texts[p:p + window], (int(ids[owner[k]]), int(place[k])))
+                p = int(position[k]) * width
+                automaton.add_word(texts[p:p + window * width], (int(ids[owner[k]]), int(place[k])))
             if not len(automaton):
                 continue
             automaton.make_automaton()
             where, begin = [], []
             for k, (doc, start) in enumerate(zip(ids.tolist(), first.tolist())):
                 shift = start - window + 1
-                for end, earliest in automaton.iter(texts[borders[k]:borders[k + 1]]):
-                    if earliest != (doc, end + shift):
+                for end, earliest in automaton.iter(texts[borders[k] * width:borders[k + 1] * width]):
+                    found = end // width + shift
+                    if earliest != (doc, found):
                         where.append(doc)
-                        begin.append(end + shift)
+                        begin.append(found)
             where, begin = np.array(where, np.int64), np.array(begin, np.int64)
             # Neighbouring windows of a document become one range.
             new = np.append(True, (where[1:] != where[:-1]) | (begin[1:] != begin[:-1] + 1))[:len(where)]
@@ -123,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     docs = ids_and_texts(docs)
     parts = recurring(segments(docs, _word_hashes, window, GRAM_WORDS), first_stays=True)
-    spans = with_repeated_spans(docs, parts, _word_pieces, _later_occurrences(window))
+    spans = with_repeated_spans(docs, parts, _word_pieces, later_occurrences(window))
     return spans.mapInArrow(
         _without_spans, "doc_id long, n_words long, n_removed long, kept_text string")
 

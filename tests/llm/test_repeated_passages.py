@@ -1,9 +1,10 @@
 import re
 
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import passages
-from marketlens.llm.repeated_passages import remove_repeated_passages
+from marketlens.llm.repeated_passages import ONE_CHARACTER, later_occurrences, remove_repeated_passages
 
 
 def brute_force(rows, window):
@@ -46,3 +47,15 @@ def test_null_ids_and_no_rows(spark, no_documents):
     text = "word " * 50
     rows = spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string")
     assert [(r.n_words, r.n_removed) for r in remove_repeated_passages(rows).collect()] == [(50, 0)] * 2
+
+
+def test_more_different_words_than_characters():
+    # Numbered words, made up for the test; the repeated ones come first and last in the sorted numbering.
+    many = [str(i) for i in range(ONE_CHARACTER + 10)]
+    shared = many[5:30]
+    pieces = [" ".join(many), " ".join(["new", *shared, "end"]), " ".join(shared[:19])]
+    batch = pa.record_batch({"anchor": pa.array([1, 1, 1]), "doc_id": pa.array([7, 8, 9]),
+                             "first": pa.array([0, 100, 0], pa.int32()),
+                             "piece": pa.array([p.encode() for p in pieces], pa.binary())})
+    found = [row for b in later_occurrences(20)([batch]) for row in b.to_pylist()]
+    assert found == [{"doc_id": 8, "first": 101, "end": 126}]

@@ -8,9 +8,9 @@ each join.
 
 Plan notes: the first two run one aggregation per table.  Whole-row distinct counts
 come from a single ``groupBy`` over all columns, whose partial aggregation
-collapses repeats before the shuffle.  The key audit first counts child rows
-per key (so a hot key such as the largest seller becomes one row), then
-matches those keys against the distinct parent keys.
+collapses repeats before the shuffle; long texts are shuffled as digests.  The
+key audit first counts child rows per key (so a hot key such as the largest
+seller becomes one row), then matches those keys against the distinct parent keys.
 """
 
 from __future__ import annotations
@@ -32,9 +32,14 @@ JOIN_EDGES: tuple[tuple[str, str, str, str], ...] = (
     ("reviews", "order_id", "purchases", "order_id"),
 )
 
+# Texts longer than their SHA-256 digest in hex are compared by the digest.
+DIGEST_LENGTH = 64
+
 
 def _counts(name: str, df: DataFrame) -> DataFrame:
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    short = [F.when(F.octet_length(c) > DIGEST_LENGTH, F.sha2(c, 256)).otherwise(F.col(c)).alias(c)
+             if kind == "string" else c for c, kind in df.dtypes]
+    per_row = df.select(*short).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),

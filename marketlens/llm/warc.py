@@ -20,7 +20,9 @@ from marketlens.session import fresh_folder
 #: A shard covers pages with about this much payload; a file of it ends when it
 #: holds this many compressed bytes.
 SHARD_BYTES, FILE_BYTES = 64 << 20, 32 << 20
-#: Pages looked at per shard to choose where shards begin.
+#: Shards grow once there would be more than this; files stay as they are.
+MOST_SHARDS = 1 << 15
+#: Ids looked at per shard to choose where shards begin: at most 26 MB of them in all.
 SHARD_SAMPLE = 100
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -28,6 +30,18 @@ _RECORD = "urn:page:"
 _BLOCK = 1 << 16
 
 
+def store_address(folder: str) -> str:
+    """The address by which Arrow opens a folder that Spark knows as `folder`."""
+    scheme, _, rest = folder.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme in ("wasb", "wasbs"):
+        return f"abfs{scheme[4:]}:{rest.replace('.blob.', '.dfs.', 1)}"
+    if scheme == "dbfs":
+        return f"/dbfs/{rest.lstrip('/')}"
+    return folder
+
+
 def _base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -62,13 +76,14 @@ def _gzip_member(record: bytes) -> bytes:
 def _shards(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     """Page ids at which shards begin, from the ids' hashes and the total size.
 
-    The same pages give the same shards, however they are partitioned.
+    The same pages give the same shards, however they are partitioned. What the
+    driver gets is bounded by MOST_SHARDS * SHARD_SAMPLE ids.
     """
     rows, size = pages.agg(F.count("*"), F.sum(F.octet_length("payload"))).first()
-    count = -(-(size or 0) // shard_bytes)
+    count = min(-(-(size or 0) // shard_bytes), MOST_SHARDS)
     if count < 2:
         return np.zeros(0, np.int64)
-    every = max(1, rows // (count * SHARD_SAMPLE))
+    every = max(1, -(-rows // (count * SHARD_SAMPLE)))
     sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).select("page_id").toPandas()
     ids = np.sort(sample.page_id.to_numpy(np.int64))
     return np.unique(ids[np.arange(1, count) * len(ids) // count]) if len(ids) else ids
@@ -109,7 +124,7 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, shard_bytes:
 
     def write(batches):
         out = name = None
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(store_address(folder))
         store.create_dir(root, recursive=True)
 
         def close():
@@ -181,7 +196,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(store_address(folder))
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 rows, held = [], 0

@@ -155,7 +155,10 @@ def fit_language_model(examples: DataFrame, per_language: int = DOCUMENTS_PER_LA
     frequencies, rows = document_frequencies(examples)
     idf = np.log((1 + rows) / (1 + frequencies)) + 1
     order = F.xxhash64("doc_id")
-    chosen = (examples.select("doc_id", "lang")
+    # The hash first leaves about twice the wanted number of ids, so that no task ranks a whole language.
+    shares = examples.groupBy("lang").agg((F.lit(2 * per_language + 50) / F.count("*")).alias("share"))
+    chosen = (examples.select("doc_id", "lang").join(F.broadcast(shares), "lang")
+              .where(order / F.lit(2.0 ** 64) + 0.5 <= F.col("share")).select("doc_id", "lang")
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
               .where(F.col("place") <= per_language))
     chosen = examples.sparkSession.createDataFrame(chosen.toPandas(), chosen.schema)

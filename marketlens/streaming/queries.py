@@ -4,8 +4,8 @@ Each function streams one table (older files first) against the other tables rea
 as static DataFrames, processes everything available
 (``trigger(availableNow=True)``) and returns the current result read back
 from its sink.  The static sides are joined or aggregated once per run and
-materialised with a reliable ``checkpoint()``, so micro-batches do not
-recompute them; Spark broadcasts a side of a join only when it measures it as
+stored in buckets of the join key, so micro-batches neither recompute nor
+shuffle them; Spark broadcasts a side of a join only when it measures it as
 small.
 Calling again with the same ``out_dir`` restarts from the checkpoint there:
 rows already processed are neither lost nor counted twice.  ``out_dir``
@@ -27,7 +27,7 @@ from marketlens.plans.payments import lines_per_order
 from marketlens.session import fresh_folder
 from marketlens.sources.tables import Source, marketplace
 from marketlens.streaming.sinks import (compact_changelog, latest_rows, read_stream, run_append,
-                                        run_changelog)
+                                        run_changelog, stored_by_key)
 
 # Changelog layout of each running count: key columns, value columns, schema.
 DEMAND_LAYOUT = (("customer_city", "product_category_name"), ("line_count",),
@@ -63,14 +63,15 @@ def streaming_city_category_demand(spark: SparkSession, source: Source,
     out = _out(spark, out_dir, "streaming_city_category_demand")
     orders = (m.purchases.select("order_id", "customer_id")
               .join(m.buyers.select("customer_id", "customer_city"), "customer_id", "inner")
-              .select("order_id", "customer_city")).checkpoint()
+              .select("order_id", "customer_city"))
     products = m.products.select("product_id", "product_category_name")
     lines = read_stream(spark, m.path("order_lines"), files_per_batch).select(
         "order_id", "product_id")
-    demand = (lines.join(products, "product_id", "inner").join(orders, "order_id", "inner")
-              .groupBy("customer_city", "product_category_name")
-              .agg(F.count("product_category_name").alias("line_count")))
-    run_changelog(demand, out)
+    with stored_by_key(orders, "order_id") as stored:
+        demand = (lines.join(products, "product_id", "inner").join(stored, "order_id", "inner")
+                  .groupBy("customer_city", "product_category_name")
+                  .agg(F.count("product_category_name").alias("line_count")))
+        run_changelog(demand, out)
     return _current(spark, out, DEMAND_LAYOUT, compact)
 
 
@@ -83,10 +84,10 @@ def streaming_payment_type_counts(spark: SparkSession, source: Source,
     out = _out(spark, out_dir, "streaming_payment_type_counts")
     payments = read_stream(spark, m.path("payments"), files_per_batch).select(
         "order_id", "payment_type")
-    line_counts = lines_per_order(m.order_lines).checkpoint()
-    counts = (payments.join(line_counts, "order_id", "inner")
-              .groupBy("payment_type").agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
-    run_changelog(counts, out)
+    with stored_by_key(lines_per_order(m.order_lines), "order_id") as line_counts:
+        counts = (payments.join(line_counts, "order_id", "inner")
+                  .groupBy("payment_type").agg(F.sum("lines").cast("bigint").alias("count_of_orders")))
+        run_changelog(counts, out)
     return _current(spark, out, PAYMENT_LAYOUT, compact)
 
 
@@ -103,14 +104,15 @@ def streaming_category_review_scores(spark: SparkSession, source: Source,
     out = _out(spark, out_dir, "streaming_category_review_scores")
     lines = m.order_lines.select("order_id", "product_id").dropna(how="any").distinct()
     products = m.products.select("product_id", "product_category_name").dropna(how="any")
-    credits = lines.join(products, "product_id", "inner").checkpoint()
+    credits = lines.join(products, "product_id", "inner")
     reviews = (read_stream(spark, m.path("reviews"), files_per_batch)
                .select("review_id", "order_id", "review_score").dropna(how="any")
                .dropDuplicates(["review_id", "order_id", "review_score"]))
-    counts = (reviews.join(credits, "order_id", "inner")
-              .groupBy("product_category_name", "review_score")
-              .agg(F.count(F.lit(1)).alias("count_of_reviews")))
-    run_changelog(counts, out)
+    with stored_by_key(credits, "order_id") as stored:
+        counts = (reviews.join(stored, "order_id", "inner")
+                  .groupBy("product_category_name", "review_score")
+                  .agg(F.count(F.lit(1)).alias("count_of_reviews")))
+        run_changelog(counts, out)
     return _current(spark, out, REVIEW_LAYOUT, compact)
 
 

@@ -22,13 +22,36 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.session import fresh_folder
+
+
+@contextmanager
+def stored_by_key(side: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The static side of a stream's inner join, stored in buckets of the join key.
+
+    Micro-batches then shuffle only their own rows to it.  Rows without a key
+    match nothing and are left out.  The data lie in the shared folder; the
+    session's catalog holds a table name for them until the block ends.
+    """
+    spark = side.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"marketlens_{uuid.uuid4().hex}"
+    (side.where(F.col(key).isNotNull()).repartition(buckets, key)
+     .write.bucketBy(buckets, key).sortBy(key).format("parquet")
+     .option("path", fresh_folder(spark, "join_side")).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream, older files first.

@@ -149,3 +149,21 @@ def test_only_the_latest_attempt_of_a_batch_counts(spark, scratch):
     assert dict(sinks.latest_rows(spark, scratch, *layout).collect()) == {"x": 4, "y": 1}
     assert sinks.compact_changelog(spark, scratch, *layout) == 1
     assert dict(sinks.latest_rows(spark, scratch, *layout).collect()) == {"x": 4, "y": 1}
+
+
+def test_a_batch_joins_a_stored_side_without_shuffling_it(spark):
+    rows = [(f"o{i % 50}" if i % 7 else None, i) for i in range(300)]
+    side = spark.createDataFrame(rows, "order_id string, value int")
+    batch = spark.createDataFrame([("o1", 1), ("o2", 2), (None, 3)], "order_id string, line int")
+    expected = bag(batch.join(side, "order_id"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with sinks.stored_by_key(side, "order_id") as stored:
+            joined = batch.join(stored, "order_id")
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1
+            assert bag(joined) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("marketlens_")]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.lookup import with_ids
 from marketlens.llm.passages import common_grams, gram_buckets, ids_and_texts
 from marketlens.llm.tables import read_table
 from marketlens.llm.text import (LOWER, NON_SPACE, SpanHasher, chunks, mix, ranges, text_bytes,
@@ -369,7 +370,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     closer = (sets.join(_meetings(connected_components(candidates)), "doc_id")
               .select("doc_id", "n_shingles", "bins", F.explode("meetings").alias("meeting"))
               .repartition("meeting").mapInArrow(_closer_candidates(percent), "a long, b long"))
-    links = (known.join(_meetings(connected_components(closer)), "doc_id")
+    # Few documents have a family: the texts of the others stay where they are.
+    links = (with_ids(known, _meetings(connected_components(closer)).checkpoint())
              .mapInArrow(_sets_for_meetings(size), "meeting long, node long, shingles binary")
              .repartition("meeting").mapInArrow(_links(percent), "a long, b long"))
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -33,26 +32,23 @@ class OverdueOrders(StatefulProcessor):
         self._handle = handle
         self._order = handle.getValueState("order", "customer_id string, promised_day date, alerted boolean")
 
-    def _alert(self, key, customer: str, day: date) -> pd.DataFrame:
-        self._order.update((customer, day, True))
-        return pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "promised_day": [day]})
-
     def handleInputRows(self, key, rows, timerValues):
-        first = next(iter(rows)).iloc[0]
-        if self._order.exists() or pd.isna(first.promised_day):
-            return  # a copy of an order that waits or was alerted, or one that isn't late
+        first = next(rows)
+        if first.promised_day is None or self._order.exists():
+            return  # an order that isn't late, or a copy of one that waits or was alerted
         next_day = datetime.combine(first.promised_day, datetime.min.time(), timezone.utc) + timedelta(days=1)
         due = int(next_day.timestamp() * 1000)
-        if timerValues.getCurrentWatermarkInMs() >= due:
-            yield self._alert(key, first.customer_id, first.promised_day)
+        alerted = timerValues.getCurrentWatermarkInMs() >= due
+        self._order.update((first.customer_id, first.promised_day, alerted))
+        if alerted:
+            yield Row(order_id=key[0], customer_id=first.customer_id, promised_day=first.promised_day)
         else:
-            self._order.update((first.customer_id, first.promised_day, False))
             self._handle.registerTimer(due)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        customer, day, alerted = self._order.get()
-        if not alerted:
-            yield self._alert(key, customer, day)
+        # A timer goes off once, and the order stays in state: nothing has to be noted.
+        customer, day, _ = self._order.get()
+        yield Row(order_id=key[0], customer_id=customer, promised_day=day)
 
     def close(self) -> None:
         pass
@@ -90,7 +86,7 @@ def late_delivery_alerts(spark: SparkSession, source: Source, out_dir: str | Non
     # The clock's own column goes no further: with it, Spark would drop rows that arrive behind the clock.
     alerts = (feed.where(late | F.col("clock").isNull())
               .select("order_id", "customer_id", F.when(late, promised).alias("promised_day")).groupBy("order_id")
-              .transformWithStateInPandas(OverdueOrders(), ALERT, "Append", "EventTime"))
+              .transformWithState(OverdueOrders(), ALERT, "Append", "EventTime"))
     run_append(alerts, out)
     return spark.read.schema(ALERT).parquet(f"{out}/sink")
 

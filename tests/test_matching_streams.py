@@ -1,9 +1,11 @@
 """Feeds arriving in pieces, in any order and over several runs, end in the same result."""
 
 import os
-from datetime import datetime as t
+from datetime import date, datetime as t
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import Row
 
 from marketlens.streaming import matching
 from oracle import assert_same_rows
@@ -55,3 +57,20 @@ def test_alert_when_the_day_after_begins(spark, scratch):
     assert matching.late_delivery_alerts(spark, scratch, out).count() == 0
     arrive(("clock", "c", "canceled", t(2023, 3, 6), None, promised))
     assert {r.order_id for r in matching.late_delivery_alerts(spark, scratch, out).collect()} == {"open", "late"}
+
+
+def test_state_calls_per_order():
+    """Each call to the state store is a round trip: three for an order that waits, one for its alert."""
+    handle, clock = MagicMock(), MagicMock()
+    order = handle.getValueState.return_value
+    order.exists.return_value = False
+    clock.getCurrentWatermarkInMs.return_value = 0
+    alerts = matching.OverdueOrders()
+    alerts.init(handle)
+    row = Row(order_id="made up", customer_id="c", promised_day=date(2023, 3, 5))
+    assert list(alerts.handleInputRows(("made up",), iter([row]), clock)) == []
+    assert len(order.method_calls) == 2 and handle.registerTimer.call_count == 1
+    order.get.return_value = order.update.call_args.args[0]
+    order.reset_mock()
+    assert list(alerts.handleExpiredTimer(("made up",), clock, None)) == [row]
+    assert len(order.method_calls) == 1

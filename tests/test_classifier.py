@@ -18,7 +18,7 @@ from table_folders import data_dir
 from oracle import assert_same_rows
 from marketlens.ml import classifier, features, job, metrics
 from marketlens.plans.catalog import category_training_set
-from marketlens.sources.tables import PRODUCT_ATTRIBUTES
+from marketlens.sources.tables import PRODUCT_ATTRIBUTES, Marketplace
 
 MIN = 40
 
@@ -252,3 +252,14 @@ def test_training_only_vocabulary_scores_unseen_values(spark, folder):
     test_pred = classifier.predictions(clf, clf.test).toPandas()
     assert (test_pred.label == test_pred.prediction).mean() > \
         test_pred.label.value_counts(normalize=True).max()
+
+
+def test_no_more_gradients_than_cores(spark, folder, monkeypatch):
+    cores, parts = spark.sparkContext.defaultParallelism, []
+    products = spark.read.parquet(f"{folder}/products.parquet").repartition(3 * cores)
+    fit = classifier.LogisticRegression.fit
+    monkeypatch.setattr(classifier.LogisticRegression, "fit",
+                        lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    source = Marketplace(spark, frames={"products": products})
+    assert classifier.fit_category_classifier(spark, source, MIN, max_iter=1) is not None
+    assert parts == [cores]

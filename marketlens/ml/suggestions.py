@@ -6,7 +6,8 @@ products whose vectors fit theirs best.
 
 Most persons bought one or two products, so very many have bought the same.
 They also have the same vector, hence products are ranked once for each distinct
-set of purchases and not for each person.
+set of purchases and not for each person. Products that can't be among the best
+are left out by bounds, so that few of all pairs are scored.
 
 How good the suggestions are is measured on a model of its own, fitted without
 one purchase of every person who made several.
@@ -14,10 +15,14 @@ one purchase of every person who made several.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.ml.best_matches import best_matches
 from marketlens.operators import dense_numbers
 from marketlens.session import fresh_folder
 from marketlens.sources.tables import Source, marketplace
@@ -27,6 +32,8 @@ RANK = 8
 ITERATIONS = 10
 REG_PARAM = 0.05
 CONFIDENCE = 40.0
+#: Sets of purchases and products that meet in one task, at most about so many of each.
+SETS_AT_ONCE, PRODUCTS_AT_ONCE = 1 << 18, 1 << 19
 
 
 def bought_products(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,6 +52,31 @@ def fit_tastes(bought: DataFrame, seed: int = 2018) -> ALSModel:
         bought.select(F.col("person").cast("int"), F.col("product").cast("int"), F.lit(1.0).alias("bought")))
 
 
+def _best_offers(rank: int, k: int):
+    """The ``k`` best of some products for some sets of purchases, as rows (shown, offers)."""
+
+    def vectors(column) -> np.ndarray:
+        return column.combine_chunks().flatten().to_numpy().reshape(-1, rank)
+
+    def offer(sets: pa.Table, products: pa.Table) -> pa.Table:
+        ids = products["id"].to_numpy()
+        order = np.argsort(ids)
+        lists = sets["products"].combine_chunks()
+        owner, own = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
+        at = np.searchsorted(ids, own, sorter=order)
+        here = at < len(ids)
+        here[here] = ids[order[at[here]]] == own[here]
+        numbers, scores = best_matches(vectors(sets["taste"]), vectors(products["features"]), k,
+                                       (owner[here], order[at[here]]))
+        some = np.isfinite(scores)
+        offers = pa.StructArray.from_arrays([pa.array(-scores[some].astype(np.float64)),
+                                             pa.array(ids[numbers[some]].astype(np.int64))], ["loss", "product"])
+        ends = np.append(0, np.cumsum(some.sum(axis=1)))
+        return pa.table({"shown": sets["shown"], "offers": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), offers)})
+
+    return offer
+
+
 def rank_products(model: ALSModel, bought: DataFrame, k: int) -> DataFrame:
     """The ``k`` best products that each person has not bought: person, product, score, place.
 
@@ -52,28 +84,28 @@ def rank_products(model: ALSModel, bought: DataFrame, k: int) -> DataFrame:
     """
     sets = bought.groupBy("person").agg(F.sort_array(F.collect_list("product")).alias("products"))
     alike = sets.groupBy("products").agg(F.min("person").alias("shown")).checkpoint()
-    # Enough products are asked for to be left with k: as many more as the person bought. Sets are
-    # taken by size, doubling each time, as one large set would otherwise make all lists long.
-    largest = alike.agg(F.max(F.size("products"))).first()[0] or 0
-    found, low = None, 0
-    while low < largest:
-        high = max(4, 2 * low)
-        some = alike.where(F.size("products").between(low + 1, high))
-        ranked = model.recommendForUserSubset(some.select(F.col("shown").cast("int").alias("person")), k + high)
-        found = ranked if found is None else found.unionByName(ranked)
-        low = high
-    if found is None:
-        return bought.select("person", "product", F.lit(0.0).alias("score"), F.lit(0).alias("place")).limit(0)
-    offers = (found.select(F.col("person").cast("long").alias("shown"), F.explode("recommendations").alias("offer"))
-              .select("shown", F.col("offer.product").cast("long").alias("product"),
-                      F.col("offer.rating").cast("double").alias("score")).join(alike, "shown")
-              .where(~F.array_contains("products", F.col("product"))))
-    order = Window.partitionBy("shown").orderBy(F.desc("score"), "product")
-    best = offers.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-    lists = best.groupBy("shown", "products").agg(
-        F.collect_list(F.struct("place", "product", "score")).alias("offers"))
-    return sets.join(lists, "products").select("person", F.inline("offers")).select(
-        "person", "product", "score", "place")
+    # Each part of the sets meets each part of the products in a task of its own.
+    set_parts = max(2 * bought.sparkSession.sparkContext.defaultParallelism, -(-alike.count() // SETS_AT_ONCE))
+    product_parts = max(1, -(-model.itemFactors.count() // PRODUCTS_AT_ONCE))
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    tastes = model.userFactors.select(F.col("id").cast("long").alias("shown"), F.col("features").alias("taste"))
+    asking = alike.join(tastes, "shown").select(
+        "shown", "products", "taste", F.pmod(F.xxhash64("shown"), F.lit(set_parts)).cast("int").alias("set_part"),
+        every(product_parts).alias("product_part"))
+    offered = model.itemFactors.select(
+        "id", "features", F.pmod(F.xxhash64("id"), F.lit(product_parts)).cast("int").alias("product_part"),
+        every(set_parts).alias("set_part"))
+    cell = ["set_part", "product_part"]
+    found = asking.groupBy(cell).cogroup(offered.groupBy(cell)).applyInArrow(
+        _best_offers(model.rank, k), "shown long, offers array<struct<loss:double,product:long>>")
+    best = found.groupBy("shown").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("offers"))), 1, k).alias("offers"))
+    return (sets.join(best.join(alike, "shown").select("products", "offers"), "products")
+            .select("person", F.posexplode("offers").alias("at", "offer"))
+            .select("person", "offer.product", (-F.col("offer.loss")).alias("score"), (F.col("at") + 1).alias("place")))
 
 
 def hit_rate(bought: DataFrame, k: int) -> DataFrame:

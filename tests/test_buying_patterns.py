@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from math import prod
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from marketlens.ml import suggestions
+from marketlens.ml.best_matches import LEAF, _search, best_matches, near_order
 from marketlens.ml.suggestions import fit_tastes, product_suggestions, rank_products
 from marketlens.operators import dense_numbers
 from marketlens.plans.baskets import categories_bought_together, category_baskets, frequent_sets
@@ -83,6 +86,53 @@ def test_suggestions_stay_among_similar_buyers(spark):
     assert sum(r.person % 5 == r.product // 40 for r in found) >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("count", [0, 1, 7, LEAF, 5000])
+def test_best_matches_equal_all_pairs_scored(count):
+    rng = np.random.default_rng(3)
+    queries, vectors = (rng.normal(size=(n, 8)).astype(np.float32) for n in (600, count))
+    barred = rng.integers(0, 600, 3000 if count else 0), rng.integers(0, max(count, 1), 3000 if count else 0)
+    numbers, scores = best_matches(queries, vectors, 5, barred)
+    pairs = queries @ vectors.T
+    pairs[barred] = -np.inf
+    want = -np.sort(-np.pad(pairs, ((0, 0), (0, 5)), constant_values=-np.inf), axis=1)[:, :5]
+    assert np.allclose(-np.sort(-scores, axis=1), want, atol=1e-5)
+    some = np.isfinite(scores)
+    assert np.allclose(pairs[np.nonzero(some)[0], numbers[some]], scores[some], atol=1e-5)
+
+
+def test_hopeless_vectors_are_not_scored():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(100 * LEAF, 3)).astype(np.float32)
+    vectors = vectors[near_order(vectors, LEAF)]
+    leaves = vectors.reshape(100, LEAF, 3)
+    query = np.ones((1, 3), np.float32)
+    want = np.sort((query @ vectors.T)[0])[-5:]
+    spoilt = vectors.copy()
+    spoilt[np.repeat(leaves.max(axis=1).sum(axis=1) < 0, LEAF)] = np.nan
+    assert np.isnan(spoilt[:, 0]).sum() > 20 * LEAF
+    none = np.zeros(0, np.int64)
+    _, scores = _search(query, spoilt, leaves.min(axis=1), leaves.max(axis=1), 0, 5, none, none)
+    assert np.allclose(np.sort(scores[0]), want)
+
+
+def test_parts_of_the_products_are_ranked_together(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "PRODUCTS_AT_ONCE", 30)
+    rng = random.Random(6)
+    own = {(person, product) for person in range(60) for product in rng.sample(range(100), rng.randrange(1, 9))}
+    bought = spark.createDataFrame(sorted(own), "person bigint, product bigint")
+    model = fit_tastes(bought)
+    tastes, products = ({r.id: np.array(r.features) for r in factors.collect()}
+                        for factors in (model.userFactors, model.itemFactors))
+    found = defaultdict(dict)
+    for r in rank_products(model, bought, 10).collect():
+        assert r.score == pytest.approx(tastes[r.person] @ products[r.product], abs=1e-5)
+        assert (r.person, r.product) not in own
+        found[r.person][r.place] = r.score
+    for person, taste in tastes.items():
+        best = sorted((taste @ v for p, v in products.items() if (person, p) not in own), reverse=True)[:10]
+        assert [found[person][place] for place in range(1, 11)] == pytest.approx(best, abs=1e-5)
+
+
 def test_product_suggestions(spark, scratch):
     found = product_suggestions(spark, data_dir("sf0.01"), os.path.join(scratch, "out")).toPandas()
     persons, products = (pd.read_parquet(f"{scratch}/out/{name}") for name in ("persons", "products"))

@@ -62,7 +62,8 @@ def _best_offers(rank: int, k: int):
         ids = products["id"].to_numpy()
         order = np.argsort(ids)
         lists = sets["products"].combine_chunks()
-        owner, own = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        own = lists.flatten().to_numpy()
         at = np.searchsorted(ids, own, sorter=order)
         here = at < len(ids)
         here[here] = ids[order[at[here]]] == own[here]
@@ -72,7 +73,8 @@ def _best_offers(rank: int, k: int):
         offers = pa.StructArray.from_arrays([pa.array(-scores[some].astype(np.float64)),
                                              pa.array(ids[numbers[some]].astype(np.int64))], ["loss", "product"])
         ends = np.append(0, np.cumsum(some.sum(axis=1)))
-        return pa.table({"shown": sets["shown"], "offers": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), offers)})
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), offers)
+        return pa.table({"shown": sets["shown"], "offers": lists})
 
     return offer
 

@@ -4,8 +4,8 @@ Where tokens of both end at the same byte, a text is cut into groups. The tokens
 of one group spell the same bytes, so each of one tokenizer is linked to each of
 the other; how many documents link two ids tells how the vocabularies map.
 
-Texts are aligned in lockstep: one step moves the pointers of all texts at once,
-each past the token that ends first.
+All texts of a batch are aligned at once: the ends of one tokenizer's tokens are
+marked on the bytes, and looked up at the ends of the other's.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from marketlens.session import fresh_folder
 REMEMBERED_PIECES = 150_000
 #: Texts encoded at once, and tokens whose bytes are compared at once: they bound what a worker holds.
 TEXTS_AT_ONCE, TOKENS_AT_ONCE = 64, 1 << 17
-#: Bytes of text aligned at once. Steps are as many as the longest text has tokens, whatever the others have.
+#: Bytes of text aligned at once.
 ALIGNED_BYTES = 1 << 21
 #: Groups with more links than this are reduced to distinct ids before their links are listed.
 LARGE_GROUP = 64
@@ -58,7 +58,7 @@ class Encoder:
         found = []
         for low in range(0, len(texts), TEXTS_AT_ONCE):
             pieces = [self._split(text) for text in texts[low:low + TEXTS_AT_ONCE]]
-            new = [piece for piece in set(chain.from_iterable(pieces)) if piece not in self._known]
+            new = list(set(chain.from_iterable(pieces)).difference(self._known))
             for piece, ids in zip(new, self._encode(new)):
                 self._known[piece] = array("i", ids).tobytes()
             found += [b"".join(map(self._known.__getitem__, some)) for some in pieces]
@@ -106,8 +106,8 @@ def byte_level_encoder(definition: bytes) -> Encoder:
     byte = {chr(b if b in printable else next(others)): b for b in range(256)}
     tokens = [bytes(byte[c] for c in model.id_to_token(i))
               for i in range(model.get_vocab_size(with_added_tokens=False))]
-    return Encoder(_words, lambda texts: [e.ids for e in model.encode_batch_fast(
-        texts, add_special_tokens=False)], tokens)
+    return Encoder(_words, lambda texts: (e.ids for e in model.encode_batch_fast(
+        texts, add_special_tokens=False)), tokens)
 
 
 @lru_cache(maxsize=1)
@@ -132,30 +132,18 @@ def piece_encoder(definition: bytes) -> Encoder:
     return Encoder(_spaced, encode, [spelled(i) for i in range(model.get_piece_size())])
 
 
-def lockstep(ends_a: np.ndarray, counts_a: np.ndarray, ends_b: np.ndarray,
-             counts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where both tokenizations end at the same byte: one past the A token and past the B token.
 
-    `ends` are the tokens' end positions, text after text, `counts` the tokens of each
-    text; both tokenizations of a text end together. Cuts come in order of position.
+    `ends` are the tokens' end positions, text after text; both tokenizations of a text
+    end together, and no token is empty. Cuts come in order of position.
     """
-    stop_a = np.cumsum(counts_a)
-    a, b = stop_a - counts_a, np.cumsum(counts_b) - counts_b
-    going = counts_a > 0
-    a, b, stop_a = a[going], b[going], stop_a[going]
-    cuts_a, cuts_b = [], []
-    while len(a):
-        end_a, end_b = ends_a[a], ends_b[b]
-        a, b = a + (end_a <= end_b), b + (end_b <= end_a)
-        cut = end_a == end_b
-        cuts_a.append(a[cut])
-        cuts_b.append(b[cut])
-        going = a < stop_a
-        if not going.all():
-            a, b, stop_a = a[going], b[going], stop_a[going]
-    if not cuts_a:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.sort(np.concatenate(cuts_a)), np.sort(np.concatenate(cuts_b))
+    cuts = []
+    for ends, others in ((ends_a, ends_b), (ends_b, ends_a)):
+        marked = np.zeros(others[-1] + 1 if len(others) else 0, bool)
+        marked[others] = True
+        cuts.append(np.flatnonzero(marked[ends]) + 1)
+    return tuple(cuts)
 
 
 def links(ids_a: np.ndarray, sizes_a: np.ndarray, ids_b: np.ndarray,
@@ -234,7 +222,7 @@ def align_texts(texts: pa.Array, a: Encoder, b: Encoder) -> dict:
         alike[texts_kept[np.searchsorted(ends, differs, side="right")]] = False
     (ids_a, counts_a), (ids_b, counts_b) = (
         (ids[np.repeat(alike, counts)], np.where(alike, counts, 0)) for _, ids, counts, _ in sides)
-    cuts_a, cuts_b = lockstep(np.cumsum(a.sizes[ids_a]), counts_a, np.cumsum(b.sizes[ids_b]), counts_b)
+    cuts_a, cuts_b = common_ends(np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b]))
     sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
     text = np.searchsorted(np.cumsum(counts_a), cuts_a, side="left")
     n_groups = np.bincount(text, minlength=rows)

@@ -4,12 +4,14 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from marketlens.llm import corpus_values
-from marketlens.llm.token_alignment import align_documents, count_links, tokenizer_alignment, weigh_links
+from marketlens.llm.token_alignment import (align_documents, common_ends, count_links, tokenizer_alignment,
+                                            weigh_links)
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 #: Texts made up for the test: odd spaces, special tokens' strings, runs, bytes without a piece, very long.
@@ -89,3 +91,9 @@ def test_of_a_table(spark, documents, document_rows, no_documents, scratch):
     assert found == {i: r for (i, _), r in zip(document_rows, brute([text for _, text in document_rows]))}
     no_documents.write.parquet(f"{scratch}/none/documents.parquet")
     assert tokenizer_alignment(spark, f"{scratch}/none").count() == 0
+
+
+def test_common_ends():
+    cuts = common_ends(np.array([1, 4, 6, 9, 10]), np.array([2, 4, 5, 6, 10]))
+    assert [c.tolist() for c in cuts] == [[2, 3, 5], [2, 4, 5]]
+    assert [len(c) for c in common_ends(np.zeros(0, np.int64), np.zeros(0, np.int64))] == [0, 0]

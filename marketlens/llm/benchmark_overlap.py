@@ -137,17 +137,22 @@ def _search(windows: ItemWindows):
     return search
 
 
-def _totals(batches):
-    for part, data, offsets in chunks(batches):
-        _, borders = _words(data, offsets)
-        counts = np.diff(borders)
-        spans = part.column("spans").to_pylist()
-        hit = [int(covered(np.array([s["first"] for s in some]),
-                           np.array([s["end"] - s["first"] for s in some]), n).sum()) if some else 0
-               for some, n in zip(spans, counts.tolist())]
-        yield pa.record_batch({"doc_id": part.column("doc_id"), "n_words": counts,
-                               "n_hit": pa.array(hit, pa.int64()), "spans": part.column("spans"),
-                               "items": part.column("items")})
+def _totals(search):
+    """Counts each document's words and hits after the last search, in the same Python process."""
+
+    def total(batches):
+        for part, data, offsets in chunks(search(batches)):
+            _, borders = _words(data, offsets)
+            counts = np.diff(borders)
+            spans = part.column("spans").to_pylist()
+            hit = [int(covered(np.array([s["first"] for s in some]),
+                               np.array([s["end"] - s["first"] for s in some]), n).sum()) if some else 0
+                   for some, n in zip(spans, counts.tolist())]
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_words": counts,
+                                   "n_hit": pa.array(hit, pa.int64()), "spans": part.column("spans"),
+                                   "items": part.column("items")})
+
+    return total
 
 
 def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -171,17 +176,17 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     benchmark = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string"), "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes)
+    blocks, search = -(-size // block_bytes), iter
     for block in range(blocks):
         if block:  # keeps one block in memory at a time
-            found = found.checkpoint()
+            found = found.mapInArrow(search, _FOUND).checkpoint()
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = chosen.toPandas().sort_values(["item_id", "text"])
         texts = pa.array(rows.text.tolist(), pa.large_string())
         frequency = _frequencies(docs, np.unique(_words(*text_bytes(texts))[0]))
         windows = ItemWindows.of(rows.item_id.tolist(), texts, window, frequency)
-        found = found.mapInArrow(_search(windows), _FOUND)
-    return found.mapInArrow(_totals, "doc_id long, n_words long, n_hit long, "
+        search = _search(windows)
+    return found.mapInArrow(_totals(search), "doc_id long, n_words long, n_hit long, "
                             "spans array<struct<first:int,end:int>>, items array<string>")
 
 

@@ -45,3 +45,9 @@ def test_no_rows(spark, documents, no_documents, document_rows):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_overlap(documents, nothing).where("n_hit = 0").count() == len(document_rows)
     assert find_benchmark_overlap(no_documents, nothing).count() == 0
+
+
+def test_one_python_process_a_task(spark, documents, capsys):
+    benchmark = spark.createDataFrame([(1, "river stone")], "item_id long, text string")
+    find_benchmark_overlap(documents, benchmark).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
